@@ -11,7 +11,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Punctuation removed by the Chinese filter and turned into spaces by the
@@ -82,21 +82,45 @@ def en_char_filter(text: Column, allow_number: bool = False) -> Column:
 
 # -- tokenization ------------------------------------------------------------
 
-def whitespace_tokens(text: Column) -> Column:
-    """Lower-case and split at every single ASCII whitespace character.
+def strip_trailing_whitespace(text: Column) -> Column:
+    """Lower-cased text without its trailing run of ASCII whitespace."""
+    return F.regexp_replace(F.lower(text), rf"[{ASCII_WS_CLASS}]+\z", "")
 
-    Adjacent separators give empty tokens and trailing empty tokens are
-    dropped, so whitespace-only text gives an empty array and the empty
-    string gives ``[""]``.  Null gives an empty array.
+
+def split_stripped(text: Column, stripped: Column) -> Column:
+    """Split ``stripped`` (from :func:`strip_trailing_whitespace`) at each ASCII whitespace character.
+
+    Whitespace-only text gives an empty array, the empty string ``[""]``,
+    null an empty array.
     """
-    lowered = F.lower(text)
-    stripped = F.regexp_replace(lowered, rf"[{ASCII_WS_CLASS}]+\z", "")
     empty = F.array().cast("array<string>")
     return (F.when(text.isNull(), empty)
              .when((F.length(text) > 0) & (F.length(stripped) == 0), empty)
              .otherwise(F.split(stripped, f"[{ASCII_WS_CLASS}]", -1)))
 
 
+def whitespace_tokens(text: Column) -> Column:
+    """Lower-case and split at every single ASCII whitespace character.
+
+    Adjacent separators give empty tokens and trailing empty tokens are
+    dropped, so whitespace-only text gives an empty array and the empty
+    string gives ``[""]``.  Null gives an empty array.  For large texts
+    prefer :func:`with_whitespace_tokens`, which evaluates the text once.
+    """
+    return split_stripped(text, strip_trailing_whitespace(text))
+
+
+def with_whitespace_tokens(df: DataFrame, text: Column, keep: list[str], out_col: str = "tokens") -> DataFrame:
+    """``keep`` columns plus the whitespace tokens of ``text``, each stage evaluated once.
+
+    The text expression and its stripped form are separate projections, so
+    an expensive text expression is not evaluated again for each use.
+    """
+    staged = df.select(*keep, text.alias("_text"))
+    staged = staged.select(*keep, "_text", strip_trailing_whitespace(F.col("_text")).alias("_stripped"))
+    return staged.select(*keep, split_stripped(F.col("_text"), F.col("_stripped")).alias(out_col))
+
+
 # -- token filters -----------------------------------------------------------
 
 def drop_words_ignore_case(tokens: Column, words: Iterable[str]) -> Column:
@@ -125,6 +149,28 @@ def keep_min_length(tokens: Column, min_length: int) -> Column:
     return F.filter(tokens, lambda t: F.length(t) >= F.lit(min_length))
 
 
+def token_predicate(t: Column, ignore_case_words: Iterable[str] = (), exact_words: Iterable[str] = (),
+                    drop_numbers: bool = False, min_length: int = 0) -> Column:
+    """One keep-condition for a token combining the filters above, for a single pass over an array."""
+    cond = F.lit(True)
+    lowered = sorted({w.lower() for w in ignore_case_words if w})
+    if lowered:
+        cond = cond & ~F.lower(t).isin(lowered)
+    exact = sorted({w for w in exact_words if w})
+    if exact:
+        cond = cond & ~t.isin(exact)
+    if drop_numbers:
+        cond = cond & ((t == F.lit("")) | ~t.rlike(ALL_DIGITS_PATTERN))
+    if min_length > 0:
+        cond = cond & (F.length(t) >= F.lit(min_length))
+    return cond
+
+
+def filter_tokens(tokens: Column, **predicate) -> Column:
+    """Keep the tokens satisfying :func:`token_predicate` with ``predicate``, in one pass."""
+    return F.filter(tokens, lambda t: token_predicate(t, **predicate))
+
+
 def split_user_words(words: str | None) -> list[str]:
     """User stop words come as one string separated by single spaces; empty pieces are ignored."""
     return [w for w in (words or "").split(" ") if w]

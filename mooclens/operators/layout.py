@@ -1,0 +1,18 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster's parallelism.
+
+    CPU-heavy per-row work (regexes over page text) on a small file would
+    otherwise run on one or two cores.  Large inputs already have enough
+    partitions and are returned unchanged, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

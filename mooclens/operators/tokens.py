@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mooclens.functions import text as tx
+from mooclens.operators.layout import spread
 from mooclens.sources.wordlists import INLINE_WORDS_LIMIT, bounded_words, spark_default_stop_words
 
 ID = "_id"
@@ -34,19 +35,26 @@ def default_english_stop_words() -> tuple[str, ...]:
 
 def english_tokens(text: Column, stop_words: str = "", allow_number: bool = False,
                    limit_count: int = 2) -> Column:
-    """The English-mode term list of a text column."""
+    """The English-mode term list of a text column, as one expression (for small inputs)."""
     tokens = tx.whitespace_tokens(tx.en_char_filter(text, allow_number))
-    tokens = tx.drop_words_ignore_case(tokens, default_english_stop_words())
-    tokens = tx.drop_words_ignore_case(tokens, tx.split_user_words(stop_words))
-    if not allow_number:
-        tokens = tx.drop_numeric(tokens)
-    return tx.keep_min_length(tokens, limit_count)
+    return tx.filter_tokens(tokens, **_filters(stop_words, allow_number, limit_count))
+
+
+def _filters(stop_words: str, allow_number: bool, limit_count: int, exact=()) -> dict:
+    return {"ignore_case_words": [*default_english_stop_words(), *tx.split_user_words(stop_words)],
+            "exact_words": list(exact), "drop_numbers": not allow_number, "min_length": limit_count}
 
 
 def prepare_en(pages: DataFrame, stop_words: str = "", allow_number: bool = False, limit_count: int = 2,
                id_col: str = ID, text_col: str = HTML) -> DataFrame:
-    """``_id, tokens`` in English mode, one row per page."""
-    return pages.select(id_col, english_tokens(F.col(text_col), stop_words, allow_number, limit_count)
+    """``_id, tokens`` in English mode, one row per page.
+
+    Stages are separate projections so each text expression runs once, and
+    all token filters run in a single pass over the array.
+    """
+    pages = spread(pages.select(id_col, text_col))
+    words = tx.with_whitespace_tokens(pages, tx.en_char_filter(F.col(text_col), allow_number), [id_col], "_w")
+    return words.select(id_col, tx.filter_tokens(F.col("_w"), **_filters(stop_words, allow_number, limit_count))
                         .alias("tokens"))
 
 
@@ -80,7 +88,8 @@ def drop_listed_tokens(df: DataFrame, words: DataFrame, id_col: str = ID, tokens
 def segmentation(pages: DataFrame, dictionary: DataFrame, text_col: str = HTML, id_col: str = ID,
                  word_col: str = "word", limit: int = INLINE_WORDS_LIMIT) -> DataFrame:
     """``_id, tokens``: forward longest-match segmentation with the dictionary's words."""
-    return pages.select(id_col, segment_column(F.col(text_col), dictionary, word_col, limit).alias("tokens"))
+    return spread(pages.select(id_col, text_col)).select(
+        id_col, segment_column(F.col(text_col), dictionary, word_col, limit).alias("tokens"))
 
 
 def segment_column(text: Column, dictionary: DataFrame, word_col: str = "word",
@@ -95,13 +104,14 @@ def segment_column(text: Column, dictionary: DataFrame, word_col: str = "word",
 
 def prepare_zh(pages: DataFrame, dictionary: DataFrame, zh_stop_words: DataFrame, stop_words: str = "",
                allow_number: bool = False, limit_count: int = 2, id_col: str = ID,
-               text_col: str = HTML) -> DataFrame:
+               text_col: str = HTML, limit: int = INLINE_WORDS_LIMIT) -> DataFrame:
     """``_id, tokens`` in Chinese mode, one row per page."""
-    tokens = segment_column(tx.zh_char_filter(F.col(text_col), allow_number), dictionary)
-    tokens = tx.drop_words_ignore_case(tokens, default_english_stop_words())
-    segmented = pages.select(id_col, tokens.alias("tokens"))
-    listed = drop_listed_tokens(segmented, zh_stop_words, id_col)
-    rest = tx.drop_words_ignore_case(F.col("tokens"), tx.split_user_words(stop_words))
-    if not allow_number:
-        rest = tx.drop_numeric(rest)
-    return listed.select(id_col, tx.keep_min_length(rest, limit_count).alias("tokens"))
+    pages = spread(pages.select(id_col, text_col))
+    filtered = pages.select(id_col, tx.zh_char_filter(F.col(text_col), allow_number).alias("_f"))
+    segmented = filtered.select(id_col, segment_column(F.col("_f"), dictionary).alias("tokens"))
+    listed = bounded_words(zh_stop_words, "word", limit)
+    if listed is None:
+        segmented = drop_listed_tokens(segmented, zh_stop_words, id_col, limit=limit)
+        listed = []
+    keep = _filters(stop_words, allow_number, limit_count, listed)
+    return segmented.select(id_col, tx.filter_tokens(F.col("tokens"), **keep).alias("tokens"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mooclens.functions import text as tx
 from mooclens.operators import tokens as tk
+from mooclens.operators.layout import spread
 from mooclens.operators.pages import replace_with_rules, scrub_diff, scrub_update
 from mooclens.sources import wordlists
 from mooclens.sources.tables import read_table
@@ -73,7 +74,7 @@ WHITESPACE_TOKENS_SQL = f"SELECT _id, {_TOKENS_SQL} AS tokens FROM course_pages"
 
 
 def _whitespace(spark: SparkSession, base: str) -> DataFrame:
-    return pages_table(spark, base).select("_id", tx.whitespace_tokens(F.col("html")).alias("tokens"))
+    return tx.with_whitespace_tokens(spread(pages_table(spark, base)), F.col("html"), ["_id"])
 
 
 def whitespace_tokens_query(spark: SparkSession, base: str) -> DataFrame:
