@@ -100,3 +100,25 @@ def check_period(days: int) -> int:
     if not isinstance(days, int) or isinstance(days, bool) or days < 1:
         raise ValueError(f"period T must be an integer of 1 or more, got {days!r}")
     return days
+
+
+def utc_instant(df: DataFrame, ts_col: str, shift_hours: int = 0) -> Column:
+    """A ``timestamp`` whose UTC reading equals the wall-clock time ``ts + shift_hours``.
+
+    Event-time features (watermarks, windows) need ``timestamp``; building
+    it from the wall-clock parts keeps the session time zone out of it.
+    """
+    dtype = df.schema[ts_col].dataType
+    c = F.col(ts_col) + F.make_dt_interval(F.lit(0), F.lit(shift_hours))
+    if isinstance(dtype, T.TimestampType):
+        return c
+    micros = (F.unix_date(F.to_date(c)).cast("long") * F.lit(86_400_000_000)
+              + F.hour(c).cast("long") * F.lit(3_600_000_000)
+              + F.minute(c).cast("long") * F.lit(60_000_000)
+              + (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long"))
+    return F.timestamp_micros(micros)
+
+
+def utc_day(instant: Column) -> Column:
+    """The UTC calendar date of a ``timestamp``, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
