@@ -1,0 +1,168 @@
+"""A topic-model fit that saves its state every few iterations and resumes after a stop.
+
+Spark ML's LDA cannot continue from a saved state, so long fits that must
+survive a stop run variational Bayes (Blei, Ng and Jordan 2003; the batch
+form of Hoffman, Blei and Bach 2010) as Spark jobs:
+
+* the topic-word parameters ``lambda`` (k x V, V capped by the vocabulary
+  size) are broadcast each iteration;
+* every partition runs the per-document E-step with NumPy over its pages
+  and emits the sufficient statistics of the terms it saw;
+* the statistics are summed by ``(topic, term_index)`` after a shuffle,
+  and ``lambda = eta + statistics``.
+
+Every ``checkpoint_interval`` iterations ``lambda`` is written to
+``{state_dir}/iteration=N``; a new call with the same ``state_dir``
+continues from the highest saved iteration.  Documents never reach the
+driver; only the k x V statistics do, as with Spark's own online LDA.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mooclens.operators import features as ft
+
+ID = "_id"
+
+
+def digamma(x: np.ndarray) -> np.ndarray:
+    """The digamma function, by upward recurrence and the asymptotic series."""
+    x = np.array(x, dtype=float, copy=True)
+    out = np.zeros_like(x)
+    for _ in range(6):
+        small = x < 6.0
+        out[small] -= 1.0 / x[small]
+        x[small] += 1.0
+    f = 1.0 / (x * x)
+    series = f * (1 / 12 - f * (1 / 120 - f * (1 / 252 - f * (1 / 240 - f / 132))))
+    return out + np.log(x) - 0.5 / x - series
+
+
+def expected_log_beta(lam: np.ndarray) -> np.ndarray:
+    return digamma(lam) - digamma(lam.sum(axis=1))[:, None]
+
+
+def document_term_counts(tokens: DataFrame, vocabulary: DataFrame, id_col: str = ID) -> DataFrame:
+    """``_id, idx array<int>, cnt array<double>``: each page's vocabulary terms and counts."""
+    tf = ft.term_frequencies(tokens, id_col).join(vocabulary.select("term", "term_index"), "term")
+    return (tf.groupBy(id_col)
+              .agg(F.array_sort(F.collect_list(F.struct("term_index", "tf"))).alias("_t"))
+              .select(id_col, F.transform("_t", lambda s: s["term_index"]).alias("idx"),
+                      F.transform("_t", lambda s: s["tf"].cast("double")).alias("cnt")))
+
+
+def _estep_stats(shared, k: int, alpha: float, max_inner: int = 100, tol: float = 1e-3):
+    """A ``mapInPandas`` function: one partition's sufficient statistics as ``topic, term_index, value``.
+
+    ``shared`` is the broadcast of ``exp(E[log beta])``, read on the executors.
+    """
+    def run(batches):
+        exp_elog_beta = shared.value
+        stats: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            for idx, cnt in zip(pdf["idx"], pdf["cnt"], strict=True):
+                ids = np.asarray(idx, dtype=np.int64)
+                cts = np.asarray(cnt, dtype=float)
+                if ids.size == 0:
+                    continue
+                eb = exp_elog_beta[:, ids]
+                gamma = np.ones(k)
+                et = np.exp(digamma(gamma) - digamma(gamma.sum()))
+                phinorm = et @ eb + 1e-100
+                for _ in range(max_inner):
+                    last = gamma
+                    gamma = alpha + et * ((cts / phinorm) @ eb.T)
+                    et = np.exp(digamma(gamma) - digamma(gamma.sum()))
+                    phinorm = et @ eb + 1e-100
+                    if np.mean(np.abs(gamma - last)) < tol:
+                        break
+                contrib = np.outer(et, cts / phinorm)
+                for j, term in enumerate(ids):
+                    acc = stats.get(int(term))
+                    stats[int(term)] = contrib[:, j] if acc is None else acc + contrib[:, j]
+        if not stats:
+            yield pd.DataFrame({"topic": pd.Series([], dtype="int32"), "term_index": pd.Series([], dtype="int32"),
+                                "value": pd.Series([], dtype="float64")})
+            return
+        terms = np.fromiter(stats.keys(), dtype=np.int64)
+        mat = np.stack([stats[int(t)] for t in terms], axis=1) * exp_elog_beta[:, terms]
+        yield pd.DataFrame({"topic": np.repeat(np.arange(k, dtype=np.int32), len(terms)),
+                            "term_index": np.tile(terms.astype(np.int32), k),
+                            "value": mat.reshape(-1)})
+    return run
+
+
+def _latest_state(spark: SparkSession, state_dir: str, k: int, vocab_size: int):
+    try:
+        saved = spark.read.parquet(state_dir)
+    except Exception:
+        return 0, None
+    last = saved.agg(F.max("iteration")).first()[0]
+    if last is None:
+        return 0, None
+    rows = saved.where(F.col("iteration") == last).select("topic", "term_index", "value").toPandas()
+    lam = np.zeros((k, vocab_size))
+    lam[rows["topic"].to_numpy(), rows["term_index"].to_numpy()] = rows["value"].to_numpy()
+    return int(last), lam
+
+
+def _save_state(spark: SparkSession, state_dir: str, iteration: int, lam: np.ndarray) -> None:
+    k, v = lam.shape
+    pdf = pd.DataFrame({"topic": np.repeat(np.arange(k, dtype=np.int32), v),
+                        "term_index": np.tile(np.arange(v, dtype=np.int32), k), "value": lam.reshape(-1)})
+    (spark.createDataFrame(pdf, "topic int, term_index int, value double")
+          .write.mode("overwrite").parquet(f"{state_dir}/iteration={iteration}"))
+
+
+def fit_resumable_lda(spark: SparkSession, docs: DataFrame, vocab_size: int, k: int = 3, max_iter: int = 20,
+                      state_dir: str | None = None, checkpoint_interval: int = 10, alpha: float | None = None,
+                      eta: float | None = None, seed: int = 0, stop_after: int | None = None) -> np.ndarray:
+    """Fit ``lambda`` (k x vocab_size) on ``(_id, idx, cnt)`` documents, resuming from ``state_dir``.
+
+    ``stop_after`` ends the call after that iteration (for stop-and-resume
+    drills); the returned matrix is then the state reached so far.
+    """
+    alpha = 1.0 / k if alpha is None else alpha
+    eta = 1.0 / k if eta is None else eta
+    start, lam = (0, None) if state_dir is None else _latest_state(spark, state_dir, k, vocab_size)
+    if lam is None:
+        lam = np.random.RandomState(seed).gamma(100.0, 1.0 / 100.0, (k, vocab_size))
+    docs = docs.select("idx", "cnt").cache()
+    sc = spark.sparkContext
+    try:
+        for it in range(start + 1, max_iter + 1):
+            exp_elog_beta = np.exp(expected_log_beta(lam))
+            shared = sc.broadcast(exp_elog_beta)
+            stats = (docs.mapInPandas(_estep_stats(shared, k, alpha), "topic int, term_index int, value double")
+                         .groupBy("topic", "term_index").agg(F.sum("value").alias("value"))
+                         .toPandas())
+            shared.unpersist()
+            new = np.full((k, vocab_size), eta)
+            new[stats["topic"].to_numpy(), stats["term_index"].to_numpy()] += stats["value"].to_numpy()
+            lam = new
+            if state_dir is not None and (it % checkpoint_interval == 0 or it == max_iter):
+                _save_state(spark, state_dir, it, lam)
+            if stop_after is not None and it >= stop_after:
+                break
+    finally:
+        docs.unpersist()
+    return lam
+
+
+def topics_from_lambda(spark: SparkSession, lam: np.ndarray, vocabulary: DataFrame, n: int = 10) -> DataFrame:
+    """``topic, rank, term, weight``: each topic's n heaviest terms, weights normalized per topic."""
+    weights = lam / lam.sum(axis=1, keepdims=True)
+    k = weights.shape[0]
+    top = np.argsort(-weights, axis=1, kind="stable")[:, :n]
+    pdf = pd.DataFrame({"topic": np.repeat(np.arange(k, dtype=np.int32), top.shape[1]),
+                        "rank": np.tile(np.arange(1, top.shape[1] + 1, dtype=np.int32), k),
+                        "term_index": top.reshape(-1).astype(np.int32),
+                        "weight": np.take_along_axis(weights, top, axis=1).reshape(-1)})
+    ranked = spark.createDataFrame(pdf, "topic int, rank int, term_index int, weight double")
+    named = ft.label_indices(ranked, vocabulary.select(F.col("term_index").alias("index"), "term"),
+                             "term_index", "index")
+    return named.select("topic", "rank", "term", "weight")

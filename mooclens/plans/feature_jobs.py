@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mooclens.operators import features as ft
+from mooclens.operators import resumable_lda as rl
 from mooclens.operators import sketches
 from mooclens.operators import tokens as tk
 from mooclens.operators import topics as tp
@@ -216,3 +217,20 @@ def topic_table_export_query(spark: SparkSession, base: str) -> DataFrame:
     conf = {"outWay": "textFile", "outFilePath": job_dir(spark, "topic_table_export") + os.sep}
     _, path = run_topic_job(spark, base, conf)
     return spark.read.schema("topic int, rank int, term string, weight double").json(path)
+
+
+def checkpointed_topic_fit(spark: SparkSession, base: str, state_dir: str, max_iter: int = 20,
+                           checkpoint_interval: int = 10, stop_after: int | None = None) -> DataFrame:
+    """Resumable 3-topic fit on the pages' term counts; state saved every ``checkpoint_interval`` iterations."""
+    tokens = _prepared_en(spark, base).cache()
+    vocabulary = ft.term_dictionary(tokens).cache()
+    vocab_size = vocabulary.count()
+    docs = rl.document_term_counts(tokens, vocabulary)
+    lam = rl.fit_resumable_lda(spark, docs, vocab_size, k=3, max_iter=max_iter, state_dir=state_dir,
+                               checkpoint_interval=checkpoint_interval, stop_after=stop_after)
+    return rl.topics_from_lambda(spark, lam, vocabulary, 10)
+
+
+def lda_checkpointed_fit_resume_query(spark: SparkSession, base: str) -> DataFrame:
+    """20-iteration topic fit saving its state every 10 iterations; a rerun resumes from the last save."""
+    return checkpointed_topic_fit(spark, base, os.path.join(job_dir(spark, "lda_checkpointed_fit_resume"), "state"))
