@@ -33,6 +33,11 @@ class ReportSink:
         return df is not None and bool(df.where(F.col(column) == F.lit(value)).limit(1).count())
 
 
+# Column types for report tables created over JDBC: the run date is short text and never null, and a
+# VARCHAR (rather than a large-object type) lets the database evaluate equality on it.
+REPORT_COLUMN_TYPES = {"recordDate": "VARCHAR(10)"}
+
+
 class JdbcSink(ReportSink):
     """Append to tables of a JDBC database (``url`` and connection ``properties``)."""
 
@@ -40,7 +45,7 @@ class JdbcSink(ReportSink):
                  column_types: Mapping[str, str] | None = None):
         self.url = url
         self.properties = dict(properties or {})
-        self.column_types = dict(column_types or {})
+        self.column_types = dict(REPORT_COLUMN_TYPES if column_types is None else column_types)
 
     def append(self, df: DataFrame, table: str) -> None:
         writer = df.write.mode("append")
