@@ -197,7 +197,9 @@ def replace_literals(text: Column, rules: dict[str, str]) -> Column:
     if not rules:
         return text
     ordered = sorted(rules, key=lambda k: (-len(k), k))
-    pattern = "|".join(regex_literal(k) for k in ordered)
+    first = "".join(sorted({regex_literal(k[0]) for k in ordered}))
+    # the look-ahead on the patterns' first characters lets most positions fail at once
+    pattern = f"(?=[{first}])(?:" + "|".join(regex_literal(k) for k in ordered) + ")"
     lookup = F.create_map(*[x for k in ordered for x in (F.lit(k), F.lit(rules[k]))])
     pieces = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), 0)

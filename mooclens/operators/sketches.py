@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from mooclens.functions.dates import business_day
 
-# Relative standard deviation asked of HyperLogLog++ for distinct counts.
-DISTINCT_RSD = 0.005
+# Relative standard deviation asked of HyperLogLog++ for distinct counts: 1% keeps a 5% error bound
+# five standard deviations away, with 2^14 registers per group.
+DISTINCT_RSD = 0.01
 # Accuracy of percentile_approx: rank error is at most 1 / accuracy.
 PERCENTILE_ACCURACY = 10000
 

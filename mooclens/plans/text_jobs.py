@@ -25,7 +25,8 @@ MIN_TOKEN_LENGTH = 2
 
 
 def pages_table(spark: SparkSession, base: str, columns=("_id", "html")) -> DataFrame:
-    return read_table(spark, base, "course_pages", list(columns))
+    """The page columns a job needs, spread over the cluster for the per-page regex work."""
+    return spread(read_table(spark, base, "course_pages", list(columns)))
 
 
 def zh_stop_words(spark: SparkSession, base: str) -> DataFrame:
@@ -74,7 +75,7 @@ WHITESPACE_TOKENS_SQL = f"SELECT _id, {_TOKENS_SQL} AS tokens FROM course_pages"
 
 
 def _whitespace(spark: SparkSession, base: str) -> DataFrame:
-    return tx.with_whitespace_tokens(spread(pages_table(spark, base)), F.col("html"), ["_id"])
+    return tx.with_whitespace_tokens(pages_table(spark, base), F.col("html"), ["_id"])
 
 
 def whitespace_tokens_query(spark: SparkSession, base: str) -> DataFrame:
@@ -202,7 +203,7 @@ FROM course_pages
 
 def page_text_scrub_update_query(spark: SparkSession, base: str) -> DataFrame:
     """The whole page collection after the in-place scrub."""
-    return scrub_update(read_table(spark, base, "course_pages"))
+    return scrub_update(spread(read_table(spark, base, "course_pages")))
 
 
 PAGE_SCRUB_DIFF_SQL = f"""
