@@ -133,3 +133,22 @@ def test_active_courses_within_five_percent(spark, small_dir):
     joined = est.join(exact, [est.mainTag.eqNullSafe(exact.mainTag), est.day == exact.day]).collect()
     assert len(joined) == exact.count() == est.count()
     assert all(abs(r["estimated_courses"] - r["n"]) <= 0.05 * r["n"] for r in joined)
+
+
+def test_course_growth_quantiles_within_rank_error(spark, odd_dir):
+    from mooclens.operators import growth
+
+    df = spark.read.parquet(f"{odd_dir}/course_snapshots.parquet")
+    got = {r["mainTag"]: r for r in growth.course_growth_quantiles_on_day(df, run_date="2017-06-01").collect()}
+    per_course = growth.growth_on_day_periods(df, ["id", "name"], "learnNum", "2017-06-01", [1],
+                                              with_category=True).where(F.col("number").isNotNull())
+    values: dict = {}
+    for r in per_course.collect():
+        values.setdefault(r["category"], []).append(r["number"])
+    assert set(got) == set(values)
+    for tag, vals in values.items():
+        n = len(vals)
+        for q, col in [(0.5, "p50"), (0.9, "p90")]:
+            v = got[tag][col]
+            assert sum(x < v for x in vals) <= (q + 0.01) * n
+            assert sum(x <= v for x in vals) >= (q - 0.01) * n
