@@ -180,3 +180,15 @@ def test_english_pipeline_allow_number(spark, allow):
     got = tk.prepare_en(df, allow_number=allow).first()["tokens"]
     # punctuation still becomes a space, so "3.5" leaves "3" and "5", both too short
     assert got == (["2017", "data", "science", "ab", "ok"] if allow else ["data", "science", "ab", "ok"])
+
+
+def test_join_segmentation_equals_inline(spark, odd_dir):
+    pages = tj.pages_table(spark, odd_dir)
+    words = tj.dictionary(spark, odd_dir)
+    inline = {r["_id"]: r["tokens"] for r in tk.segment_pages(pages, words, "_id", F.col("html")).collect()}
+    joined = {r["_id"]: r["tokens"] for r in tk.segment_pages(pages, words, "_id", F.col("html"), limit=10).collect()}
+    assert joined == inline
+    zh_inline = {r["_id"]: r["tokens"] for r in tk.prepare_zh(pages, words, tj.zh_stop_words(spark, odd_dir)).collect()}
+    zh_joined = {r["_id"]: r["tokens"]
+                 for r in tk.prepare_zh(pages, words, tj.zh_stop_words(spark, odd_dir), limit=10).collect()}
+    assert zh_joined == zh_inline
