@@ -22,17 +22,12 @@ from pyspark.sql import functions as F
 
 from mooclens.functions import text as tx
 from mooclens.operators.layout import spread
-from mooclens.sources.wordlists import INLINE_WORDS_LIMIT, bounded_words, spark_default_stop_words
+from mooclens.sources.wordlists import ENGLISH_STOP_WORDS, INLINE_WORDS_LIMIT, bounded_words
 
 ID = "_id"
 HTML = "html"
 
 
-def default_english_stop_words() -> tuple[str, ...]:
-    """Spark ML's default English stop-word list (181 words)."""
-    return spark_default_stop_words("english")
-
-
 def english_tokens(text: Column, stop_words: str = "", allow_number: bool = False,
                    limit_count: int = 2) -> Column:
     """The English-mode term list of a text column, as one expression (for small inputs)."""
@@ -41,7 +36,7 @@ def english_tokens(text: Column, stop_words: str = "", allow_number: bool = Fals
 
 
 def _filters(stop_words: str, allow_number: bool, limit_count: int, exact=()) -> dict:
-    return {"ignore_case_words": [*default_english_stop_words(), *tx.split_user_words(stop_words)],
+    return {"ignore_case_words": [*ENGLISH_STOP_WORDS, *tx.split_user_words(stop_words)],
             "exact_words": list(exact), "drop_numbers": not allow_number, "min_length": limit_count}
 
 

@@ -92,7 +92,7 @@ def zh_segmentation_query(spark: SparkSession, base: str) -> DataFrame:
 
 DEFAULT_STOP_WORD_REMOVAL_SQL = f"""
 SELECT _id, list_filter({_TOKENS_SQL}, lambda t: lower(t) NOT IN
-       ({_sql_list(tk.default_english_stop_words())})) AS tokens
+       ({_sql_list(wordlists.ENGLISH_STOP_WORDS)})) AS tokens
 FROM course_pages
 """
 
@@ -100,7 +100,7 @@ FROM course_pages
 def default_stop_word_removal_query(spark: SparkSession, base: str) -> DataFrame:
     """Whitespace tokens without Spark's default English stop words, ignoring case."""
     return _whitespace(spark, base).select(
-        "_id", tx.drop_words_ignore_case(F.col("tokens"), tk.default_english_stop_words()).alias("tokens"))
+        "_id", tx.drop_words_ignore_case(F.col("tokens"), wordlists.ENGLISH_STOP_WORDS).alias("tokens"))
 
 
 def list_stop_word_removal_query(spark: SparkSession, base: str) -> DataFrame:
@@ -161,7 +161,7 @@ def stop_word_list_load_query(spark: SparkSession, base: str) -> DataFrame:
 PREPARED_TOKENS_EN_SQL = f"""
 WITH f AS (SELECT _id, regexp_replace(html, '[0-9{tx.PUNCT_CLASS}]+', ' ', 'g') AS html FROM course_pages),
 t AS (SELECT _id, {_TOKENS_SQL} AS tokens FROM f)
-SELECT _id, list_filter(tokens, lambda t: lower(t) NOT IN ({_sql_list(tk.default_english_stop_words())})
+SELECT _id, list_filter(tokens, lambda t: lower(t) NOT IN ({_sql_list(wordlists.ENGLISH_STOP_WORDS)})
                         AND (t = '' OR NOT regexp_full_match(t, '[{tx.DIGIT_CLASS}]+'))
                         AND length(t) >= {MIN_TOKEN_LENGTH}) AS tokens
 FROM t

@@ -7,17 +7,28 @@ real entry, and case is kept.
 
 from __future__ import annotations
 
-import glob
-import os
-import zipfile
 from collections.abc import Iterable
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mooclens.functions.text import ASCII_WHITESPACE
 
+# The English stop words that Spark ML's StopWordsRemover removes by default.
+ENGLISH_STOP_WORDS = tuple("""
+i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she her
+hers herself it its itself they them their theirs themselves what which who whom this that these
+those am is are was were be been being have has had having do does did doing a an the and but if or
+because as until while of at by for with about against between into through during before after
+above below to from up down in out on off over under again further then once here there when where
+why how all any both each few more most other some such no nor not only own same so than too very s
+t can will just don should now i'll you'll he'll she'll we'll they'll i'd you'd he'd she'd we'd
+they'd i'm you're he's she's it's we're they're i've we've you've they've isn't aren't wasn't
+weren't haven't hasn't hadn't don't doesn't didn't won't wouldn't shan't shouldn't mustn't can't
+couldn't cannot could here's how's let's ought that's there's what's when's where's who's why's
+would
+""".split())
+
 # Largest word list or dictionary that is inlined into a query plan as a
 # literal set; larger ones take a join-based path instead.
 INLINE_WORDS_LIMIT = 100_000
@@ -59,22 +70,3 @@ def bounded_words(words: DataFrame, col: str = "word", limit: int = INLINE_WORDS
     if len(rows) > limit:
         return None
     return [r[0] for r in rows]
-
-
-@lru_cache(maxsize=None)
-def spark_default_stop_words(language: str = "english") -> tuple[str, ...]:
-    """Spark ML's built-in stop-word list for ``language``.
-
-    Read from the list file bundled in Spark's ML jar, so no JVM is needed;
-    falls back to ``StopWordsRemover.loadDefaultStopWords`` when the jar is
-    not on the local file system.
-    """
-    import pyspark
-
-    resource = f"org/apache/spark/ml/feature/stopwords/{language}.txt"
-    for jar in glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar")):
-        with zipfile.ZipFile(jar) as z:
-            if resource in z.namelist():
-                return tuple(w for w in z.read(resource).decode("utf-8").splitlines() if w)
-    from pyspark.ml.feature import StopWordsRemover
-    return tuple(StopWordsRemover.loadDefaultStopWords(language))

@@ -7,6 +7,7 @@ versions of the same rules.
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
 
 from mooclens.functions import text as tx
@@ -39,7 +40,7 @@ def test_whitespace_tokens(spark):
 
 def test_token_filters(spark):
     arr = "array<string>"
-    assert one(spark, lambda c: tx.drop_words_ignore_case(c, tk.default_english_stop_words()),
+    assert one(spark, lambda c: tx.drop_words_ignore_case(c, wordlists.ENGLISH_STOP_WORDS),
                ["The", "data", "data", "of"], arr) == ["data", "data"]
     assert one(spark, lambda c: tx.drop_words_exact(c, ["的", "A"]), ["的", "数据", "A", "a"], arr) == ["数据", "a"]
     assert one(spark, lambda c: tx.drop_words_ignore_case(c, tx.split_user_words("course page")),
@@ -49,9 +50,8 @@ def test_token_filters(spark):
         ["ab", "学习", "😀x"]
 
 
-def test_default_stop_list_is_sparks():
-    words = tk.default_english_stop_words()
-    assert len(words) == 181 and "the" in words and "yourselves" in words
+def test_default_stop_list_is_sparks(spark):
+    assert list(wordlists.ENGLISH_STOP_WORDS) == StopWordsRemover.loadDefaultStopWords("english")
 
 
 def test_scrub(spark):
@@ -142,7 +142,7 @@ def test_dictionary_replace_matches_plain_python(spark, odd_dir):
 
 def test_prepared_tokens_zh_rules(spark, odd_dir):
     stop = {r[0] for r in tj.zh_stop_words(spark, odd_dir).collect()}
-    default = {w.lower() for w in tk.default_english_stop_words()}
+    default = {w.lower() for w in wordlists.ENGLISH_STOP_WORDS}
     seg = {r["_id"]: r["tokens"] for r in tj.list_stop_word_removal_query(spark, odd_dir).collect()}
     for row in tj.prepared_tokens_zh_query(spark, odd_dir).collect():
         for t in row["tokens"]:
