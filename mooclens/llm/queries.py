@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mooclens.llm import bpe, packing, token_counts, token_files
+from mooclens.llm import bpe, license_digests, line_spread, packing, quality_ledger, token_counts, token_files
 from mooclens.sources.tables import read_table
 from mooclens.storage import job_dir
 
@@ -24,6 +24,27 @@ def n_ids(ids: str = "ids"):
     return F.octet_length(ids).cast("bigint") / F.lit(4)
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality ledger of all documents with the verdicts of the base and the prose policy."""
+    ledger = quality_ledger.build_ledger(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~quality_ledger.passes("base")).alias("base_failed"),
+                         quality_ledger.passes("prose").alias("kept"),
+                         "failed_rules", "n_lines", "n_capitals", "n_exclamations")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The known licences that documents consist of or state on a line or in a block of their own."""
+    digests = license_digests.license_digests(license_digests.known_licenses(spark))
+    # the library's own list of licences has a fixed size of a few hundred rows
+    return license_digests.scan_licenses(read_table(spark, folder, "documents", ["doc_id", "text"]), F.broadcast(digests))
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that stand on many sites."""
+    return line_spread.remove_spread_lines(read_table(spark, folder, "documents"))
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every text encoded and decoded again: its number of tokens and the digests of its ids and decoded text."""
     tokenizer = tokenizer_file(WORD_VOCABULARY)
