@@ -34,15 +34,23 @@ def canonical(text: Column) -> Column:
     return F.when(has(*{words.split()[-1] for words in SPELLINGS}), respelt).otherwise(plain)
 
 
-def digest(canonical_text: Column) -> Column:
-    """The digest of a canonical text on one line; null if nothing is left of it."""
-    line = F.btrim(F.regexp_replace(canonical_text, r"\s+", " "))
+def canonical_lines(text: Column) -> Column:
+    return F.transform(F.split(canonical(text), "\n"), lambda line: F.btrim(line))
+
+
+def one_line(lines: Column) -> Column:
+    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
+
+
+def digest(line: Column) -> Column:
+    """The digest of canonical text on one line; null if nothing is left of it."""
     return F.when(line != "", F.sha2(line, 256))
 
 
 def license_digests(known: DataFrame) -> DataFrame:
     """``license_id, digest`` of a table ``license_id, text``; equal texts under several ids stay apart."""
-    return (known.select("license_id", digest(canonical(F.col("text"))).alias("digest"))
+    return (known.select("license_id", one_line(canonical_lines(F.col("text"))).alias("line"))
+                 .select("license_id", digest(F.col("line")).alias("digest"))
                  .where(F.col("digest").isNotNull()).distinct())
 
 
@@ -57,10 +65,11 @@ def scan_licenses(docs: DataFrame, digests: DataFrame, id_col: str = "doc_id", t
     ``part`` is ``text``, ``block`` (between blank lines) or ``line``, each compared as a whole; a licence counts
     once for each part and row. Texts without a known licence, null and empty ones give no row.
     """
-    whole = docs.select(F.col(id_col), canonical(F.col(text_col)).alias("_text"))
-    parts = F.array(F.struct(F.lit("text").alias("part"), F.array("_text").alias("texts")),
-                    F.struct(F.lit("block").alias("part"), F.split("_text", r"\n\s*\n").alias("texts")),
-                    F.struct(F.lit("line").alias("part"), F.split("_text", "\n").alias("texts")))
-    each = whole.select(id_col, F.inline(parts))
+    cut = docs.select(F.col(id_col), canonical_lines(F.col(text_col)).alias("_lines"))
+    blocks = F.transform(F.split(F.array_join("_lines", "\n"), r"\n\n+"), lambda b: F.replace(b, F.lit("\n"), F.lit(" ")))
+    parts = F.array(F.struct(F.lit("text").alias("part"), F.array(one_line(F.col("_lines"))).alias("texts")),
+                    F.struct(F.lit("block").alias("part"), blocks.alias("texts")),
+                    F.struct(F.lit("line").alias("part"), F.col("_lines").alias("texts")))
+    each = cut.select(id_col, F.inline(parts))
     hashed = each.select(id_col, "part", F.explode(F.array_distinct(F.transform("texts", digest))).alias("digest"))
     return hashed.where(F.col("digest").isNotNull()).join(digests, "digest").select(id_col, "part", "license_id")
