@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mooclens.llm import bpe, license_digests, line_spread, packing, quality_ledger, token_counts, token_files
+from mooclens.llm import bpe, license_digests, line_spread, packing, quality_ledger, signature_trees, token_counts, token_files
 from mooclens.sources.tables import read_table
 from mooclens.storage import job_dir
 
@@ -45,6 +45,11 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
     return line_spread.remove_spread_lines(read_table(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by sharing nine tenths of their three-word shingles."""
+    return signature_trees.similar_documents(read_table(spark, folder, "documents", ["doc_id", "text"]), words=3, percent=90)
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every text encoded and decoded again: its number of tokens and the digests of its ids and decoded text."""
     tokenizer = tokenizer_file(WORD_VOCABULARY)
