@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mooclens.llm import bpe, license_digests, line_spread, packing, quality_ledger, signature_trees, token_counts, token_files
+from mooclens.llm import bpe, license_digests, line_spread, packing, quality_ledger, signature_trees, token_counts, token_files, vantage_trees
 from mooclens.sources.tables import read_table
 from mooclens.storage import job_dir
 
@@ -50,6 +50,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return signature_trees.similar_documents(read_table(spark, folder, "documents", ["doc_id", "text"]), words=3, percent=90)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by exact search."""
+    vectors = read_table(spark, folder, "embeddings", ["vec_id", "embedding"])
+    return vantage_trees.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5, relax=1.0)
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every text encoded and decoded again: its number of tokens and the digests of its ids and decoded text."""
     tokenizer = tokenizer_file(WORD_VOCABULARY)
