@@ -16,7 +16,8 @@ from mooclens.storage import job_dir
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the prose policy; the rule ledger reads each text once."""
-    kept = quality_ledger.build_ledger(docs).where(quality_ledger.passes("prose")).select("doc_id").distinct()
+    ledger = quality_ledger.stored_ledger(docs, job_dir(spark, "quality-ledger"))
+    kept = ledger.where(quality_ledger.passes("prose")).select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 

@@ -80,11 +80,21 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 
 def build_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``measure`` plus ``failed_rules``: bit ``k`` is set if rule ``k`` rejects the text."""
+    """``measure`` plus ``failed_rules``: bit ``k`` is set if rule ``k`` rejects the text.
+
+    Store the ledger before filtering it (``stored_ledger``): Spark moves a filter below the measurements and
+    would evaluate them again for each rule.
+    """
     failed = sum((F.when(rule(), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, (_, rule) in RULES.items()), F.lit(0))
     return measure(docs, id_col, text_col).withColumn("failed_rules", failed.cast("bigint"))
 
 
+def stored_ledger(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The ledger written to ``path`` and read back, for policies, ablations and later versions of both."""
+    build_ledger(docs, id_col, text_col).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def passes(policy: str) -> Column:
     """Whether a ledger row passes a policy."""
     return F.col("failed_rules").bitwiseAND(F.lit(bits(POLICIES[policy]))) == 0
