@@ -182,76 +182,3 @@ def scrub(text: Column) -> Column:
     """Cut at SCRUB characters, keep pieces longer than 2 UTF-8 bytes, join with single spaces."""
     pieces = F.split(text, f"[{SCRUB_CLASS}]", -1)
     return F.array_join(F.filter(pieces, lambda w: F.octet_length(w) > 2), " ")
-
-
-# -- literal replacement -----------------------------------------------------
-
-def replace_literals(text: Column, rules: dict[str, str]) -> Column:
-    """Replace literal patterns in one left-to-right pass, longest pattern first at each position.
-
-    The text is cut at the matches of one alternation (longer patterns tried
-    first), the matches are mapped to their replacements, and the pieces are
-    woven back together; inserted text is never scanned again.
-    """
-    rules = {k: v for k, v in rules.items() if k}
-    if not rules:
-        return text
-    ordered = sorted(rules, key=lambda k: (-len(k), k))
-    first = "".join(sorted({regex_literal(k[0]) for k in ordered}))
-    # the look-ahead on the patterns' first characters lets most positions fail at once
-    pattern = f"(?=[{first}])(?:" + "|".join(regex_literal(k) for k in ordered) + ")"
-    lookup = F.create_map(*[x for k in ordered for x in (F.lit(k), F.lit(rules[k]))])
-    pieces = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    inserts = F.concat(F.transform(found, lambda m: F.element_at(lookup, m)), F.array(F.lit("")))
-    return F.when(text.isNull(), F.lit(None).cast("string")).otherwise(
-        F.array_join(F.zip_with(pieces, inserts, lambda p, r: F.concat(p, r)), ""))
-
-
-# -- dictionary segmentation -------------------------------------------------
-
-def trie_pattern(words: Iterable[str]) -> str:
-    """One regex matching the longest dictionary word at a position.
-
-    Words are merged into a prefix tree; optional groups are greedy, so the
-    engine tries the longest continuation first and falls back to shorter
-    words by backtracking.
-    """
-    root: dict = {}
-    for w in words:
-        if not w:
-            continue
-        node = root
-        for ch in w:
-            node = node.setdefault(ch, {})
-        node[""] = {}
-
-    def emit(node: dict) -> str:
-        kids = sorted(ch for ch in node if ch)
-        if not kids:
-            return ""
-        alts = [regex_literal(ch) + emit(node[ch]) for ch in kids]
-        body = alts[0] if len(alts) == 1 else "(?:" + "|".join(alts) + ")"
-        if "" in node:
-            body = "(?:" + body + ")?"
-        return body
-
-    return emit(root)
-
-
-def segmentation_pattern(words: Iterable[str]) -> str:
-    """Tokens of dictionary segmentation, in priority order at each position:
-    a run of ASCII letters and digits, the longest dictionary word, any other
-    single non-whitespace character.  ASCII whitespace matches nothing and is dropped."""
-    trie = trie_pattern(words)
-    parts = ["[A-Za-z0-9]+"]
-    if trie:
-        parts.append(trie)
-    parts.append(f"[^{ASCII_WS_CLASS}]")
-    return "|".join(parts)
-
-
-def segment(text: Column, pattern: str) -> Column:
-    """Forward longest-match segmentation with a pattern from ``segmentation_pattern``."""
-    empty = F.array().cast("array<string>")
-    return F.when(text.isNull(), empty).otherwise(F.regexp_extract_all(text, F.lit(pattern), 0))

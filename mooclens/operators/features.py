@@ -49,7 +49,7 @@ def with_bucket(df: DataFrame, term_col: str = "term", num_features: int = DEFAU
     """
     hasher = HashingTF(inputCol="_one_term", outputCol="_one_vec", numFeatures=num_features)
     hashed = hasher.transform(df.withColumn("_one_term", F.array(F.col(term_col))))
-    index = F.get_json_object(F.to_json(F.struct(F.col("_one_vec").alias("v"))), "$.v.indices[0]")
+    index = F.unwrap_udt("_one_vec")["indices"][0]
     return hashed.withColumn(out_col, index.cast("int")).drop("_one_term", "_one_vec")
 
 

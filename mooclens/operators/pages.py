@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mooclens.functions import text as tx
-
-# Largest rule table inlined into one replacement pattern.
-INLINE_RULES_LIMIT = 10_000
+from mooclens.operators.longest_match import Entries, map_with_entries
 
 
 def scrub_update(pages: DataFrame, columns=("title", "html"), flag: str = "hasChange") -> DataFrame:
@@ -34,11 +32,7 @@ def effective_rules(rules: DataFrame) -> DataFrame:
                  .agg(F.min_by("replacement", "rule_id").alias("replacement")))
 
 
-def replace_with_rules(pages: DataFrame, rules: DataFrame, id_col: str = "_id", text_col: str = "html",
-                       limit: int = INLINE_RULES_LIMIT) -> DataFrame:
-    """``_id, text``: the page text with the rules applied in one left-to-right pass."""
-    rows = effective_rules(rules).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} replacement rules; they must fit one pattern")
-    mapping = {r["pattern"]: r["replacement"] for r in rows}
-    return pages.select(id_col, tx.replace_literals(F.col(text_col), mapping).alias("text"))
+def replace_with_rules(pages: DataFrame, rules: DataFrame, id_col: str = "_id", text_col: str = "html") -> DataFrame:
+    """``_id, text``: the page text with the rules applied in one left-to-right pass, the longest pattern first."""
+    mapping = {r["pattern"]: r["replacement"] for r in effective_rules(rules).collect()}
+    return map_with_entries(pages, id_col, F.col(text_col), mapping, "text", "string", Entries.replace)

@@ -40,45 +40,11 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = DISTINCT_RSD, name: st
     return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
 
 
-def _misra_gries(counts: dict, k: int) -> dict:
-    """Reduce a count table to at most k entries: subtract the (k+1)-th largest count, keep positives."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {item: c - cut for item, c in counts.items() if c > cut}
+def frequent_items(df: DataFrame, col: str, support: float = 0.001) -> DataFrame:
+    """``term, est_count``: the items that make up at least ``support`` of all rows, with their exact counts.
 
-
-def frequent_items(df: DataFrame, col: str, support: float = 0.001, error: float = 0.0001) -> DataFrame:
-    """Items with their estimated counts, from mergeable Misra-Gries summaries.
-
-    Each partition streams its items through a summary of ``k = ceil(1/error)``
-    counters, the summaries are added up per item after a shuffle, and the
-    sum is cut back to k counters once more.  Each estimate is at most the
-    true count and at least the true count minus ``error * N``.  Returned
-    are the items whose estimate reaches ``(support - error) * N``: every
-    item with a true count of at least ``support * N`` is among them and
-    none below ``(support - error) * N`` is.  Columns: ``term, est_count``.
+    Counts are combined before the shuffle, so one row for each distinct item and task moves.
     """
-    import math
-
-    import pandas as pd
-
-    k = math.ceil(1.0 / error)
-
-    def summarize(batches):
-        counts: dict = {}
-        for batch in batches:
-            for item, c in batch[col].value_counts(dropna=True).items():
-                counts[item] = counts.get(item, 0) + int(c)
-            counts = _misra_gries(counts, k)
-        yield pd.DataFrame({"term": list(counts.keys()), "c": list(counts.values())},
-                           columns=["term", "c"]).astype({"c": "int64"})
-
-    summaries = df.select(col).mapInPandas(summarize, "term string, c long")
-    merged = summaries.groupBy("term").agg(F.sum("c").alias("c"))
-    top = merged.orderBy(F.col("c").desc()).limit(k + 1)
-    cut = top.select(F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0))).scalar()
-    n = df.where(F.col(col).isNotNull()).select(F.count(F.lit(1))).scalar()
-    est = (F.col("c") - cut).cast("double")
-    return (merged.select("term", est.alias("est_count"))
-                  .where(F.col("est_count") >= (F.lit(support - error) * n)))
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("term")).agg(F.count("*").alias("n"))
+    total = df.where(F.col(col).isNotNull()).select(F.count("*")).scalar()
+    return counts.where(F.col("n") >= F.lit(support) * total).select("term", F.col("n").cast("double").alias("est_count"))

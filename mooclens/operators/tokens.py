@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mooclens.functions import text as tx
-from mooclens.operators.layout import spread
-from mooclens.sources.wordlists import ENGLISH_STOP_WORDS, INLINE_WORDS_LIMIT, bounded_words
+from mooclens.operators.longest_match import Entries, map_with_entries
+from mooclens.sources.wordlists import ENGLISH_STOP_WORDS
 
 ID = "_id"
 HTML = "html"
@@ -47,137 +47,41 @@ def prepare_en(pages: DataFrame, stop_words: str = "", allow_number: bool = Fals
     Stages are separate projections so each text expression runs once, and
     all token filters run in a single pass over the array.
     """
-    pages = spread(pages.select(id_col, text_col))
     words = tx.with_whitespace_tokens(pages, tx.en_char_filter(F.col(text_col), allow_number), [id_col], "_w")
     return words.select(id_col, tx.filter_tokens(F.col("_w"), **_filters(stop_words, allow_number, limit_count))
                         .alias("tokens"))
 
 
-def _explode_positions(df: DataFrame, id_col: str, tokens_col: str) -> DataFrame:
-    return df.select(id_col, F.posexplode_outer(tokens_col).alias("pos", "token"))
-
-
-def _regroup(exploded: DataFrame, id_col: str, keep: Column) -> DataFrame:
-    """Gather kept tokens back per page in position order; every page keeps its row."""
-    kept = F.collect_list(F.when(keep & F.col("pos").isNotNull(), F.struct("pos", "token")))
-    return (exploded.groupBy(id_col).agg(F.array_sort(kept).alias("_t"))
-                    .select(id_col, F.transform("_t", lambda s: s["token"]).alias("tokens")))
+def listed_words(words: DataFrame, word_col: str = "word") -> list[str]:
+    """The words of a reference list, which does not grow with the pages."""
+    return [r[0] for r in words.select(word_col).where(F.col(word_col).isNotNull()).distinct().collect()]
 
 
 def drop_listed_tokens(df: DataFrame, words: DataFrame, id_col: str = ID, tokens_col: str = "tokens",
-                       word_col: str = "word", limit: int = INLINE_WORDS_LIMIT) -> DataFrame:
-    """Remove tokens exactly equal to a word of ``words``.
-
-    A list of at most ``limit`` words is inlined as a set; a larger one is
-    joined with the exploded tokens and the survivors are regrouped per page
-    in their original order.
-    """
-    inline = bounded_words(words, word_col, limit)
-    if inline is not None:
-        return df.select(id_col, tx.drop_words_exact(F.col(tokens_col), inline).alias(tokens_col))
-    listed = words.select(F.col(word_col).alias("token")).distinct().withColumn("_listed", F.lit(True))
-    exploded = _explode_positions(df, id_col, tokens_col).join(listed, "token", "left")
-    return _regroup(exploded, id_col, F.col("_listed").isNull()).withColumnRenamed("tokens", tokens_col)
+                       word_col: str = "word") -> DataFrame:
+    """Remove tokens exactly equal to a word of ``words``."""
+    return df.select(id_col, tx.drop_words_exact(F.col(tokens_col), listed_words(words, word_col)).alias(tokens_col))
 
 
 def segmentation(pages: DataFrame, dictionary: DataFrame, text_col: str = HTML, id_col: str = ID,
-                 word_col: str = "word", limit: int = INLINE_WORDS_LIMIT) -> DataFrame:
+                 word_col: str = "word") -> DataFrame:
     """``_id, tokens``: forward longest-match segmentation with the dictionary's words."""
-    return segment_pages(spread(pages.select(id_col, text_col)), dictionary, id_col, F.col(text_col),
-                         word_col, limit)
+    return segment_pages(pages, dictionary, id_col, F.col(text_col), word_col)
 
 
-def segment_pages(pages: DataFrame, dictionary: DataFrame, id_col: str, text: Column, word_col: str = "word",
-                  limit: int = INLINE_WORDS_LIMIT) -> DataFrame:
-    """``_id, tokens`` for a text expression over ``pages``.
+def segment_pages(pages: DataFrame, dictionary: DataFrame, id_col: str, text: Column, word_col: str = "word") -> DataFrame:
+    """``_id, tokens`` for a text expression over ``pages``; rows with equal ids stay apart.
 
-    A dictionary of at most ``limit`` words becomes one prefix-tree regex in
-    the plan.  A larger one is matched by a join instead: every position's
-    candidate substrings (up to the longest word) are joined with the
-    dictionary, the longest match per position is kept, and each page's
-    left-to-right walk over its own characters and matches runs per
-    partition.  Both give the same tokens.
+    Words that hold an ASCII letter, digit or white space never match, since runs of those are tokens themselves.
     """
-    words = bounded_words(dictionary.where(F.col(word_col).isNotNull()), word_col, limit)
-    if words is not None:
-        return pages.select(id_col, tx.segment(text, tx.segmentation_pattern(words)).alias("tokens"))
-    return _segment_by_join(pages.select(id_col, text.alias("_text")), dictionary, id_col, word_col)
-
-
-def segment_column(text: Column, dictionary: DataFrame, word_col: str = "word",
-                   limit: int = INLINE_WORDS_LIMIT) -> Column:
-    """Segmentation as one column expression; the dictionary must fit the inline limit."""
-    words = bounded_words(dictionary.where(F.col(word_col).isNotNull()), word_col, limit)
-    if words is None:
-        raise ValueError(f"dictionary has more than {limit} words; use segment_pages")
-    return tx.segment(text, tx.segmentation_pattern(words))
-
-
-def _segment_by_join(pages: DataFrame, dictionary: DataFrame, id_col: str, word_col: str) -> DataFrame:
-    import pandas as pd
-
-    words = (dictionary.select(F.col(word_col).alias("s")).where(F.length("s") >= 2).distinct()
-                       .withColumn("l", F.length("s")))
-    longest = words.agg(F.max("l")).first()[0] or 1
-    chars = F.coalesce(F.regexp_extract_all(F.col("_text"), F.lit("(?s)."), 0), F.array().cast("array<string>"))
-    base = pages.select(id_col, chars.alias("_c"))
-    n = F.size("_c")
-
-    def at(p):
-        lengths = F.filter(F.sequence(F.lit(2), F.lit(max(longest, 2))), lambda ln: p + ln <= n)
-        return F.transform(lengths, lambda ln: F.struct(p.alias("p"), F.array_join(F.slice("_c", p + 1, ln), "")
-                                                        .alias("s")))
-
-    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    candidates = base.select(id_col, F.explode(F.flatten(F.transform(positions, at))).alias("c"))
-    matches = (candidates.select(id_col, F.col("c.p").alias("p"), F.col("c.s").alias("s"))
-                         .join(words, "s")
-                         .groupBy(id_col, "p").agg(F.max("l").alias("l"))
-                         .groupBy(id_col).agg(F.collect_list(F.struct("p", "l")).alias("_m")))
-    joined = base.join(matches, id_col, "left")
-    ws = set(tx.ASCII_WHITESPACE)
-
-    def alnum(ch: str) -> bool:
-        return ch.isascii() and ch.isalnum()
-
-    def walk(batches):
-        for pdf in batches:
-            out = []
-            for cs, ms in zip(pdf["_c"], pdf["_m"], strict=True):
-                cs = list(cs) if cs is not None else []
-                best = {} if ms is None else {int(m["p"]): int(m["l"]) for m in ms}
-                toks, i, size = [], 0, len(cs)
-                while i < size:
-                    ch = cs[i]
-                    if ch in ws:
-                        i += 1
-                    elif alnum(ch):
-                        j = i
-                        while j < size and alnum(cs[j]):
-                            j += 1
-                        toks.append("".join(cs[i:j]))
-                        i = j
-                    else:
-                        step = best.get(i, 1)
-                        toks.append("".join(cs[i:i + step]))
-                        i += step
-                out.append(toks)
-            yield pd.DataFrame({id_col: pdf[id_col], "tokens": out})
-
-    id_type = dict(pages.dtypes)[id_col]
-    return joined.mapInPandas(walk, f"{id_col} {id_type}, tokens array<string>")
+    words = dict.fromkeys(listed_words(dictionary, word_col), "")
+    return map_with_entries(pages, id_col, text, words, "tokens", "array<string>", Entries.segment)
 
 
 def prepare_zh(pages: DataFrame, dictionary: DataFrame, zh_stop_words: DataFrame, stop_words: str = "",
                allow_number: bool = False, limit_count: int = 2, id_col: str = ID,
-               text_col: str = HTML, limit: int = INLINE_WORDS_LIMIT) -> DataFrame:
+               text_col: str = HTML) -> DataFrame:
     """``_id, tokens`` in Chinese mode, one row per page."""
-    pages = spread(pages.select(id_col, text_col))
-    filtered = pages.select(id_col, tx.zh_char_filter(F.col(text_col), allow_number).alias("_f"))
-    segmented = segment_pages(filtered, dictionary, id_col, F.col("_f"), limit=limit)
-    listed = bounded_words(zh_stop_words, "word", limit)
-    if listed is None:
-        segmented = drop_listed_tokens(segmented, zh_stop_words, id_col, limit=limit)
-        listed = []
-    keep = _filters(stop_words, allow_number, limit_count, listed)
+    segmented = segment_pages(pages, dictionary, id_col, tx.zh_char_filter(F.col(text_col), allow_number))
+    keep = _filters(stop_words, allow_number, limit_count, listed_words(zh_stop_words))
     return segmented.select(id_col, tx.filter_tokens(F.col("tokens"), **keep).alias("tokens"))

@@ -1,7 +1,7 @@
 """Topic models over prepared pages with Spark ML's LDA.
 
-Pages become count vectors (vocabulary of the most frequent terms, or
-hashed buckets), optionally TF-IDF weighted, and are fitted with the
+Pages become count vectors (hashed buckets, which keep every term, or a
+vocabulary of a chosen size), optionally TF-IDF weighted, and are fitted with the
 expectation-maximization or the online variational optimizer.  Topics are
 reported as ``(topic, rank, term, weight)`` with feature indices looked up
 in the vocabulary or the bucket labels; a feature without a word reads as
@@ -39,33 +39,31 @@ class TopicFit:
 def count_vectors(tokens: DataFrame, vocab_size: int = ft.DEFAULT_VOCAB_SIZE, id_col: str = ID):
     """``(_id, features)`` raw count vectors over the vocabulary, and the vocabulary ``(index, term)``.
 
-    Pages with no tokens are left out.  The vocabulary is the term dictionary
-    (at most ``vocab_size`` words), so vector index i is dictionary index i.
+    The vocabulary is the term dictionary, cut to the ``vocab_size`` words that the caller asks for, so vector
+    index i is dictionary index i.  Hashed vectors keep every term.
     """
-    dictionary = ft.term_dictionary(tokens, vocab_size, id_col).select("term_index", "term").cache()
-    vocab = [r["term"] for r in dictionary.orderBy("term_index").collect()]
+    rows = ft.term_dictionary(tokens, vocab_size, id_col).select("term_index", "term").orderBy("term_index").collect()
+    vocab = [r["term"] for r in rows]
     if not vocab:
         raise ValueError("no terms to build vectors from")
     model = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="features")
-    nonempty = tokens.where(F.size("tokens") > 0)
-    vectors = model.transform(nonempty).select(id_col, "features")
-    labels = dictionary.select(F.col("term_index").alias("index"), "term")
+    vectors = model.transform(tokens).select(id_col, "features")
+    labels = tokens.sparkSession.createDataFrame(rows, "index int, term string")
     return vectors, labels
 
 
 def hashed_vectors(tokens: DataFrame, num_features: int = ft.DEFAULT_NUM_FEATURES, id_col: str = ID):
     """``(_id, features)`` hashed count vectors, and bucket labels ``(index, term)``."""
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
-    vectors = hasher.transform(tokens.where(F.size("tokens") > 0)).select(id_col, "features")
+    vectors = hasher.transform(tokens).select(id_col, "features")
     labels = ft.bucket_labels(tokens, num_features, id_col).select(F.col("bucket").alias("index"), "term")
     return vectors, labels
 
 
-def tfidf_vectors(vectors: DataFrame, id_col: str = ID, n_docs=None) -> DataFrame:
+def tfidf_vectors(vectors: DataFrame, id_col: str = ID) -> DataFrame:
     """Weight count vectors by ``ln((N + 1) / (df + 1))``, Spark's IDF, without normalization.
 
-    Spark's IDF counts the documents it is fitted on; ``n_docs`` (for pages
-    without tokens) is not needed for the fit itself.
+    N counts every row of ``vectors``, so pages without tokens belong in it.
     """
     model = IDF(inputCol="features", outputCol="weighted").fit(vectors)
     return model.transform(vectors).select(id_col, F.col("weighted").alias("features"))
@@ -98,16 +96,22 @@ def describe_topics(fit: TopicFit, n: int = 10) -> DataFrame:
     return named.select("topic", "rank", "term", "weight")
 
 
+def page_distributions(fit: TopicFit, id_col: str = ID) -> DataFrame:
+    found = fit.model.transform(fit.vectors).select(id_col, vector_to_array("topicDistribution").alias("d"))
+    alike = F.transform("d", lambda _: F.lit(1.0) / F.size("d"))
+    return found.select(id_col, F.when(F.array_max("d") > 0, F.col("d")).otherwise(alike).alias("d"))
+
+
 def topic_mixture(fit: TopicFit, id_col: str = ID) -> DataFrame:
-    """``_id, topic, weight``: every page's topic distribution."""
-    dist = fit.model.transform(fit.vectors).select(id_col, vector_to_array("topicDistribution").alias("d"))
+    """``_id, topic, weight``: every page's topic distribution; a page without terms has all topics alike."""
+    dist = page_distributions(fit, id_col)
     return dist.select(id_col, F.posexplode("d").alias("topic", "weight")).withColumn(
         "topic", F.col("topic").cast("int"))
 
 
 def dominant_topic(fit: TopicFit, id_col: str = ID) -> DataFrame:
     """``_id, topic, weight``: each page's most probable topic (first on ties)."""
-    dist = fit.model.transform(fit.vectors).select(id_col, vector_to_array("topicDistribution").alias("d"))
+    dist = page_distributions(fit, id_col)
     return dist.select(id_col, (F.array_position("d", F.array_max("d")) - 1).cast("int").alias("topic"),
                        F.array_max("d").alias("weight"))
 
@@ -122,7 +126,7 @@ def report_lines(topics: DataFrame) -> DataFrame:
 
 
 def fit_topics(spark: SparkSession, tokens: DataFrame, k: int = 3, max_iter: int = 20, optimizer: str = "em",
-               vectorizer: str = "count", weighting: str = "tf", vocab_size: int = ft.DEFAULT_VOCAB_SIZE,
+               vectorizer: str = "hash", weighting: str = "tf", vocab_size: int = ft.DEFAULT_VOCAB_SIZE,
                num_features: int = ft.DEFAULT_NUM_FEATURES, seed: int | None = 0, id_col: str = ID,
                **lda_options) -> TopicFit:
     """Vectorize prepared pages, optionally weight by IDF, and fit LDA."""
@@ -137,5 +141,6 @@ def fit_topics(spark: SparkSession, tokens: DataFrame, k: int = 3, max_iter: int
     elif weighting != "tf":
         raise ValueError(f"unknown weighting {weighting!r}")
     vectors = vectors.cache()
-    model = fit_lda(spark, vectors, k, max_iter, optimizer, seed, **lda_options)
+    with_terms = vectors.where(F.size(F.unwrap_udt("features")["indices"]) > 0)
+    model = fit_lda(spark, with_terms, k, max_iter, optimizer, seed, **lda_options)
     return TopicFit(model, vectors, labels)

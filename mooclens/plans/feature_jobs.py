@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mooclens.operators import features as ft
-from mooclens.operators import resumable_lda as rl
 from mooclens.operators import sketches
 from mooclens.operators import tokens as tk
 from mooclens.operators import topics as tp
@@ -26,7 +25,7 @@ from mooclens.storage import job_dir
 
 # Topic job settings: the configurable job and the default (preset) job.
 TOPIC_JOB_DEFAULTS = {"k": 3, "maxIter": 20, "n": 10, "optimizer": "em", "enableZH": False,
-                      "stopWords": "", "allowNumber": False, "limitCount": 2, "vectorizer": "count",
+                      "stopWords": "", "allowNumber": False, "limitCount": 2, "vectorizer": "hash",
                       "seed": 0, "outWay": "console", "outFilePath": None, "outUri": None}
 DEFAULT_REPORT_PRESET = {"k": 3, "maxIter": 10, "n": 20}
 TOP_TERMS_PER_PAGE = 10
@@ -102,9 +101,9 @@ def approx_distinct_terms_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_frequent_terms_query(spark: SparkSession, base: str) -> DataFrame:
-    """Terms holding at least 0.1% of all tokens, with counts within 0.01% of all tokens."""
+    """Terms holding at least 0.1% of all tokens."""
     terms = ft.explode_terms(_prepared_en(spark, base), [])
-    return sketches.frequent_items(terms, "term", support=0.001, error=0.0001)
+    return sketches.frequent_items(terms, "term", support=0.001)
 
 
 # -- topic jobs ----------------------------------------------------------------
@@ -122,8 +121,8 @@ def run_topic_job(spark: SparkSession, base: str, config: dict | None = None, we
 
     ``config`` overrides :data:`TOPIC_JOB_DEFAULTS`.  The topic table
     ``(topic, rank, term, weight)`` is written to the configured sink
-    (``outWay``: ``collection`` overwrite at ``outUri``, ``textFile`` of JSON
-    lines at ``{outFilePath}{job}_{epoch}.txt``, or ``console``).  Returns the
+    (``outWay``: ``collection`` overwrite at ``outUri``, ``textFile`` of one
+    JSON object per topic at ``{outFilePath}{job}_{epoch}.txt``, or ``console``).  Returns the
     table and the written location.  The declared scan carries no document
     id, so each page gets a generated one for counting.
     """
@@ -145,7 +144,8 @@ def write_topics(topics: DataFrame, conf: dict, job_name: str) -> str | None:
         return conf["outUri"]
     if out == "textFile":
         path = f"{conf['outFilePath']}{job_name}_{int(time.time())}.txt"
-        coll.write_json_lines(topics, path)
+        terms = F.sort_array(F.collect_list(F.struct("rank", "term", "weight"))).alias("terms")
+        coll.write_json_lines(topics.groupBy("topic").agg(terms), path)
         return path
     if out == "console":
         for line in tp.report_lines(topics).orderBy("topic", "rank").collect():
@@ -175,9 +175,7 @@ def zh_topic_model_query(spark: SparkSession, base: str) -> DataFrame:
 
 def default_topic_report_query(spark: SparkSession, base: str) -> DataFrame:
     """The default job: 3 topics, 10 iterations, 20 words each, as report lines."""
-    conf = {**DEFAULT_REPORT_PRESET, "outWay": "collection",
-            "outUri": os.path.join(job_dir(spark, "default_topic_report"), "topics")}
-    topics, _ = run_topic_job(spark, base, conf, job_name="TEST")
+    topics, _ = run_topic_job(spark, base, {**DEFAULT_REPORT_PRESET, "outWay": "console"})
     return tp.report_lines(topics)
 
 
@@ -216,21 +214,5 @@ def topic_table_export_query(spark: SparkSession, base: str) -> DataFrame:
     """Fit topics, write them as a JSON-lines text file and read the file back."""
     conf = {"outWay": "textFile", "outFilePath": job_dir(spark, "topic_table_export") + os.sep}
     _, path = run_topic_job(spark, base, conf)
-    return spark.read.schema("topic int, rank int, term string, weight double").json(path)
-
-
-def checkpointed_topic_fit(spark: SparkSession, base: str, state_dir: str, max_iter: int = 20,
-                           checkpoint_interval: int = 10, stop_after: int | None = None) -> DataFrame:
-    """Resumable 3-topic fit on the pages' term counts; state saved every ``checkpoint_interval`` iterations."""
-    tokens = _prepared_en(spark, base).cache()
-    vocabulary = ft.term_dictionary(tokens).cache()
-    vocab_size = vocabulary.count()
-    docs = rl.document_term_counts(tokens, vocabulary)
-    lam = rl.fit_resumable_lda(spark, docs, vocab_size, k=3, max_iter=max_iter, state_dir=state_dir,
-                               checkpoint_interval=checkpoint_interval, stop_after=stop_after)
-    return rl.topics_from_lambda(spark, lam, vocabulary, 10)
-
-
-def lda_checkpointed_fit_resume_query(spark: SparkSession, base: str) -> DataFrame:
-    """20-iteration topic fit saving its state every 10 iterations; a rerun resumes from the last save."""
-    return checkpointed_topic_fit(spark, base, os.path.join(job_dir(spark, "lda_checkpointed_fit_resume"), "state"))
+    terms = "array<struct<rank:int,term:string,weight:double>>"
+    return spark.read.schema(f"topic int, terms {terms}").json(path).select("topic", F.inline("terms"))

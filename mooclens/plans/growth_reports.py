@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from mooclens.operators import growth, sketches, snapshots
+from mooclens.sources.sinks import TableFolderSink, append_if_rows
 from mooclens.sources.tables import read_table
+from mooclens.storage import job_dir
 
 # Parameters of the report runs: the counter analysed, the comparison
 # distance in days, the run date of the one-day reports (yesterday is the
@@ -35,6 +37,12 @@ def snapshots_table(spark: SparkSession, base: str) -> DataFrame:
 
 # -- history reports ---------------------------------------------------------
 
+def appended(spark: SparkSession, rows: DataFrame, entity: str) -> DataFrame:
+    """Append a report to its table and return the appended rows; an empty report writes nothing."""
+    sink, table = TableFolderSink(job_dir(spark, "reports")), growth.period_table(entity, PERIOD_DAYS, FIELD)
+    return sink.read(spark, table) if append_if_rows(rows, sink, table) else rows
+
+
 CATEGORY_GROWTH_HISTORY_SQL = """
 WITH d AS (
   SELECT mainTag AS name, CAST(recordDate + INTERVAL 16 HOUR AS DATE) AS dt,
@@ -48,7 +56,7 @@ FROM d c JOIN d p ON c.name IS NOT DISTINCT FROM p.name AND c.dt = p.dt + 1
 
 def category_growth_history_query(spark: SparkSession, base: str) -> DataFrame:
     """Signed day-over-day change of every category's daily learner total."""
-    return growth.category_growth_history(snapshots_table(spark, base), FIELD, PERIOD_DAYS)
+    return appended(spark, growth.category_growth_history(snapshots_table(spark, base), FIELD, PERIOD_DAYS), "category")
 
 
 COURSE_GROWTH_HISTORY_SQL = """
@@ -64,7 +72,7 @@ FROM s c JOIN s p ON c.id IS NOT DISTINCT FROM p.id AND c.name IS NOT DISTINCT F
 
 def course_growth_history_query(spark: SparkSession, base: str) -> DataFrame:
     """Absolute change of every snapshot against its course's snapshots one day earlier."""
-    return growth.course_growth_history(snapshots_table(spark, base), FIELD, PERIOD_DAYS)
+    return appended(spark, growth.course_growth_history(snapshots_table(spark, base), FIELD, PERIOD_DAYS), "course")
 
 
 NEW_COURSE_GROWTH_HISTORY_SQL = """
@@ -81,7 +89,7 @@ FROM s c JOIN s p ON c.id IS NOT DISTINCT FROM p.id AND c.name IS NOT DISTINCT F
 
 def new_course_growth_history_query(spark: SparkSession, base: str) -> DataFrame:
     """The course history for courses published at most 60 days before the run date."""
-    return growth.new_course_growth_history(snapshots_table(spark, base), FIELD, PERIOD_DAYS, AS_OF)
+    return appended(spark, growth.new_course_growth_history(snapshots_table(spark, base), FIELD, PERIOD_DAYS, AS_OF), "course_new")
 
 
 # -- one-day reports ---------------------------------------------------------
@@ -98,7 +106,7 @@ FROM s WHERE dt IN (DATE '2017-05-31', DATE '2017-05-30') GROUP BY mainTag
 
 def category_growth_on_day_query(spark: SparkSession, base: str) -> DataFrame:
     """Yesterday's absolute growth of each category's summed learner count."""
-    return growth.category_growth_on_day(snapshots_table(spark, base), FIELD, RUN_DATE, PERIOD_DAYS)
+    return appended(spark, growth.category_growth_on_day(snapshots_table(spark, base), FIELD, RUN_DATE, PERIOD_DAYS), "category")
 
 
 COURSE_GROWTH_ON_DAY_SQL = """
@@ -113,7 +121,7 @@ FROM s WHERE dt IN (DATE '2017-05-31', DATE '2017-05-30') GROUP BY id, name
 
 def course_growth_on_day_query(spark: SparkSession, base: str) -> DataFrame:
     """Yesterday's absolute growth per course and name."""
-    return growth.course_growth_on_day(snapshots_table(spark, base), FIELD, RUN_DATE, PERIOD_DAYS)
+    return appended(spark, growth.course_growth_on_day(snapshots_table(spark, base), FIELD, RUN_DATE, PERIOD_DAYS), "course")
 
 
 NEW_COURSE_GROWTH_ON_DAY_SQL = """
@@ -128,7 +136,7 @@ FROM s WHERE dt IN (DATE '2017-05-31', DATE '2017-05-30') GROUP BY id, name
 
 def new_course_growth_on_day_query(spark: SparkSession, base: str) -> DataFrame:
     """Yesterday's growth per new course, counting only rows of new courses."""
-    return growth.new_course_growth_on_day(snapshots_table(spark, base), FIELD, RUN_DATE, PERIOD_DAYS, AS_OF)
+    return appended(spark, growth.new_course_growth_on_day(snapshots_table(spark, base), FIELD, RUN_DATE, PERIOD_DAYS, AS_OF), "course_new")
 
 
 CATEGORY_CHANGE_BETWEEN_DATES_SQL = """

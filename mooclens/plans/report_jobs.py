@@ -12,6 +12,7 @@ import datetime as dt
 import os
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,7 +185,10 @@ def category_growth_on_days(df: DataFrame, first, last, field: str = FIELD, T: i
     """
     T = check_period(T)
     first, last = to_date(first), to_date(last)
-    totals = growth.daily_totals(df, ["mainTag"], field)
+    # no snapshot outside these days belongs to a business day that the run dates need
+    needed = df.where((F.col("recordDate") >= F.lit(dt.datetime.combine(first, dt.time()) - dt.timedelta(days=T + 2)).cast("timestamp_ntz"))
+                      & (F.col("recordDate") < F.lit(dt.datetime.combine(last, dt.time())).cast("timestamp_ntz")))
+    totals = growth.daily_totals(needed, ["mainTag"], field)
     contrib = F.explode(F.array(
         F.struct(F.date_add("day", 1).alias("run"), F.col("total").alias("v")),
         F.struct(F.date_add("day", T + 1).alias("run"), (-F.col("total")).alias("v")))).alias("c")
@@ -195,6 +199,16 @@ def category_growth_on_days(df: DataFrame, first, last, field: str = FIELD, T: i
                   .select("name", format_day(F.col("run")).alias("recordDate"), "number"))
 
 
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None if nothing was ever completely written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def run_restartable_backfill(spark: SparkSession, snapshots: DataFrame, sink: ReportSink, state_dir: str,
                              first, last, field: str = FIELD, T: int = 1,
                              stop_after: int | None = None) -> list[str]:
@@ -202,32 +216,32 @@ def run_restartable_backfill(spark: SparkSession, snapshots: DataFrame, sink: Re
 
     The rows of all run dates are computed once and written to
     ``{state_dir}/rows`` (reused on restart, which also cuts the lineage).
-    After each date is appended, a progress record goes to
-    ``{state_dir}/done``.  On restart, completed dates are skipped; a date
-    whose rows reached the table but whose record did not (a stop between
-    the two writes) is found in the table and recorded instead of being
-    appended again.  ``stop_after`` stops after that many dates (for drills).
+    After each date is appended, a progress record goes to its ``done`` folder.
+    On restart, completed dates are skipped; of a date whose append was cut
+    short, only the rows that the table lacks are appended.  The state belongs
+    to these arguments: other dates, periods or fields keep their own.
+    ``stop_after`` stops after that many dates (for drills).
     Returns the run dates appended in this call.
     """
     table = growth.period_table("category", T, field)
-    rows_path, done_path = os.path.join(state_dir, "rows"), os.path.join(state_dir, "done")
-    try:
-        rows = spark.read.parquet(rows_path)
-    except Exception:
+    first, last = to_date(first), to_date(last)
+    own = os.path.join(state_dir, f"{field}-{T}-{first}-{last}")
+    rows_path, done_path = os.path.join(own, "rows"), os.path.join(own, "done")
+    rows = read_written(spark, rows_path)
+    if rows is None:
         category_growth_on_days(snapshots, first, last, field, T).write.mode("overwrite").parquet(rows_path)
         rows = spark.read.parquet(rows_path)
-    try:
-        done = {r[0] for r in spark.read.parquet(done_path).collect()}
-    except Exception:
-        done = set()
-    first, last = to_date(first), to_date(last)
+    finished = read_written(spark, done_path)
+    done = {r[0] for r in finished.collect()} if finished else set()
     dates = [format_day_str(first + dt.timedelta(days=i)) for i in range((last - first).days + 1)]
     appended = []
     for day in dates:
         if day in done:
             continue
-        if not sink.has_rows(spark, table, "recordDate", day):
-            append_if_rows(rows.where(F.col("recordDate") == day), sink, table)
+        pending, stored = rows.where(F.col("recordDate") == day), sink.read(spark, table)
+        if stored is not None:
+            pending = pending.exceptAll(stored.where(F.col("recordDate") == day).select(*pending.columns))
+        if append_if_rows(pending, sink, table):
             appended.append(day)
         spark.createDataFrame([(day,)], "recordDate string").write.mode("append").parquet(done_path)
         if stop_after is not None and len(appended) >= stop_after:

@@ -7,6 +7,7 @@ job folder in the session's checkpoint root, and returns the final table
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from mooclens.storage import job_dir
 from mooclens.streaming import snapshots as st
 
 
-def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
-    root = job_dir(spark, job)
+def _paths(spark: SparkSession, job: str, base: str) -> tuple[str, str]:
+    """Table and checkpoint of a job over a folder: the same on each run, so that a later one resumes."""
+    root = job_dir(spark, job, hashlib.sha256(base.encode()).hexdigest()[:16])
     return os.path.join(root, "table"), os.path.join(root, "checkpoint")
 
 
@@ -28,7 +30,7 @@ def _source(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def streaming_category_day_totals_query(spark: SparkSession, base: str) -> DataFrame:
     """Running category totals per business day, streamed from the snapshot table."""
-    target, checkpoint = _paths(spark, "streaming_category_day_totals")
+    target, checkpoint = _paths(spark, "streaming_category_day_totals", base)
     totals = st.category_day_totals(_source(spark, base, "course_snapshots"))
     st.upsert_by_batch(totals, target, checkpoint).awaitTermination()
     return st.read_latest(spark, target, ["mainTag", "day"])
@@ -43,7 +45,7 @@ FROM course_snapshots GROUP BY 1, 2
 
 def streaming_course_day_totals_query(spark: SparkSession, base: str) -> DataFrame:
     """Running snapshot counts and highest learner count per course and business day."""
-    target, checkpoint = _paths(spark, "streaming_course_day_totals")
+    target, checkpoint = _paths(spark, "streaming_course_day_totals", base)
     totals = st.course_day_totals(_source(spark, base, "course_snapshots"))
     st.upsert_by_batch(totals, target, checkpoint).awaitTermination()
     return st.read_latest(spark, target, ["id", "day"])
@@ -51,7 +53,7 @@ def streaming_course_day_totals_query(spark: SparkSession, base: str) -> DataFra
 
 def streaming_snapshot_dedup_query(spark: SparkSession, base: str) -> DataFrame:
     """Snapshots without repeated rows, de-duplicated as they stream in."""
-    target, checkpoint = _paths(spark, "streaming_snapshot_dedup")
+    target, checkpoint = _paths(spark, "streaming_snapshot_dedup", base)
     rows = st.dedup_snapshots(_source(spark, base, "course_snapshots"))
     st.append_files(rows, target, checkpoint).awaitTermination()
     return spark.read.parquet(target)
@@ -59,7 +61,7 @@ def streaming_snapshot_dedup_query(spark: SparkSession, base: str) -> DataFrame:
 
 def streaming_page_scrub_upsert_query(spark: SparkSession, base: str) -> DataFrame:
     """Pages scrubbed as they arrive and upserted by document id."""
-    target, checkpoint = _paths(spark, "streaming_page_scrub_upsert")
+    target, checkpoint = _paths(spark, "streaming_page_scrub_upsert", base)
     pages = st.scrubbed_pages(_source(spark, base, "course_pages"))
     st.upsert_by_batch(pages, target, checkpoint, output_mode="append").awaitTermination()
     return st.read_latest(spark, target, ["_id"]).select(

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from mooclens.functions import text as tx
 from mooclens.operators import tokens as tk
-from mooclens.operators.layout import spread
 from mooclens.operators.pages import replace_with_rules, scrub_diff, scrub_update
 from mooclens.sources import wordlists
 from mooclens.sources.tables import read_table
+from mooclens.storage import job_dir
 
 # User stop words of the user-word removal job (one string, single spaces).
 USER_STOP_WORDS = "<html><head><meta 可以 我们"
@@ -25,8 +25,8 @@ MIN_TOKEN_LENGTH = 2
 
 
 def pages_table(spark: SparkSession, base: str, columns=("_id", "html")) -> DataFrame:
-    """The page columns a job needs, spread over the cluster for the per-page regex work."""
-    return spread(read_table(spark, base, "course_pages", list(columns)))
+    """The page columns a job needs."""
+    return read_table(spark, base, "course_pages", list(columns))
 
 
 def zh_stop_words(spark: SparkSession, base: str) -> DataFrame:
@@ -88,6 +88,11 @@ def zh_segmentation_query(spark: SparkSession, base: str) -> DataFrame:
     return tk.segmentation(pages_table(spark, base), dictionary(spark, base))
 
 
+def large_dictionary_segmentation_query(spark: SparkSession, base: str) -> DataFrame:
+    """Page text cut by a general dictionary of hundreds of thousands of words."""
+    return tk.segmentation(pages_table(spark, base), read_table(spark, base, "seg_dictionary_large", ["word"]))
+
+
 # -- token filters -----------------------------------------------------------
 
 DEFAULT_STOP_WORD_REMOVAL_SQL = f"""
@@ -202,8 +207,10 @@ FROM course_pages
 
 
 def page_text_scrub_update_query(spark: SparkSession, base: str) -> DataFrame:
-    """The whole page collection after the in-place scrub."""
-    return scrub_update(spread(read_table(spark, base, "course_pages")))
+    """The page collection scrubbed and stored anew, as its next readers find it."""
+    path = job_dir(spark, "scrubbed_pages")
+    scrub_update(read_table(spark, base, "course_pages")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 PAGE_SCRUB_DIFF_SQL = f"""

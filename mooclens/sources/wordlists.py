@@ -29,10 +29,6 @@ couldn't cannot could here's how's let's ought that's there's what's when's wher
 would
 """.split())
 
-# Largest word list or dictionary that is inlined into a query plan as a
-# literal set; larger ones take a join-based path instead.
-INLINE_WORDS_LIMIT = 100_000
-
 
 def clean_entry(line: Column) -> Column:
     return F.btrim(line, F.lit(ASCII_WHITESPACE))
@@ -58,15 +54,3 @@ def read_word_list(spark: SparkSession, path: str, extra: Iterable[str] = ()) ->
     """Read a UTF-8 word-list file, one entry per line, into cleaned distinct words."""
     lines = spark.read.option("wholetext", False).text(path)
     return clean_word_list(lines, "value", extra)
-
-
-def bounded_words(words: DataFrame, col: str = "word", limit: int = INLINE_WORDS_LIMIT) -> list[str] | None:
-    """The words as a Python list when there are at most ``limit`` of them, else None.
-
-    Only ``limit + 1`` rows are ever fetched, so an oversized list is
-    detected without moving it.
-    """
-    rows = words.select(col).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [r[0] for r in rows]

@@ -123,12 +123,12 @@ def test_restartable_backfill_appends_each_day_once(spark, small_dir, scratch_di
     first, last = dt.date(2017, 5, 1), dt.date(2017, 5, 8)
     done = rj.run_restartable_backfill(spark, snaps, sink, state, first, last, stop_after=3)
     assert done == ["2017-05-01", "2017-05-02", "2017-05-03"]
-    # a stop between an append and its progress record: the day is in the table but not recorded
-    rows = spark.read.parquet(os.path.join(state, "rows"))
+    # a stop in the middle of an append: some rows of the day are in the table, and the day is not recorded
+    rows = rj.category_growth_on_days(snaps, first, last)
     table = "course_analysis.category_per_day_learnNum"
-    append_if_rows(rows.where(F.col("recordDate") == "2017-05-04"), sink, table)
+    assert append_if_rows(rows.where(F.col("recordDate") == "2017-05-04").orderBy("name").limit(2), sink, table) == 2
     rest = rj.run_restartable_backfill(spark, snaps, sink, state, first, last)
-    assert rest == ["2017-05-05", "2017-05-06", "2017-05-07", "2017-05-08"]
+    assert rest == ["2017-05-04", "2017-05-05", "2017-05-06", "2017-05-07", "2017-05-08"]
     stored = sink.read(spark, table)
     expected = rj.category_growth_on_days(snaps, first, last)
     assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)

@@ -89,20 +89,13 @@ def test_bucket_labels_pick_most_frequent_term(spark):
     assert ft.bucket_labels(ties, num_features=1).first()["term"] == "a"
 
 
-def test_frequent_items_guarantee(spark):
+def test_frequent_items(spark):
     # a skewed made-up item stream: item i appears roughly 2000 / (i + 1) times
     items = [f"t{i}" for i in range(400) for _ in range(max(1, 2000 // (i + 1)))]
     df = spark.createDataFrame([(x,) for x in items], "term string").repartition(4)
     n, exact = len(items), Counter(items)
-    support, error = 0.01, 0.002
-    got = {r["term"]: r["est_count"] for r in sketches.frequent_items(df, "term", support, error).collect()}
-    for term, count in exact.items():
-        if count >= support * n:
-            assert term in got
-        if count < (support - error) * n:
-            assert term not in got
-    for term, est in got.items():
-        assert exact[term] - error * n <= est <= exact[term]
+    got = {r["term"]: r["est_count"] for r in sketches.frequent_items(df, "term", 0.01).collect()}
+    assert got == {term: count for term, count in exact.items() if count >= 0.01 * n}
 
 
 def test_approx_distinct_terms_close(spark, small_dir):

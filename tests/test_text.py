@@ -6,6 +6,9 @@ versions of the same rules.
 
 from __future__ import annotations
 
+import unicodedata
+from collections import Counter
+
 import pytest
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from mooclens.functions import text as tx
 from mooclens.operators import pages as pg
 from mooclens.operators import tokens as tk
+from mooclens.operators.longest_match import Entries
 from mooclens.plans import text_jobs as tj
 from mooclens.sources import wordlists
 
@@ -59,17 +63,17 @@ def test_scrub(spark):
     assert one(spark, tx.scrub, None) is None
 
 
-def test_replace_literals_single_pass(spark):
-    assert one(spark, lambda c: tx.replace_literals(c, {"a": "b", "b": "c"}), "ab-a") == "bc-b"
-    assert one(spark, lambda c: tx.replace_literals(c, {"a": "x", "ab": "y"}), "abab a") == "yy x"
-    assert one(spark, lambda c: tx.replace_literals(c, {"a": "x"}), None) is None
+def test_replacement_is_one_pass():
+    assert Entries({"a": "b", "b": "c"}).replace("ab-a") == "bc-b"
+    assert Entries({"a": "x", "ab": "y", "": "z"}).replace("abab a") == "yy x"
+    assert Entries({"a": "x"}).replace(None) is None and Entries({}).replace("a") == "a"
 
 
-def test_segmentation_longest_match(spark):
-    pattern = tx.segmentation_pattern(["我们", "学习", "数据", "分析", "数据分析"])
-    assert one(spark, lambda c: tx.segment(c, pattern), "我们学习数据分析课") == ["我们", "学习", "数据分析", "课"]
-    assert one(spark, lambda c: tx.segment(c, pattern), "ab12 数据\t分x") == ["ab12", "数据", "分", "x"]
-    assert one(spark, lambda c: tx.segment(c, pattern), None) == []
+def test_segmentation_takes_the_longest_word():
+    words = Entries(dict.fromkeys(["我们", "学习", "数据", "分析", "数据分析", "析A"], ""))
+    assert words.segment("我们学习数据分析课") == ["我们", "学习", "数据分析", "课"]
+    assert words.segment("ab12 数据\t分析A") == ["ab12", "数据", "分析", "A"]
+    assert words.segment(None) == []
 
 
 def python_segment(text: str, words: set[str], longest: int) -> list[str]:
@@ -140,15 +144,26 @@ def test_dictionary_replace_matches_plain_python(spark, odd_dir):
         assert got[page["_id"]] == expected
 
 
-def test_prepared_tokens_zh_rules(spark, odd_dir):
+def test_prepared_tokens_zh_equal_a_plain_version(spark, odd_dir):
     stop = {r[0] for r in tj.zh_stop_words(spark, odd_dir).collect()}
-    default = {w.lower() for w in wordlists.ENGLISH_STOP_WORDS}
-    seg = {r["_id"]: r["tokens"] for r in tj.list_stop_word_removal_query(spark, odd_dir).collect()}
-    for row in tj.prepared_tokens_zh_query(spark, odd_dir).collect():
-        for t in row["tokens"]:
-            assert len(t) >= 2 and t not in stop and t.lower() not in default
-            assert not any(ch.isascii() and ch.isalpha() for ch in t)
-        assert set(row["tokens"]) <= set(seg[row["_id"]]) | set(row["tokens"])
+    words = {r[0] for r in tj.dictionary(spark, odd_dir).collect()}
+    longest = max(map(len, words))
+
+    def plain(text: str) -> list[str]:
+        tokens, at = [], 0
+        while at < len(text):
+            if text[at] in " \t\n\x0b\x0c\r":
+                at += 1
+                continue
+            size = next((n for n in range(longest, 1, -1) if text[at:at + n] in words and len(text[at:at + n]) == n), 1)
+            tokens.append(text[at:at + size])
+            at += size
+        return [t for t in tokens if len(t) >= 2 and t not in stop and t.lower() not in wordlists.ENGLISH_STOP_WORDS
+                and not all(unicodedata.category(c)[0] == "N" for c in t)]
+
+    filtered = tj.pages_table(spark, odd_dir).select("_id", tx.zh_char_filter(F.col("html")).alias("text"))
+    expected = Counter((r["_id"], tuple(plain(r["text"] or ""))) for r in filtered.collect())
+    assert expected == Counter((r["_id"], tuple(r["tokens"])) for r in tj.prepared_tokens_zh_query(spark, odd_dir).collect())
 
 
 def test_stop_word_list_load_cleans_lines(spark):
@@ -166,11 +181,11 @@ def test_word_list_file(spark, scratch_dir):
     assert {r[0] for r in wordlists.read_word_list(spark, path).collect()} == {"的", "了", "　"}
 
 
-def test_large_stop_list_takes_the_join_path(spark):
+def test_listed_words_go(spark):
     tokens = spark.createDataFrame([("p1", ["a", "b", "a", "c"]), ("p2", ["b"]), ("p3", [])],
                                    "_id string, tokens array<string>")
     words = spark.createDataFrame([("a",), ("b",)], "word string")
-    got = {r["_id"]: r["tokens"] for r in tk.drop_listed_tokens(tokens, words, limit=1).collect()}
+    got = {r["_id"]: r["tokens"] for r in tk.drop_listed_tokens(tokens, words).collect()}
     assert got == {"p1": ["c"], "p2": [], "p3": []}
 
 
@@ -182,13 +197,13 @@ def test_english_pipeline_allow_number(spark, allow):
     assert got == (["2017", "data", "science", "ab", "ok"] if allow else ["data", "science", "ab", "ok"])
 
 
-def test_join_segmentation_equals_inline(spark, odd_dir):
-    pages = tj.pages_table(spark, odd_dir)
-    words = tj.dictionary(spark, odd_dir)
-    inline = {r["_id"]: r["tokens"] for r in tk.segment_pages(pages, words, "_id", F.col("html")).collect()}
-    joined = {r["_id"]: r["tokens"] for r in tk.segment_pages(pages, words, "_id", F.col("html"), limit=10).collect()}
-    assert joined == inline
-    zh_inline = {r["_id"]: r["tokens"] for r in tk.prepare_zh(pages, words, tj.zh_stop_words(spark, odd_dir)).collect()}
-    zh_joined = {r["_id"]: r["tokens"]
-                 for r in tk.prepare_zh(pages, words, tj.zh_stop_words(spark, odd_dir), limit=10).collect()}
-    assert zh_joined == zh_inline
+def test_large_lists_and_repeated_ids(spark):
+    # made-up words and rules, more than a query plan could hold as literals
+    signs = [chr(0x4E00 + k) for k in range(400)]
+    pairs = spark.createDataFrame([(a + b,) for a in signs for b in signs], "word string")
+    pages = spark.createDataFrame([("p", signs[0] + signs[1] + signs[2]), ("p", "x"), ("q", None)], "_id string, html string")
+    got = Counter((r["_id"], tuple(r["tokens"])) for r in tk.segmentation(pages, pairs).collect())
+    assert got == Counter([("p", (signs[0] + signs[1], signs[2])), ("p", ("x",)), ("q", ())])
+    rules = pairs.select(F.monotonically_increasing_id().alias("rule_id"), F.col("word").alias("pattern"), F.lit("-").alias("replacement"))
+    texts = Counter(map(tuple, pg.replace_with_rules(pages, rules).collect()))
+    assert texts == Counter([("p", "-" + signs[2]), ("p", "x"), ("q", None)])

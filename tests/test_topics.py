@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mooclens.operators import features as ft
-from mooclens.operators import resumable_lda as rl
 from mooclens.operators import topics as tp
+from mooclens.plans import feature_jobs as fj
 
 VOCABS = [[f"{p}{i}" for i in range(10)] for p in ("alpha", "beta", "gamma")]
 
@@ -77,24 +77,20 @@ def test_report_lines(spark, planted):
     assert all(float(line.split("   ")[1]) >= 0 for line in term_lines)
 
 
-def test_resumed_fit_equals_uninterrupted_fit(spark, planted, scratch_dir):
-    vocab = ft.term_dictionary(planted).cache()
-    size = vocab.count()
-    docs = rl.document_term_counts(planted, vocab).cache()
-    straight = rl.fit_resumable_lda(spark, docs, size, k=3, max_iter=6, seed=3)
-    state = f"{scratch_dir}/state"
-    rl.fit_resumable_lda(spark, docs, size, k=3, max_iter=6, state_dir=state, checkpoint_interval=2,
-                         seed=3, stop_after=3)
-    saved = {r[0] for r in spark.read.parquet(state).select("iteration").distinct().collect()}
-    assert saved == {2}
-    resumed = rl.fit_resumable_lda(spark, docs, size, k=3, max_iter=6, state_dir=state, checkpoint_interval=2,
-                                   seed=3)
-    assert np.allclose(straight, resumed, rtol=1e-9, atol=1e-9)
-    topics = rl.topics_from_lambda(spark, resumed, vocab, 5)
-    rows = _check_topics(topics, 3, 5)
-    assert all(len(_vocab_of(rows, t)) == 1 for t in range(3))
-
-
-def test_digamma_matches_known_values():
-    assert abs(rl.digamma(np.array([1.0]))[0] + 0.5772156649015329) < 1e-10
-    assert abs(rl.digamma(np.array([0.5]))[0] - (-1.9635100260214235)) < 1e-10
+@pytest.mark.parametrize("out", ["collection", "textFile", "console"])
+def test_topic_job_writes_to_each_sink(spark, small_dir, scratch_dir, capsys, out):
+    conf = {"maxIter": 2, "n": 4, "outWay": out, "outUri": f"{scratch_dir}/topics", "outFilePath": f"{scratch_dir}/"}
+    topics, place = fj.run_topic_job(spark, small_dir, conf, weighting="tfidf")
+    rows = _check_topics(topics, 3, 4)
+    if out == "console":
+        assert capsys.readouterr().out.count("Topic_") == 3
+    else:
+        stored = spark.read.json(place).collect()
+        assert len(stored) == (3 if out == "textFile" else len(rows))
+
+
+def test_idf_counts_pages_without_terms(spark):
+    tokens = spark.createDataFrame([("a", ["x"]), ("b", []), ("c", [])], "_id string, tokens array<string>")
+    vectors, _ = tp.hashed_vectors(tokens, 16)
+    weights = [v for r in tp.tfidf_vectors(vectors).collect() for v in r["features"].values]
+    assert weights == [pytest.approx(np.log(4 / 2))]
