@@ -6,7 +6,8 @@
    hardly ever do, and no frequent word or passage makes a large block of its own.
 3. Each block is a signature tree: a node holds the OR of its documents' token bitmaps and their range of
    sizes. A dual traversal drops node pairs whose largest possible overlap is too small, or that are already
-   connected; the remaining pairs are compared exactly.
+   connected. Bitmaps alone go first, so that only texts with a possible partner are sent to their blocks,
+   where the remaining pairs are compared exactly.
 4. Large blocks are dealt into parts that all contain the block's first class. Only where that leaves a block
    unconnected are its parts compared with each other.
 """
@@ -94,25 +95,24 @@ def similar(shared: np.ndarray, a: np.ndarray | int, b: np.ndarray | int, percen
     return 100 * shared >= percent * (a + b - shared)
 
 
-def connect_block(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray:
-    """Component numbers of a block's sets, given what is connected already (equal ``labels``)."""
-    roots, sizes = Roots(labels), np.array([len(s) for s in sets])
-    for i in np.flatnonzero(similar(overlaps(sets[0], sets), sizes[0], sizes, percent)):
-        roots.connect(0, int(i))
-    if len(sets) < 3 or not roots.root.any():
-        return roots.root
+def bitmap(shingles: np.ndarray, n_bits: int | None = None) -> np.ndarray:
+    """Which hash places a set takes; by default at least two bits a shingle, always a power of two."""
+    n_bits = n_bits or max(64, 1 << int(2 * len(shingles) - 1).bit_length())
+    taken = np.zeros(n_bits, bool)
+    taken[(mix(shingles) % np.uint64(n_bits)).astype(np.int64)] = True
+    return np.packbits(taken, bitorder="little").view(np.uint64)
 
-    order = np.lexsort((sizes, [s[0] for s in sets]))  # near copies mostly share their smallest hash
-    n_bits = max(64, 1 << int(2 * sizes.max() - 1).bit_length())
-    bitmap = np.zeros((len(sets), n_bits // 8), np.uint8)
-    for row, i in enumerate(order):
-        bit = (mix(sets[i]) % np.uint64(n_bits)).astype(np.int64)
-        hit = np.zeros(n_bits, bool)
-        hit[bit] = True
-        bitmap[row] = np.packbits(hit)
-    bits = bitmap.view(np.uint64)
-    hidden = sizes[order] - np.bitwise_count(bits).sum(1, dtype=np.int64)  # shingles that share a bit with another
-    levels = [(bits, sizes[order], sizes[order], hidden, roots.root[order])]
+
+def may_be_similar(one: tuple, other: tuple, percent: int) -> np.ndarray:
+    """Whether nodes ``(bits, low, high, hidden, ..)`` can hold similar sets, by their largest possible overlap."""
+    most = np.bitwise_count(one[0] & other[0]).sum(1, dtype=np.int64) + np.minimum(one[3], other[3])
+    return similar(np.minimum(most, np.minimum(one[2], other[2])), one[1], other[1], percent)
+
+
+def close_pairs(bits: np.ndarray, sizes: np.ndarray, root: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that may be similar and have different ``root``, by a dual traversal of their signature tree."""
+    hidden = sizes - np.bitwise_count(bits).sum(1, dtype=np.int64)  # shingles that share a bit with another
+    levels = [(bits, sizes, sizes, hidden, root)]
     while len(levels[-1][0]) > 1:
         bits, low, high, hidden, root = levels[-1]
         pair = np.arange(0, len(bits), 2)
@@ -126,21 +126,46 @@ def connect_block(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> n
             left, right = (np.concatenate(x) for x in zip(*((2 * left + a, 2 * right + b) for a in (0, 1) for b in (0, 1))))
             inside = (left <= right) & (right < len(levels[depth][0]))
             left, right = left[inside], right[inside]
-        bits, low, high, hidden, root = levels[depth]
+        bits, low, high, _, root = levels[depth]
         apart = (root[left] != root[right]) | (root[left] < 0)
         close = (100 * high[left] >= percent * low[right]) & (100 * high[right] >= percent * low[left])
         left, right = left[apart & close], right[apart & close]
-        keep = []
-        step = max(1, BITMAP_BYTES // (8 * bits.shape[1]))
+        keep, step = [np.zeros(0, bool)], max(1, BITMAP_BYTES // (8 * bits.shape[1]))
         for at in range(0, len(left), step):
-            a, b = left[at:at + step], right[at:at + step]
-            most = np.bitwise_count(bits[a] & bits[b]).sum(1, dtype=np.int64) + np.minimum(hidden[a], hidden[b])
-            keep.append(similar(np.minimum(most, np.minimum(high[a], high[b])), low[a], low[b], percent))
-        if not keep:
-            return roots.root
+            a, b = (tuple(x[own[at:at + step]] for x in levels[depth]) for own in (left, right))
+            keep.append(may_be_similar(a, b, percent))
         keep = np.concatenate(keep)
         left, right = left[keep], right[keep]
+    return left, right
+
+
+def have_partners(bitmaps: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of a block may be similar to another one, from their bitmaps alone."""
+    width = min(map(len, bitmaps))  # a longer bitmap folds to the places of a shorter one
+    bits = np.stack([np.bitwise_or.reduce(b.reshape(-1, width)) for b in bitmaps])
+    order = np.lexsort((sizes, bits[:, 0]))
+    bits, own = bits[order], sizes[order]
+    nodes = (bits, own, own, own - np.bitwise_count(bits).sum(1, dtype=np.int64))
+    next_to = may_be_similar(tuple(x[:-1] for x in nodes), tuple(x[1:] for x in nodes), percent)
+    found = np.append(next_to, False) | np.append(False, next_to)
+    left, right = close_pairs(bits, own, np.where(found, 0, np.arange(1, len(own) + 1)), percent)
+    found[left] = found[right] = True
+    out = np.empty(len(own), bool)
+    out[order] = found
+    return out
+
+
+def connect_block(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray:
+    """Component numbers of a block's sets, given what is connected already (equal ``labels``)."""
+    roots, sizes = Roots(labels), np.array([len(s) for s in sets])
+    for i in np.flatnonzero(similar(overlaps(sets[0], sets), sizes[0], sizes, percent)):
+        roots.connect(0, int(i))
+    if len(sets) < 3 or not roots.root.any():
+        return roots.root
 
+    order = np.lexsort((sizes, [s[0] for s in sets]))  # near copies mostly share their smallest hash
+    n_bits = max(64, 1 << int(2 * sizes.max() - 1).bit_length())
+    left, right = close_pairs(np.stack([bitmap(sets[i], n_bits) for i in order]), sizes[order], roots.root[order], percent)
     by_left = np.argsort(left, kind="stable")
     left, right = order[left[by_left]], order[right[by_left]]
     edges = np.flatnonzero(np.append(True, left[1:] != left[:-1])).tolist() if len(left) else []
@@ -154,31 +179,56 @@ def connect_block(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> n
     return roots.root
 
 
-def _connect_blocks(members: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: links that connect what is similar among ``members(block, part, class, label, shingles)``."""
+def _with_partners(members: DataFrame, percent: int) -> DataFrame:
+    """The rows ``block, class`` of ``members(block, class, size, bits)`` whose bitmaps allow a similar one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, classes, labels, sets = None, [], [], []
+        key, rows = None, []
+
+        def kept() -> pa.RecordBatch:
+            found = []
+            if len(rows) > 1:
+                mask = have_partners([np.frombuffer(r[2], np.uint64) for r in rows], np.array([r[1] for r in rows]), percent)
+                found = [r[0] for r, m in zip(rows, mask) if m]
+            return pa.RecordBatch.from_arrays([pa.array([key] * len(found), pa.int64()), pa.array(found, pa.int64())],
+                                              names=["block", "class"])
+
+        for batch in batches:
+            for row in zip(*(batch.column(k).to_pylist() for k in range(4))):
+                if row[0] != key:
+                    yield kept()
+                    key, rows = row[0], []
+                rows.append(row[1:])
+        yield kept()
+
+    return (members.select("block", "class", "size", "bits").repartition("block").sortWithinPartitions("block", "class")
+                   .mapInArrow(run, "block bigint, class bigint"))
+
+
+def _connect_blocks(members: DataFrame, words: int, percent: int) -> DataFrame:
+    """``a, b``: links that connect what is similar among ``members(block, part, class, label, text)``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, rows = None, []
 
         def links() -> pa.RecordBatch:
             found = []
-            if len(sets) > 1:
-                root = connect_block(sets, np.array(labels), percent)
+            # rows with equal ids may bring other texts along, which belong to other classes
+            own = {c: (label, s) for (c, label, _), s in zip(rows, shingle_sets([r[2] for r in rows], words)) if set_hash(s) == c}
+            if len(own) > 1:
+                labels, sets = zip(*own.values())
+                root = connect_block(list(sets), np.array(labels), percent)
                 head: dict[int, int] = {}
-                found = [(c, h) for c, r in zip(classes, root.tolist()) if (h := head.setdefault(r, c)) != c]
+                found = [(c, h) for c, r in zip(own, root.tolist()) if (h := head.setdefault(r, c)) != c]
             return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
         for batch in batches:
             for row in zip(*(batch.column(k).to_pylist() for k in range(5))):
                 if row[:2] != key:
                     yield links()
-                    key, classes, labels, sets = row[:2], [], [], []
-                if not classes or classes[-1] != row[2]:
-                    classes.append(row[2])
-                    labels.append(row[3])
-                    sets.append(np.frombuffer(row[4], "<u8"))
+                    key, rows = row[:2], []
+                rows.append(row[2:])
         yield links()
 
-    return (members.select("block", "part", "class", "label", "shingles").repartition("block", "part")
+    return (members.select("block", "part", "class", "label", "text").repartition("block", "part")
                    .sortWithinPartitions("block", "part", "class").mapInArrow(run, "a bigint, b bigint"))
 
 
@@ -200,8 +250,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
                 part = batch.slice(at, 256)
                 sets = shingle_sets(part.column(1).to_pylist(), words)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                                                  pa.array([set_hash(s) for s in sets], pa.int64())],
-                                                 names=["doc_id", "n_shingles", "class"])
+                                                  pa.array([set_hash(s) for s in sets], pa.int64()),
+                                                  pa.array([bitmap(s).tobytes() for s in sets], pa.binary())],
+                                                 names=["doc_id", "n_shingles", "class", "bits"])
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges, seen = size_bands(percent), set()
@@ -218,46 +269,46 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (found, classes)],
                                                      names=["key", "class"])
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                own = [s.astype("<u8").tobytes() for s in shingle_sets(part.column(1).to_pylist(), words)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(own, pa.binary())], names=["class", "shingles"])
-
     path = job_dir(spark, "document-classes")
-    docs.mapInArrow(sizes, "doc_id bigint, n_shingles bigint, class bigint").write.parquet(path)
-    ids = spark.read.schema("doc_id bigint, n_shingles bigint, class bigint").parquet(path)
+    columns = "doc_id bigint, n_shingles bigint, class bigint, bits binary"
+    docs.mapInArrow(sizes, columns).write.parquet(path)
+    signed = spark.read.schema(columns).parquet(path)
+    ids = signed.drop("bits")
     classes = (ids.where(F.col("class").isNotNull()).groupBy("class")
                   .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size")))
 
     together = Window.partitionBy("key")
     blocks = (docs.select("text").mapInArrow(keys, "key bigint, class bigint")
                   .select("class", F.min("class").over(together).alias("block"), F.max("class").over(together).alias("last"))
-                  .where("block != last").select("block", "class").distinct().join(classes, "class").checkpoint())
+                  .where("block != last").select("block", "class").distinct().join(classes, "class"))
+    # a class can only be similar to one of its block whose size is near its own
+    by_size = Window.partitionBy("block").orderBy("size")
+    blocks = (blocks.withColumns({"less": F.lag("size").over(by_size), "more": F.lead("size").over(by_size)})
+                    .where((100 * F.col("less") >= percent * F.col("size")) | (percent * F.col("more") <= 100 * F.col("size")))
+                    .select("block", "class", "size", F.col("first_id").alias("doc_id")).checkpoint())
+    total = F.sum("size").over(Window.partitionBy("block"))
+    blocks = blocks.withColumn("large", total > PART_SHINGLES)  # large blocks are compared in parts, without this filter
+    bits = signed.select("doc_id", "class", "bits").dropDuplicates(["doc_id", "class"])
+    possible = _with_partners(blocks.where(~F.col("large")).join(bits, ["doc_id", "class"]), percent)
+    blocks = (blocks.where("large").unionByName(blocks.where(~F.col("large")).join(possible, ["block", "class"], "left_semi"))
+                    .drop("large").checkpoint())
     parts = blocks.groupBy("block").agg(F.ceil(F.sum("size") / PART_SHINGLES).cast("int").alias("parts"))
     dealt = blocks.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("class"), F.col("parts")).cast("int"))
 
-    wanted = blocks.groupBy("class").agg(F.first("first_id").alias("doc_id"))
-    shingles = (docs.join(wanted, "doc_id").select("class", "text").mapInArrow(sets, "class bigint, shingles binary"))
-    set_path = job_dir(spark, "class-shingles")
-    shingles.write.parquet(set_path)
-    shingles = spark.read.schema("class bigint, shingles binary").parquet(set_path)
-
     # the block's first class goes to every part
     everywhere = F.when(F.col("class") == F.col("block"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
-    first = dealt.select("block", "class", F.explode(everywhere).alias("part"), F.col("class").alias("label"))
-    links = _connect_blocks(first.join(shingles, "class"), percent).checkpoint()
+    first = dealt.select("block", "class", "doc_id", F.explode(everywhere).alias("part"), F.col("class").alias("label"))
+    links = _connect_blocks(first.join(docs, "doc_id"), words, percent).checkpoint()
     roots = components(links)
 
     label = F.coalesce("root", "class").alias("label")
     split = dealt.where("parts > 1").join(roots.withColumnRenamed("node", "class"), "class", "left").select(
-        "block", "class", "part", "parts", label).checkpoint()
+        "block", "class", "doc_id", "part", "parts", label).checkpoint()
     open_blocks = split.groupBy("block").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b").select("block")
     others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                          lambda p: F.least(p, "part") * F.col("parts") + F.greatest(p, "part"))
-    pairs = split.join(open_blocks, "block").select("block", "class", "label", F.explode(F.array_distinct(others)).alias("part"))
-    more = _connect_blocks(pairs.join(shingles, "class"), percent).checkpoint()
+    pairs = split.join(open_blocks, "block").select("block", "class", "doc_id", "label", F.explode(F.array_distinct(others)).alias("part"))
+    more = _connect_blocks(pairs.join(docs, "doc_id"), words, percent).checkpoint()
     if not more.isEmpty():
         roots = components(links.unionByName(more))
 
