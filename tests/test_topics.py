@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mooclens.operators import features as ft
 from mooclens.operators import topics as tp
 from mooclens.plans import feature_jobs as fj
 
