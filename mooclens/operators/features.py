@@ -5,7 +5,7 @@ Counting explodes the token arrays and aggregates on ``(_id, term)``;
 partial aggregation folds a page's repeats inside its partition, so the
 shuffle carries one row per distinct page term.  Corpus-wide statistics
 (document frequency, corpus count) are aggregates on ``term`` joined back
-on ``term``; adaptive execution splits the partitions of very common terms.
+on ``term``, common terms by broadcast and the others by a shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ ID = "_id"
 DEFAULT_NUM_FEATURES = 1 << 20
 # Largest vocabulary kept by the term dictionary.
 DEFAULT_VOCAB_SIZE = 1 << 18
+# A term on at least one page in so many is common.
+COMMON_SHARE = 1000
 
 
 def explode_terms(tokens: DataFrame, keep=(ID,), tokens_col: str = "tokens") -> DataFrame:
@@ -67,12 +69,17 @@ def term_statistics(tf: DataFrame, id_col: str = ID) -> DataFrame:
 def term_dictionary(tokens: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE, id_col: str = ID) -> DataFrame:
     """``term_index, term, corpus_count, doc_count`` for the ``vocab_size`` most frequent terms.
 
-    Indices run 0, 1, 2, ... by falling corpus count (ties by term).  Only the
-    kept terms (at most ``vocab_size``) are numbered in one partition.
+    Indices run 0, 1, 2, ... by falling corpus count (ties by term).  How many
+    terms have each count tells which count the last kept term has, so rarer
+    terms are never sorted, and only the kept ones are numbered in one partition.
     """
     stats = term_statistics(term_frequencies(tokens, id_col), id_col)
+    more_frequent = F.sum("terms").over(Window.orderBy(F.col("corpus_count").desc())) - F.col("terms")
+    least = (stats.groupBy("corpus_count").agg(F.count(F.lit(1)).alias("terms"))
+                  .select("corpus_count", more_frequent.alias("before")).where(F.col("before") < vocab_size)
+                  .select(F.min("corpus_count")))
     order = [F.col("corpus_count").desc(), F.col("term").asc()]
-    top = stats.orderBy(*order).limit(vocab_size)
+    top = stats.where(F.col("corpus_count") >= least.scalar()).orderBy(*order).limit(vocab_size)
     return top.select((F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("term_index"),
                       "term", "corpus_count", "doc_count")
 
@@ -83,12 +90,20 @@ def document_count(pages: DataFrame) -> Column:
 
 
 def tfidf_weights(tokens: DataFrame, n_docs: Column, id_col: str = ID) -> DataFrame:
-    """``_id, term, tf, weight`` with ``weight = tf * ln((N + 1) / (df + 1))``, not normalized."""
+    """``_id, term, tf, weight`` with ``weight = tf * ln((N + 1) / (df + 1))``, not normalized.
+
+    Terms on at least one page in ``COMMON_SHARE`` are looked up where the pages are, so no task gathers all rows
+    of a common term.  There are at most ``COMMON_SHARE`` times as many of them as an average page has terms,
+    however many pages there are, which makes them safe to broadcast.
+    """
     tf = term_frequencies(tokens, id_col)
     dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
+    common = F.col("_df") * COMMON_SHARE >= n_docs
     idf = F.log((n_docs.cast("double") + 1.0) / (F.col("_df").cast("double") + 1.0))
-    return (tf.join(dfreq, "term")
-              .select(id_col, "term", "tf", (F.col("tf").cast("double") * idf).alias("weight")))
+    known = tf.join(F.broadcast(dfreq.where(common)), "term", "left")
+    rare = known.where(F.col("_df").isNull()).drop("_df").join(dfreq.where(~common), "term")
+    return (known.where(F.col("_df").isNotNull()).unionByName(rare)
+                 .select(id_col, "term", "tf", (F.col("tf").cast("double") * idf).alias("weight")))
 
 
 def top_terms_per_page(weights: DataFrame, k: int = 10, id_col: str = ID) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mooclens.operators import growth, sketches, snapshots
 from mooclens.sources.sinks import TableFolderSink, append_if_rows
@@ -252,9 +253,19 @@ FROM course_snapshots
 """
 
 
+def write_quarantine_split(rows: DataFrame, path: str, field: str = FIELD) -> None:
+    """Write clean rows to ``{path}/status=clean`` and the rest to ``{path}/status=quarantine`` in one pass."""
+    tagged = snapshots.tag_quarantine(rows, field)
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+
+
 def snapshot_quarantine_query(spark: SparkSession, base: str) -> DataFrame:
-    """Every snapshot tagged clean (null reason) or with why it is quarantined."""
-    return snapshots.tag_quarantine(snapshots_table(spark, base), FIELD)
+    """Split the snapshots into a clean and a quarantine table; returns both, quarantined rows with the reason."""
+    rows, path = snapshots_table(spark, base), job_dir(spark, "snapshot-quarantine")
+    write_quarantine_split(rows, path)
+    columns = snapshots.tag_quarantine(rows, FIELD).schema
+    return spark.read.schema(columns).parquet(path).select(*columns.names)
 
 
 SNAPSHOT_DEDUP_SQL = "SELECT DISTINCT * FROM course_snapshots"

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -18,9 +20,9 @@ from pyspark.sql import functions as F
 
 from mooclens.functions.dates import business_day, check_period, format_day, to_date
 from mooclens.operators import growth
-from mooclens.operators.snapshots import tag_quarantine
 from mooclens.plans.growth_reports import FIELD, RUN_DATE, snapshots_table
-from mooclens.sources.sinks import ReportSink, append_if_rows
+from mooclens.sources.sinks import ReportSink, TableFolderSink, append_if_rows
+from mooclens.storage import job_dir
 
 REPORT_PERIODS = (1, 7, 31)
 ENTITIES = ("category", "course", "course_new")
@@ -112,9 +114,27 @@ FROM x WHERE is_new GROUP BY period, id, name
 """
 
 
+def written_slices(spark: SparkSession, sink: ReportSink, tables: Iterable[str], field: str = FIELD,
+                   history: bool = False) -> DataFrame:
+    """The rows of report tables as ``entity, period, courseId, name, recordDate, number`` (and the history columns)."""
+    labels = {growth.period_table(e, _period_days(p), field): (e, p) for e in ENTITIES for p in ("day", "week", "month")}
+    columns = ["recordDate", "number", *(("record_datetime", "total_num") if history else ())]
+    slices = []
+    for table in tables:
+        entity, period = labels[table]
+        rows = sink.read(spark, table)
+        who = ([F.lit(None).cast("long").alias("courseId"), F.col("name")] if entity == "category"
+               else [F.col("courseId"), F.col("courseName").alias("name")])
+        slices.append(rows.select(F.lit(entity).alias("entity"), F.lit(period).alias("period"), *who, *columns))
+    return reduce(DataFrame.unionByName, slices)
+
+
 def daily_growth_report_run_query(spark: SparkSession, base: str) -> DataFrame:
-    """The nightly report's rows for the run date."""
-    return daily_report_rows(snapshots_table(spark, base), RUN_DATE, FIELD)
+    """The nightly run for the run date: append its slices to their report tables and return the appended rows."""
+    sink, snaps = TableFolderSink(job_dir(spark, "nightly-report")), snapshots_table(spark, base)
+    written = run_daily_report(spark, snaps, sink, RUN_DATE, FIELD)
+    tables = [table for table, n in written.items() if n]
+    return written_slices(spark, sink, tables) if tables else daily_report_rows(snaps, RUN_DATE, FIELD)
 
 
 # -- full-history backfill -----------------------------------------------------
@@ -169,8 +189,12 @@ WHERE c.is_new AND q.is_new
 
 
 def growth_history_all_periods_query(spark: SparkSession, base: str) -> DataFrame:
-    """History growth of every entity for day, week and month periods."""
-    return history_report_rows(snapshots_table(spark, base), FIELD, as_of=RUN_DATE)
+    """The full-history run: append every slice to its report table and return the appended rows."""
+    sink, snaps = TableFolderSink(job_dir(spark, "history-report")), snapshots_table(spark, base)
+    written = run_history_backfill(spark, snaps, sink, FIELD, as_of=RUN_DATE)
+    tables = [table for table, n in written.items() if n]
+    return (written_slices(spark, sink, tables, history=True) if tables
+            else history_report_rows(snaps, FIELD, as_of=RUN_DATE))
 
 
 # -- restartable day-by-day backfill -------------------------------------------
@@ -276,12 +300,3 @@ def growth_backfill_restartable_query(spark: SparkSession, base: str) -> DataFra
     snaps = snapshots_table(spark, base)
     first, last = history_run_dates(snaps)
     return category_growth_on_days(snaps, first, last, FIELD, 1)
-
-
-# -- quarantine split ------------------------------------------------------------
-
-def write_quarantine_split(snapshots: DataFrame, path: str, field: str = FIELD) -> None:
-    """Write clean rows to ``{path}/status=clean`` and the rest to ``{path}/status=quarantine`` in one pass."""
-    tagged = tag_quarantine(snapshots, field)
-    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)

@@ -54,9 +54,9 @@ def streaming_course_day_totals_query(spark: SparkSession, base: str) -> DataFra
 def streaming_snapshot_dedup_query(spark: SparkSession, base: str) -> DataFrame:
     """Snapshots without repeated rows, de-duplicated as they stream in."""
     target, checkpoint = _paths(spark, "streaming_snapshot_dedup", base)
-    rows = st.dedup_snapshots(_source(spark, base, "course_snapshots"))
-    st.append_files(rows, target, checkpoint).awaitTermination()
-    return spark.read.parquet(target)
+    rows = _source(spark, base, "course_snapshots")
+    st.append_new_rows(rows, target, checkpoint).awaitTermination()
+    return st.read_appended(spark, target, rows.schema)
 
 
 def streaming_page_scrub_upsert_query(spark: SparkSession, base: str) -> DataFrame:

@@ -9,8 +9,8 @@ leave the state store, so state stays bounded by the delay.
 Sinks that upsert write each micro-batch to its own folder
 ``{target}/batch={id}`` (a replayed batch overwrites its folder, never adds
 to it); the current table is the latest version of each key across
-batches (:func:`read_latest`).  Append-only outputs use Spark's
-exactly-once file sink.  All state lives in the checkpoint folder given to
+batches (:func:`read_latest`).  De-duplicated rows are appended in the same
+way, compared with what is stored (:func:`append_new_rows`).  All state lives in the checkpoint folder given to
 each job, so a stopped job resumes where it stopped.
 """
 
@@ -21,6 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from mooclens.functions.dates import BUSINESS_DAY_SHIFT_HOURS, utc_day, utc_instant
 from mooclens.operators.pages import scrub_update
@@ -69,18 +70,6 @@ def course_day_totals(stream: DataFrame, delay: str = LATE_DELAY, ts_col: str =
               .select("id", utc_day(F.col("w.start")).alias("day"), "n_snapshots", "max_learnNum"))
 
 
-def dedup_snapshots(stream: DataFrame, delay: str = LATE_DELAY, ts_col: str = "recordDate") -> DataFrame:
-    """Each full row the first time it arrives; later copies are dropped.
-
-    The crawl time is part of the row, so the watermark bounds the state:
-    copies arriving within the delay meet the remembered row, and anything
-    later than the watermark is dropped as late.
-    """
-    columns = stream.columns
-    timed = stream.withColumn("_et", utc_instant(stream, ts_col)).withWatermark("_et", delay)
-    return timed.dropDuplicates([*columns, "_et"]).select(*columns)
-
-
 def scrubbed_pages(stream: DataFrame) -> DataFrame:
     """Arriving pages scrubbed and flagged as in :func:`mooclens.operators.pages.scrub_update`."""
     return scrub_update(stream)
@@ -99,12 +88,36 @@ def upsert_by_batch(updates: DataFrame, target: str, checkpoint: str, output_mod
     return writer.foreachBatch(write_batch).start()
 
 
-def append_files(rows: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append rows to a Parquet folder with Spark's exactly-once file sink."""
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", target))
+def append_new_rows(rows: DataFrame, target: str, checkpoint: str, ts_col: str = "recordDate",
+                    available_now: bool = True) -> StreamingQuery:
+    """Append each full row the first time it arrives; later copies are dropped, however late they come.
+
+    The table itself is the memory of what has arrived.  It is partitioned by the day of ``ts_col``, so a
+    micro-batch is compared only with stored rows of its own days.  Read it with :func:`read_appended`.
+    """
+    day = F.coalesce(F.to_date(ts_col).cast("string"), F.lit("none"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct()
+        if batch_id:
+            days = [r[0] for r in batch.select(day).distinct().collect()]
+            stored = _appended(batch.sparkSession, target, batch.schema)
+            # a replayed batch must not be compared with what it wrote before it was stopped
+            new = batch.subtract(stored.where((F.col("batch") < batch_id) & F.col("crawl_day").isin(days)).select(*batch.columns))
+        new.withColumn("crawl_day", day).write.mode("overwrite").partitionBy("crawl_day").parquet(os.path.join(target, f"batch={batch_id}"))
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return writer.foreachBatch(write_batch).start()
+
+
+def _appended(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(StructType([*schema.fields, StructField("batch", LongType()), StructField("crawl_day", StringType())])).parquet(target)
+
+
+def read_appended(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The rows, of the given ``schema``, that :func:`append_new_rows` has written."""
+    return _appended(spark, target, schema).select(*schema.names)
 
 
 def read_latest(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mooclens.plans import growth_reports as gr
 from mooclens.plans import report_jobs as rj
 from mooclens.sources import collections as coll
 from mooclens.sources import jdbc
@@ -137,7 +138,7 @@ def test_restartable_backfill_appends_each_day_once(spark, small_dir, scratch_di
 def test_quarantine_split(spark, odd_dir, scratch_dir):
     snaps = spark.read.parquet(f"{odd_dir}/course_snapshots.parquet")
     path = os.path.join(scratch_dir, "split")
-    rj.write_quarantine_split(snaps, path)
+    gr.write_quarantine_split(snaps, path)
     split = spark.read.parquet(path)
     assert split.count() == snaps.count()
     clean = split.where(F.col("status") == "clean")

@@ -82,11 +82,20 @@ def test_course_totals(spark, snapshot_feed):
 def test_stream_dedup_equals_batch_dedup(spark, snapshot_feed):
     source, paths, schema, incoming, scratch = snapshot_feed
     target, checkpoint = os.path.join(scratch, "dedup"), os.path.join(scratch, "ck3")
-    for upto in (25, 40):
-        feed(incoming, paths, upto)
-        rows = st.dedup_snapshots(st.read_stream(spark, incoming, schema, max_files_per_trigger=5))
-        st.append_files(rows, target, checkpoint).awaitTermination()
-    assert _sorted(spark.read.parquet(target)) == _sorted(snapshots.dedup_snapshots(source))
+
+    def run():
+        st.append_new_rows(st.read_stream(spark, incoming, schema, max_files_per_trigger=10), target, checkpoint).awaitTermination()
+
+    for upto in (25, 39):
+        feed(incoming, paths[1:], upto)
+        run()
+    # the oldest rows arrive months late, and then once more
+    feed(incoming, paths[:1], 1)
+    run()
+    staged = paths[0] + ".tmp"
+    os.link(os.path.join(staged, next(f for f in os.listdir(staged) if f.endswith(".parquet"))), os.path.join(incoming, "again.parquet"))
+    run()
+    assert _sorted(st.read_appended(spark, target, schema)) == _sorted(snapshots.dedup_snapshots(source))
 
 
 def run_scrub(spark, incoming, schema, target, checkpoint):
