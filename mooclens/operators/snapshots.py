@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mooclens.functions.dates import (
@@ -87,3 +87,36 @@ def renamed_courses(df: DataFrame) -> DataFrame:
     return (pairs.groupBy("id").agg(F.array_sort(F.collect_list("name")).alias("names"))
                  .select("id", F.size("names").cast("int").alias("n_names"), "names")
                  .where(F.col("n_names") >= 2))
+
+
+def daily_counter_series(df: DataFrame, field: str = "learnNum", ts_col: str = "recordDate") -> DataFrame:
+    """``id, day, value, observed, growth`` for every day between a course's first and last observed day.
+
+    A day's value is that of its latest snapshot (the largest on ties); a day without one repeats the value before
+    it, with growth 0.  Rows without a course id (0) or counter don't count.  Days are aggregated before the window,
+    so it sees one row per course and day.
+    """
+    latest = F.max(F.struct(F.col(ts_col).alias("ts"), F.col(field).cast("long").alias("value")))
+    seen = (df.where((F.col("id") != 0) & F.col(field).isNotNull())
+              .groupBy("id", business_day(df, ts_col).alias("seen")).agg(latest.alias("m"))
+              .select("id", "seen", "m.value"))
+    by_day = Window.partitionBy("id").orderBy("seen")
+    runs = seen.select("*", F.lag("value").over(by_day).alias("before"), F.lead("seen").over(by_day).alias("next"))
+    days = F.explode(F.sequence("seen", F.coalesce(F.date_sub("next", 1), "seen"))).alias("day")
+    observed = F.col("day") == F.col("seen")
+    return (runs.select("*", days)
+                .select("id", "day", "value", observed.alias("observed"),
+                        F.when(observed, F.col("value") - F.col("before")).otherwise(0).alias("growth")))
+
+
+def recover_course_ids(df: DataFrame) -> DataFrame:
+    """Every row plus ``recovered``; an id of 0 is replaced where name and publish time belong to exactly one course.
+
+    Only rows without an id take part in the join, and the known courses are one row per name and publish time.
+    """
+    known = (df.where("id != 0 AND name IS NOT NULL AND publishTime IS NOT NULL").groupBy("name", "publishTime")
+               .agg(F.min("id").alias("known"), F.max("id").alias("other")).where("known = other").drop("other"))
+    lost = df.where("id = 0").join(known, ["name", "publishTime"], "left")
+    columns = [c for c in df.columns if c != "id"]
+    found = lost.select(F.coalesce("known", "id").alias("id"), *columns, F.col("known").isNotNull().alias("recovered"))
+    return df.where("id != 0 OR id IS NULL").select("id", *columns, F.lit(False).alias("recovered")).unionByName(found)

@@ -306,3 +306,39 @@ def approx_active_courses_per_category_day_query(spark: SparkSession, base: str)
 def approx_counter_percentiles_by_category_query(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of the learner count per category."""
     return sketches.counter_percentiles_by_category(snapshots_table(spark, base), FIELD)
+
+
+COURSE_DAILY_COUNTER_SERIES_SQL = """
+WITH s AS (SELECT id, CAST(recordDate + INTERVAL 16 HOUR AS DATE) AS day, recordDate, learnNum AS v
+           FROM course_snapshots WHERE id <> 0 AND learnNum IS NOT NULL),
+o AS (SELECT id, day, v FROM s
+      QUALIFY row_number() OVER (PARTITION BY id, day ORDER BY recordDate DESC, v DESC) = 1),
+c AS (SELECT id, CAST(unnest(generate_series(CAST(min(day) AS TIMESTAMP), CAST(max(day) AS TIMESTAMP),
+                                             INTERVAL 1 DAY)) AS DATE) AS day FROM o GROUP BY id),
+f AS (SELECT c.id, c.day, last_value(o.v IGNORE NULLS) OVER (PARTITION BY c.id ORDER BY c.day) AS value,
+             o.v IS NOT NULL AS observed
+      FROM c LEFT JOIN o ON c.id = o.id AND c.day = o.day)
+SELECT id, day, value, observed, value - lag(value) OVER (PARTITION BY id ORDER BY day) AS growth FROM f
+"""
+
+
+def course_daily_counter_series_query(spark: SparkSession, base: str) -> DataFrame:
+    """Each course's daily learner count without gaps, for growth charts."""
+    return snapshots.daily_counter_series(snapshots_table(spark, base), FIELD)
+
+
+COURSE_ID_RECOVERY_SQL = """
+WITH k AS (SELECT name, publishTime, min(id) AS known FROM course_snapshots
+           WHERE id <> 0 AND name IS NOT NULL AND publishTime IS NOT NULL
+           GROUP BY 1, 2 HAVING count(DISTINCT id) = 1)
+SELECT CASE WHEN s.id = 0 AND known IS NOT NULL THEN known ELSE s.id END AS id, s.name, mainTag, school, recordDate,
+       s.publishTime, learnNum, likes, s.id = 0 AND known IS NOT NULL AS recovered
+FROM course_snapshots s LEFT JOIN k ON s.name = k.name AND s.publishTime = k.publishTime
+"""
+
+
+def course_id_recovery_query(spark: SparkSession, base: str) -> DataFrame:
+    """Give snapshots their lost course ids back; the repaired table is written where every report can read it."""
+    repaired = job_dir(spark, "course-id-recovery")
+    snapshots.recover_course_ids(snapshots_table(spark, base)).write.parquet(f"{repaired}/course_snapshots.parquet")
+    return snapshots_table(spark, repaired)

@@ -137,6 +137,37 @@ def daily_growth_report_run_query(spark: SparkSession, base: str) -> DataFrame:
     return written_slices(spark, sink, tables) if tables else daily_report_rows(snaps, RUN_DATE, FIELD)
 
 
+def replace_daily_report(spark: SparkSession, snapshots: DataFrame, folder: str, run_date,
+                         field: str = FIELD) -> DataFrame:
+    """The nightly run as a safe rerun: each slice takes the place of the run date's rows in its table.
+
+    Tables are folders ``{folder}/{table}`` with one part ``recordDate=...`` for each run date, which is written
+    whole, also when it is empty.  Running a date again, or after a stop, leaves its rows once and other dates
+    as they are.  Returns the rows then stored for the run date.
+    """
+    day = format_day_str(to_date(run_date))
+    rows = daily_report_rows(snapshots, run_date, field).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = []
+    try:
+        for entity in ENTITIES:
+            for period in ("day", "week", "month"):
+                path = os.path.join(folder, growth.period_table(entity, _period_days(period), field), f"recordDate={day}")
+                part = rows.where((F.col("entity") == entity) & (F.col("period") == period)).select("courseId", "name", "number")
+                part.write.mode("overwrite").parquet(path)
+                stored.append(spark.read.schema(part.schema).parquet(path).select(
+                    F.lit(entity).alias("entity"), F.lit(period).alias("period"), "courseId", "name",
+                    F.lit(day).alias("recordDate"), "number"))
+    finally:
+        rows.unpersist()
+    return reduce(DataFrame.unionByName, stored)
+
+
+def growth_report_idempotent_rerun_query(spark: SparkSession, base: str) -> DataFrame:
+    """The nightly run for the run date, which replaces what an earlier run of that date stored."""
+    folder = job_dir(spark, "replaced-nightly-report", "tables")
+    return replace_daily_report(spark, snapshots_table(spark, base), folder, RUN_DATE, FIELD)
+
+
 # -- full-history backfill -----------------------------------------------------
 
 def history_report_rows(df: DataFrame, field: str = FIELD, periods=REPORT_PERIODS, as_of=None) -> DataFrame:

@@ -8,6 +8,7 @@ from mooclens.plans import connector_jobs as cj
 from mooclens.plans import feature_jobs as fj
 from mooclens.plans import growth_reports as gr
 from mooclens.plans import report_jobs as rj
+from mooclens.plans import score_jobs as sc
 from mooclens.plans import stream_jobs as sj
 from mooclens.plans import text_jobs as tj
 
@@ -36,6 +37,10 @@ CASES = {
     "daily_growth_report_run": (rj.daily_growth_report_run_query, rj.DAILY_GROWTH_REPORT_RUN_SQL),
     "growth_history_all_periods": (rj.growth_history_all_periods_query, rj.GROWTH_HISTORY_ALL_PERIODS_SQL),
     "growth_backfill_restartable": (rj.growth_backfill_restartable_query, rj.GROWTH_BACKFILL_RESTARTABLE_SQL),
+    "growth_report_idempotent_rerun": (rj.growth_report_idempotent_rerun_query, rj.DAILY_GROWTH_REPORT_RUN_SQL),
+    "course_daily_counter_series": (gr.course_daily_counter_series_query, gr.COURSE_DAILY_COUNTER_SERIES_SQL),
+    "course_id_recovery": (gr.course_id_recovery_query, gr.COURSE_ID_RECOVERY_SQL),
+    "student_score_report": (sc.student_score_report_query, sc.STUDENT_SCORE_REPORT_SQL),
     "zh_char_filter": (tj.zh_char_filter_query, tj.ZH_CHAR_FILTER_SQL),
     "en_char_filter": (tj.en_char_filter_query, tj.EN_CHAR_FILTER_SQL),
     "whitespace_tokens": (tj.whitespace_tokens_query, tj.WHITESPACE_TOKENS_SQL),
@@ -72,3 +77,15 @@ def test_job_equals_its_sql_on_small_scale(spark, small_dir, name):
     query, sql = CASES[name]
     _, expected = duck_rows(small_dir, sql)
     assert as_multiset(query(spark, small_dir).collect()) == as_multiset(expected)
+
+
+def test_rerun_replaces_only_its_own_date(spark, odd_dir, scratch_dir):
+    snapshots = gr.snapshots_table(spark, odd_dir)
+    other = as_multiset(rj.replace_daily_report(spark, snapshots, scratch_dir, "2017-06-02").collect())
+    for _ in range(2):
+        got = rj.replace_daily_report(spark, snapshots, scratch_dir, "2017-06-01")
+    assert as_multiset(got.collect()) == as_multiset(rj.daily_report_rows(snapshots, "2017-06-01").collect())
+    table = spark.read.parquet(f"{scratch_dir}/course_analysis.*_per_*_learnNum/recordDate=2017-06-02")
+    assert other and table.count() == sum(other.values())
+    # when no snapshots are left, the run date keeps no row
+    assert rj.replace_daily_report(spark, snapshots.limit(0), scratch_dir, "2017-06-01").isEmpty()
