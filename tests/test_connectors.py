@@ -162,3 +162,13 @@ def test_job_folders_live_under_the_checkpoint_root(spark):
     root = checkpoint_root(spark)
     assert root == spark.conf.get("spark.checkpoint.dir")
     assert job_dir(spark, "x", "run1").startswith(root)
+
+
+@pytest.mark.parametrize("n", [1, 7])
+def test_jdbc_read_split_on_time_keeps_every_row(spark, odd_dir, n):
+    url, rows = derby_url(), spark.read.parquet(f"{odd_dir}/course_snapshots.parquet").select("id", "publishTime")
+    rows.write.jdbc(url, "SNAPSHOTS", properties=WRITE)
+    split = jdbc.load_jdbc_table(spark, url, "SNAPSHOTS", "app", "p", DERBY, split_column='"publishTime"', num_partitions=n,
+                                 options={"preferTimestampNTZ": "true"})
+    assert split.rdd.getNumPartitions() == n
+    assert split.exceptAll(rows).isEmpty() and rows.exceptAll(split).isEmpty()
