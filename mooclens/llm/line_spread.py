@@ -40,12 +40,17 @@ def spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, site_col: str = "s
     return likely.where(clear).select("line").unionByName(exact.select("line"))
 
 
+def _total(places: str, field: str) -> Column:
+    return F.aggregate(places, F.lit(0).cast("bigint"), lambda total, place: total + place[field])
+
+
 def remove_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id",
                         site_col: str = "source", text_col: str = "text") -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text_col``; every row and column stays.
 
-    A text of which more than half the characters are spread lines is a copied document and not a document
-    with boilerplate around it: it stays whole, for near-duplicate removal to decide. Null and empty texts and
+    A spread line is boilerplate, and goes from every text, if most texts that hold it consist mainly of other,
+    unspread lines. One mostly found among other spread lines belongs to a copied document and stays, for
+    near-duplicate removal to decide. So does a text of which nothing would be left. Null and empty texts and
     blank lines stay. Rows with equal id and text are treated alike.
     """
     key = F.struct(F.col(id_col), F.xxhash64(text_col))
@@ -53,13 +58,17 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str
                          F.posexplode(F.split(text_col, "\n")).alias("_at", "_line"))
     found = (places.select("_key", "_chars", "_at", F.char_length("_line").alias("_size"), line_hash(F.col("_line")).alias("line"))
                    .join(spread_lines(docs, min_sites, site_col, text_col), "line"))
-    cuts = (found.select("_key", "_chars", "_at", "_size").distinct().groupBy("_key", "_chars")
-                 .agg(F.sum("_size").alias("_cut"), F.collect_list("_at").alias("_places"))
-                 .where(2 * F.col("_cut") <= F.col("_chars")).select("_key", "_places"))
+    texts = (found.groupBy("_key", "_chars").agg(F.collect_set(F.struct("_at", "_size", "line")).alias("_found"))
+                  .select("_key", "_found", (2 * _total("_found", "_size") <= F.col("_chars")).alias("_own")).checkpoint())
+    boilerplate = (texts.select("_own", F.explode(F.array_distinct("_found.line")).alias("line"))
+                        .groupBy("line").agg(F.count_if("_own").alias("own"), F.count("*").alias("all"))
+                        .where(2 * F.col("own") > F.col("all")).select("line"))
+    cuts = (texts.select("_key", F.inline("_found")).join(boilerplate, "line")
+                 .groupBy("_key").agg(F.collect_list("_at").alias("_places")))
     lines = F.split(text_col, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_places")
     joined = docs.withColumn("_key", key).join(cuts, "_key", "left")
-    cleaned = F.when(F.col("_places").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n"))
-    return (joined.withColumn("_lines", F.when(F.col("_places").isNotNull(), lines))
-                  .withColumn(text_col, cleaned).select(*(F.col(f"`{c}`") for c in docs.columns)))
+    rest = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
+    return (joined.withColumn("_lines", F.when(F.col("_places").isNotNull(), lines)).withColumn("_rest", rest)
+                  .withColumn(text_col, F.when(F.btrim("_rest", F.lit(SPACE_CHARS)) != "", F.col("_rest")).otherwise(F.col(text_col)))
+                  .select(*(F.col(f"`{c}`") for c in docs.columns)))

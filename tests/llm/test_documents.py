@@ -62,6 +62,17 @@ def test_lines_on_many_sites_go(spark):
     assert line_spread.remove_spread_lines(docs.limit(0)).count() == 0
 
 
+def test_short_pages_lose_a_long_menu_and_copies_stay(spark):
+    menu = "courses and teachers of all faculties\nterms of use and privacy of this site"
+    rows = [(k, f"{menu}\n{f'a long text that only page {k} has, ' * 9}", f"s{k}") for k in range(4)]
+    rows += [(10, f"{menu}\nshort page", "s0"), (11, menu, "s1")]
+    copied = "first line of a copied text\nsecond line of a copied text"
+    rows += [(20 + k, copied, f"s{k}") for k in range(4)] + [(30, f"{copied}\nseen at Ann's", "s0")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_spread.remove_spread_lines(docs, min_sites=4).collect()}
+    assert got == {i: t.removeprefix(f"{menu}\n") for i, t, _ in rows}
+
+
 def test_similar_documents_equal_brute_force(spark, odd_texts):
     rng = np.random.default_rng(1)
     texts = dict(TEXTS)
