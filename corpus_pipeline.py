@@ -23,7 +23,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines that stand on many sites; ``n_chars`` follows the text."""
-    return line_spread.remove_spread_lines(docs).withColumn("n_chars", F.char_length("text").cast("bigint"))
+    cleaned = line_spread.remove_spread_lines(docs, short_words=line_spread.SHORT_WORDS)
+    return cleaned.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from mooclens.storage import ensure_checkpoint_dir
 MIN_SITES = 10
 SKETCH_LOG_SIZE = 12  # standard error of about 1.6 %
 MARGIN = 0.1  # six standard errors: estimates further from the threshold are decided by the sketch
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+SHORT_WORDS = 2  # lines of so few words get spread by chance in a large corpus, such as "}" or "Yes."
 
 
 def line_hash(line: Column) -> Column:
@@ -40,31 +42,48 @@ def spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, site_col: str = "s
     return likely.where(clear).select("line").unionByName(exact.select("line"))
 
 
-def _total(places: str, field: str) -> Column:
-    return F.aggregate(places, F.lit(0).cast("bigint"), lambda total, place: total + place[field])
+def has_more_words(line: Column, words: int) -> Column:
+    """Whether a line has more than so many words; scripts without spaces count two characters as one."""
+    return F.rlike(line, F.lit(rf"^(?:\s*+(?:[{UNSPACED}]{{1,2}}+\p{{P}}*+|[^\s{UNSPACED}]++)){{{words + 1}}}"))
+
+
+def _size(places: Column) -> Column:
+    return F.aggregate(places, F.lit(0).cast("bigint"), lambda total, place: total + place["_size"])
 
 
 def remove_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id",
-                        site_col: str = "source", text_col: str = "text") -> DataFrame:
+                        site_col: str = "source", text_col: str = "text", short_words: int = 0) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text_col``; every row and column stays.
 
     A spread line is boilerplate, and goes from every text, if most texts that hold it consist mainly of other,
     unspread lines. One mostly found among other spread lines belongs to a copied document and stays, for
     near-duplicate removal to decide. So does a text of which nothing would be left. Null and empty texts and
     blank lines stay. Rows with equal id and text are treated alike.
+
+    Lines of up to ``short_words`` words go only in an unbroken run of spread lines with longer boilerplate in it,
+    and don't count when a text is judged. ``SHORT_WORDS`` suits corpora of any size.
     """
     key = F.struct(F.col(id_col), F.xxhash64(text_col))
     places = docs.select(key.alias("_key"), F.char_length(text_col).alias("_chars"),
                          F.posexplode(F.split(text_col, "\n")).alias("_at", "_line"))
-    found = (places.select("_key", "_chars", "_at", F.char_length("_line").alias("_size"), line_hash(F.col("_line")).alias("line"))
+    found = (places.select("_key", "_chars", "_at", F.char_length("_line").alias("_size"),
+                           has_more_words(F.col("_line"), short_words).alias("_long"), line_hash(F.col("_line")).alias("line"))
                    .join(spread_lines(docs, min_sites, site_col, text_col), "line"))
-    texts = (found.groupBy("_key", "_chars").agg(F.collect_set(F.struct("_at", "_size", "line")).alias("_found"))
-                  .select("_key", "_found", (2 * _total("_found", "_size") <= F.col("_chars")).alias("_own")).checkpoint())
-    boilerplate = (texts.select("_own", F.explode(F.array_distinct("_found.line")).alias("line"))
+    long = F.filter("_found", lambda place: place["_long"])
+    short = F.filter("_found", lambda place: ~place["_long"])
+    # in order, places of an unbroken run are equally far ahead of their index
+    runs = F.transform(F.array_sort("_found"), lambda place, i: place.withField("_run", place["_at"] - i))
+    texts = (found.groupBy("_key", "_chars").agg(F.collect_set(F.struct("_at", "_size", "_long", "line")).alias("_found"))
+                  .where(F.exists("_found", lambda place: place["_long"]))
+                  .select("_key", runs.alias("_found"), (2 * _size(long) <= F.col("_chars") - _size(short)).alias("_own"))
+                  .checkpoint())
+    boilerplate = (texts.select("_own", F.explode(F.array_distinct(long["line"])).alias("line"))
                         .groupBy("line").agg(F.count_if("_own").alias("own"), F.count("*").alias("all"))
-                        .where(2 * F.col("own") > F.col("all")).select("line"))
-    cuts = (texts.select("_key", F.inline("_found")).join(boilerplate, "line")
-                 .groupBy("_key").agg(F.collect_list("_at").alias("_places")))
+                        .where(2 * F.col("own") > F.col("all")).select("line", F.lit(True).alias("_cut")))
+    cuts = (texts.select("_key", F.inline("_found")).join(boilerplate, "line", "left")
+                 .groupBy("_key", "_run")
+                 .agg(F.bool_or("_cut").alias("_cut"), F.collect_list(F.when(F.col("_cut") | ~F.col("_long"), F.col("_at"))).alias("_places"))
+                 .where("_cut").groupBy("_key").agg(F.flatten(F.collect_list("_places")).alias("_places")))
     lines = F.split(text_col, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_places")
     joined = docs.withColumn("_key", key).join(cuts, "_key", "left")

@@ -42,7 +42,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that stand on many sites."""
-    return line_spread.remove_spread_lines(read_table(spark, folder, "documents"))
+    return line_spread.remove_spread_lines(read_table(spark, folder, "documents"), short_words=line_spread.SHORT_WORDS)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

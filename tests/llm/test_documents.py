@@ -73,6 +73,16 @@ def test_short_pages_lose_a_long_menu_and_copies_stay(spark):
     assert got == {i: t.removeprefix(f"{menu}\n") for i, t, _ in rows}
 
 
+def test_short_lines_go_only_with_longer_boilerplate(spark):
+    menu = "Home\nterms of use and privacy\nContact"
+    body = "if (page == {0}) {{{{\n  show the text of page {0}\n}}}}\nYes.\n是的。\nthat was the code of page {0}\n}}}}"
+    rows = [(k, f"{menu}\n{body.format(k).format()}\n\n版权所有不得转载", f"s{k}") for k in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cleaned = line_spread.remove_spread_lines(docs, min_sites=4, short_words=line_spread.SHORT_WORDS)
+    got = {r.doc_id: r.text for r in cleaned.collect()}
+    assert got == {k: body.format(k).format() + "\n" for k in range(4)}
+
+
 def test_similar_documents_equal_brute_force(spark, odd_texts):
     rng = np.random.default_rng(1)
     texts = dict(TEXTS)
