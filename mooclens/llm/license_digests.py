@@ -19,7 +19,8 @@ SPELLINGS = {
     "organisation": "organization", "authorised": "authorized", "acknowledgement": "acknowledgment",
     "favour": "favor", "non commercial": "noncommercial", "copyright owner": "copyright holder",
 }
-COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\s*(?:\(c\)|©|[\d<\[{])|\(c\)|©|all rights reserved)[^\n]*$")
+# "(c) You must" and "(c) under" are items of licence texts.
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\s*(?:\(c\)|©|[\d<\[{])|\(c\)(?!\s+(?:you|under)\b)|©|all rights reserved)[^\n]*$")
 
 
 def canonical(text: Column) -> Column:

@@ -49,6 +49,18 @@ def test_licences_match_whatever_their_spelling(spark):
     assert license_digests.scan_licenses(docs.limit(0), digests).count() == 0
 
 
+def test_full_licence_texts_are_found_with_their_headings(spark):
+    long = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0"]
+    texts = [(i, license_texts.full_text(i)) for i in long]
+    texts += [("Apache-2.0", re.sub(r"(?<=\S)\n *(?=\S)", " ", texts[0][1])),
+              ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Ann\nAll rights reserved.\n\n"
+               + "\n\n".join((license_texts.BSD_2, license_texts.BSD_3_CLAUSE, license_texts.BSD_DISCLAIMER)))]
+    docs = spark.createDataFrame([(k, t) for k, (_, t) in enumerate(texts)], "doc_id long, text string")
+    digests = license_digests.license_digests(license_digests.known_licenses(spark))
+    found = license_digests.scan_licenses(docs, digests).where("part = 'text'").collect()
+    assert sorted((r.doc_id, r.license_id) for r in found) == [(k, i) for k, (i, _) in enumerate(texts)]
+
+
 def test_lines_on_many_sites_go(spark):
     body = "a sentence that only this document has, number {}"
     rows = [(k, f"menu\n{body.format(k)}\n\n menu ", f"s{k % 4}") for k in range(8)]
