@@ -14,11 +14,21 @@ from mooclens.sources.tables import read_table
 from mooclens.storage import job_dir
 
 
+ROW_KEY = "_row"
+
+
+def keyed_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number for each row, stored so that every later read finds the same numbers."""
+    path = job_dir(spark, "keyed-rows")
+    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the prose policy; the rule ledger reads each text once."""
-    ledger = quality_ledger.stored_ledger(docs, job_dir(spark, "quality-ledger"))
-    kept = ledger.where(quality_ledger.passes("prose")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Rows whose text passes the prose policy, each judged by itself, whatever its id; the ledger reads each text once."""
+    rows = keyed_rows(spark, docs)
+    ledger = quality_ledger.stored_ledger(rows, job_dir(spark, "quality-ledger"), id_col=ROW_KEY)
+    return rows.join(ledger.where(quality_ledger.passes("prose")), ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,9 +38,16 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = signature_trees.similar_documents(docs, words=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near copies: that with the smallest id, or with none if no row of the group has one.
+
+    Exactly repeated rows are copies too. Texts without words are copies of nothing and stay.
+    """
+    rows = keyed_rows(spark, docs)
+    groups = signature_trees.similar_documents(rows, words=5, percent=80, id_col=ROW_KEY).withColumnRenamed("doc_id", ROW_KEY)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
+    kept = (groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY)
+                  .groupBy("component_id").agg(F.min_by(ROW_KEY, order).alias(ROW_KEY)))
+    return rows.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -179,3 +179,18 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, small_dir):
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
     placed = corpus_pipeline.run(spark, small_dir)
     assert {r.doc_id for r in placed.select("doc_id").distinct().collect()} <= {r.doc_id for r in kept.select("doc_id").collect()}
+
+
+def test_pipeline_decides_by_row_whatever_the_ids(spark, small_dir):
+    import corpus_pipeline
+
+    def prose(name: str) -> str:
+        return " ".join(f"{name}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
+
+    rows = [(None, prose("one")), (None, prose("two")), (1, prose("three")), (1, "too short"), (2, prose("four")), (2, prose("four")),
+            (None, prose("four")), (None, prose("five")), (None, prose("five"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    good = corpus_pipeline.drop_low_quality(spark, docs, small_dir)
+    assert Counter(map(tuple, good.collect())) == Counter(r for r in rows if r[1] != "too short")
+    left = corpus_pipeline.drop_near_duplicates(spark, good, small_dir)
+    assert Counter(map(tuple, left.collect())) == Counter({r for r in rows if r[1] != "too short"} - {(None, prose("four"))})
