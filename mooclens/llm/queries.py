@@ -7,12 +7,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mooclens.llm import bpe, license_digests, line_spread, packing, quality_ledger, signature_trees, token_counts, token_files, vantage_trees
+from mooclens.llm import (
+    bpe,
+    centroid_clusters,
+    license_digests,
+    line_spread,
+    packing,
+    quality_ledger,
+    signature_trees,
+    token_alignment,
+    token_counts,
+    token_files,
+    url_rules,
+    vantage_trees,
+)
 from mooclens.sources.tables import read_table
 from mooclens.storage import job_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 1024
 
 
@@ -86,3 +100,30 @@ def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's tokens every one of its lines holds."""
     return token_counts.count_section_tokens(read_table(spark, folder, "documents", ["doc_id", "text"]),
                                              tokenizer_file(BYTE_VOCABULARY))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the tokens of a byte-level and a sentencepiece vocabulary match in every document."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return token_alignment.align_tokenizers(docs, tokenizer_file(BYTE_VOCABULARY), tokenizer_file(PIECE_VOCABULARY))[0]
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every 64-component vector after three rounds with 16 centroids."""
+    return centroid_clusters.cluster_vectors(read_table(spark, folder, "embeddings", ["vec_id", "embedding"]), k=16, rounds=3)
+
+
+# Which parts of the web to read pages from: host, start of the path, verdict.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict of ``URL_RULES`` on every page's address."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read_table(spark, folder, "pages", ["page_id", "url"]), rules)
