@@ -28,6 +28,7 @@ from mooclens.llm.bpe import text_decoder, transducer
 from mooclens.storage import job_dir
 
 BLOCK_CHARACTERS = 1 << 21
+KNOWN_WORDS = 1 << 19
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -56,8 +57,21 @@ class Pieces:
         self.pieces = [bytes([int(p[1:-1], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode()
                        for i in range(self.model.get_piece_size()) for p in [self.model.id_to_piece(i)]]
 
+        # no token goes on after a space inside it, so words encode alone as they do in a text
+        self.by_word = not any(b" " in p.lstrip(b" ") for p in self.pieces)
+        self.known: dict[str, bytes] = {}
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, np.int32) for ids in self.model.encode(texts, num_threads=1)]
+        words = [t.split(" ") if self.by_word and "  " not in t and t[:1] != " " and t[-1:] != " " else [t] for t in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = list(set().union(*words).difference(self.known))
+        self.known.update(zip(new, (np.array(ids, "<i4").tobytes() for ids in self.model.encode(new, num_threads=1))))
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<i4") for own in words]
+        for word in new:
+            if len(word) > 64:  # whole texts and long words rarely come back
+                del self.known[word]
+        return ids
 
 
 class Side:
@@ -87,6 +101,23 @@ def segment_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums[ends] - sums[ends - sizes]
 
 
+def pair_code(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a.astype(np.int64) << 32) | b
+
+
+def linked_ids(group_a: np.ndarray, a: np.ndarray, group_b: np.ndarray, b: np.ndarray, single: np.ndarray) -> pa.Table:
+    """``group, a, b, n``: the ids that meet in a group and the number of their links; ``single`` groups have one of each."""
+    alone = np.flatnonzero(single)
+    links = [pa.table({"group": alone, "a": a[single[group_a]], "b": b[single[group_b]], "n": np.ones(len(alone), np.int64)})]
+    # repeated ids of a group count once with their number, so a long run of few tokens makes few rows
+    once = [pa.table({"group": group[~single[group]], side: ids[~single[group]]}).group_by(["group", side], use_threads=False)
+              .aggregate([([], "count_all")]).rename_columns(["group", side, f"n_{side}"])
+            for side, group, ids in (("a", group_a, a), ("b", group_b, b))]
+    many = once[0].join(once[1], "group", join_type="inner", use_threads=False)
+    links.append(many.select(["group", "a", "b"]).append_column("n", pc.multiply(many["n_a"], many["n_b"])))
+    return pa.concat_tables(links).combine_chunks()
+
+
 def aligned_texts(texts: list[str | None], a: Side, b: Side) -> tuple[list[pa.Array], list[pa.Array]]:
     """Columns with a row for each text, and with a row for each pair of ids that the texts link.
 
@@ -133,13 +164,9 @@ def aligned_texts(texts: list[str | None], a: Side, b: Side) -> tuple[list[pa.Ar
     digests = [hashlib.sha256(data[begin:end - 1]).hexdigest() if end > begin else ""
                for begin, end in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
-    # repeated ids of a group count once with their number, so a long run of few tokens makes few rows
-    once = [pa.table({"group": group, side: flat}).group_by(["group", side], use_threads=False).aggregate([([], "count_all")])
-              .rename_columns(["group", side, f"n_{side}"]) for side, group, (flat, _) in (("a", group_a, tokens[0]), ("b", group_b, tokens[1]))]
-    links = once[0].join(once[1], "group", join_type="inner", use_threads=False).combine_chunks()
-    pair = (links["a"].to_numpy().astype(np.int64) << 32) | links["b"].to_numpy()
-    per_text = (pa.table({"text": text_of_group[links["group"].to_numpy()], "pair": pair,
-                          "links": links["n_a"].to_numpy() * links["n_b"].to_numpy()})
+    links = linked_ids(group_a, tokens[0][0].to_numpy(), group_b, tokens[1][0].to_numpy(), (in_a == 1) & (in_b == 1))
+    per_text = (pa.table({"text": text_of_group[links["group"].to_numpy()], "pair": pair_code(links["a"].to_numpy(), links["b"].to_numpy()),
+                          "links": links["n"]})
                   .group_by(["text", "pair"], use_threads=False).aggregate([("links", "sum")]).sort_by("text").combine_chunks())
     pairs, row = np.unique(per_text["pair"].to_numpy(), return_inverse=True)
     offsets = np.append(0, np.cumsum(np.bincount(per_text["text"].to_numpy(), minlength=len(texts)))).astype(np.int32)
