@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PREFIX_DIGITS = 8  # of the hexadecimal digest
+SHARES = 32
 
 
 def lower_ascii(text: Column) -> Column:
@@ -80,5 +81,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     length = F.struct(F.length("rule_host") + F.length("rule_path"), F.length("rule_host"))
     judged = fitting.groupBy("tail", "head").agg(
         F.max_by(F.struct(F.concat("rule_host", "rule_path").alias("rule"), "verdict"), length).alias("found"))
-    return urls.join(judged, ["tail", "head"], "left").select(
+    # a site may hold a large part of all pages, so its rows are spread and its one verdict is repeated for each share
+    urls = urls.withColumn("share", (F.monotonically_increasing_id() % SHARES).cast("int"))
+    judged = judged.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return urls.join(judged, ["tail", "head", "share"], "left").select(
         id_col, "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", F.lit(default)).alias("verdict"))
