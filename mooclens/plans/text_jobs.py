@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from mooclens.functions import text as tx
 from mooclens.operators import tokens as tk
 from mooclens.operators.pages import replace_with_rules, scrub_diff, scrub_update
+from mooclens.operators.probable_words import most_probable_words
+from mooclens.operators.related import related_items
 from mooclens.sources import wordlists
 from mooclens.sources.tables import read_table
 from mooclens.storage import job_dir
@@ -93,6 +95,30 @@ def large_dictionary_segmentation_query(spark: SparkSession, base: str) -> DataF
     return tk.segmentation(pages_table(spark, base), read_table(spark, base, "seg_dictionary_large", ["word"]))
 
 
+def most_probable_segmentation_query(spark: SparkSession, base: str) -> DataFrame:
+    """Page text cut into its most probable words by the frequencies of a general dictionary."""
+    return most_probable_words(pages_table(spark, base), read_table(spark, base, "seg_dictionary_large", ["word", "freq"]))
+
+
+# -- related courses ---------------------------------------------------------
+
+RELATED_COURSES = 10
+
+
+def course_terms(spark: SparkSession, base: str) -> DataFrame:
+    """``item, term``: every word of two or more characters on the pages of each known course, in lower case."""
+    pages = pages_table(spark, base, ("course_id", "html")).where("course_id != 0")
+    words = tk.segmentation(pages, dictionary(spark, base), id_col="course_id")
+    terms = words.select(F.col("course_id").alias("item"), F.explode("tokens").alias("term"))
+    return terms.withColumn("term", F.lower("term")).where(F.char_length("term") >= 2)
+
+
+def related_courses_query(spark: SparkSession, base: str) -> DataFrame:
+    """The ten courses whose page text is most similar to each course's."""
+    return related_items(course_terms(spark, base), RELATED_COURSES).select(
+        F.col("item").alias("course_id"), "rank", F.col("related").alias("related_id"), "similarity")
+
+
 # -- token filters -----------------------------------------------------------
 
 DEFAULT_STOP_WORD_REMOVAL_SQL = f"""
