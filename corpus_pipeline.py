@@ -6,6 +6,7 @@ all but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,21 +15,30 @@ from mooclens.sources.tables import read_table
 from mooclens.storage import job_dir
 
 
-ROW_KEY = "_row"
+def keyed_rows(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key for each row, the same on every read, and the key's name.
 
-
-def keyed_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique number for each row, stored so that every later read finds the same numbers."""
-    path = job_dir(spark, "keyed-rows")
-    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    Rows of Parquet files are known by their file and their place in it. Others are stored first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        docs.select(place["row_index"])
+    except AnalysisException:
+        path = job_dir(spark, "keyed-rows")
+        docs.write.parquet(path)
+        docs = spark.read.schema(docs.schema).parquet(path)
+        place = docs.metadataColumn("_metadata")
+    name = "row"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return docs.withColumn(name, F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("row"))), name
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rows whose text passes the prose policy, each judged by itself, whatever its id; the ledger reads each text once."""
-    rows = keyed_rows(spark, docs)
-    ledger = quality_ledger.stored_ledger(rows, job_dir(spark, "quality-ledger"), id_col=ROW_KEY)
-    return rows.join(ledger.where(quality_ledger.passes("prose")), ROW_KEY, "left_semi").select(*docs.columns)
+    rows, key = keyed_rows(spark, docs)
+    ledger = quality_ledger.stored_ledger(rows, job_dir(spark, "quality-ledger"), id_col=key)
+    return rows.join(ledger.where(quality_ledger.passes("prose")), key, "left_semi").select(*docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,12 +52,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Exactly repeated rows are copies too. Texts without words are copies of nothing and stay.
     """
-    rows = keyed_rows(spark, docs)
-    groups = signature_trees.similar_documents(rows, words=5, percent=80, id_col=ROW_KEY).withColumnRenamed("doc_id", ROW_KEY)
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
-    kept = (groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY)
-                  .groupBy("component_id").agg(F.min_by(ROW_KEY, order).alias(ROW_KEY)))
-    return rows.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
+    rows, key = keyed_rows(spark, docs)
+    groups = signature_trees.similar_documents(rows, words=5, percent=80, id_col=key)
+    ids = rows.select(F.col(key).alias("copy"), F.col("doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", "copy")
+    kept = (groups.join(ids, groups["doc_id"] == ids["copy"]).groupBy("component_id").agg(F.min_by("copy", order).alias(key)))
+    return rows.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@
    hardly ever do, and no frequent word or passage makes a large block of its own.
 3. Each block is a signature tree: a node holds the OR of its documents' token bitmaps and their range of
    sizes. A dual traversal drops node pairs whose largest possible overlap is too small, or that are already
-   connected. Bitmaps alone go first, so that only texts with a possible partner are sent to their blocks,
-   where the remaining pairs are compared exactly.
+   connected. Bitmaps alone go first. Then blocks that share a document with a possible partner are merged, so that
+   each such text is sent to one place, where the remaining pairs are compared exactly.
 4. Large blocks are dealt into parts that all contain the block's first class. Only where that leaves a block
    unconnected are its parts compared with each other.
 """
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mooclens.llm.components import components
@@ -26,6 +26,7 @@ from mooclens.llm.shingles import mix, shingle_sets
 from mooclens.storage import ensure_checkpoint_dir, job_dir
 
 PART_SHINGLES = 1 << 21
+FILTER_SHINGLES = 1 << 24  # whose bitmaps take some 8 MB
 BITMAP_BYTES = 1 << 24  # of bitmaps compared at a time
 
 
@@ -179,29 +180,41 @@ def connect_block(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> n
     return roots.root
 
 
+def in_parts(members: DataFrame, shingles: int) -> DataFrame:
+    """``members(block, class, size, ..)`` with the number of ``parts`` their block needs, and their own ``part``."""
+    parts = members.groupBy("block").agg(F.ceil(F.sum("size") / shingles).cast("int").alias("parts"))
+    return members.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("class"), F.col("parts")).cast("int"))
+
+
+def every_two_parts() -> Column:
+    """For a row with ``part`` and ``parts``: numbers of all pairs of its part with another one or itself."""
+    return F.explode(F.array_distinct(F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
+                                                  lambda p: F.least(p, "part") * F.col("parts") + F.greatest(p, "part"))))
+
+
 def _with_partners(members: DataFrame, percent: int) -> DataFrame:
-    """The rows ``block, class`` of ``members(block, class, size, bits)`` whose bitmaps allow a similar one."""
+    """The rows ``block, class`` of ``members(block, part, class, size, bits)`` whose bitmaps allow a similar one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, rows = None, []
+        key, rows = (None, None), []
 
         def kept() -> pa.RecordBatch:
             found = []
             if len(rows) > 1:
                 mask = have_partners([np.frombuffer(r[2], np.uint64) for r in rows], np.array([r[1] for r in rows]), percent)
                 found = [r[0] for r, m in zip(rows, mask) if m]
-            return pa.RecordBatch.from_arrays([pa.array([key] * len(found), pa.int64()), pa.array(found, pa.int64())],
+            return pa.RecordBatch.from_arrays([pa.array([key[0]] * len(found), pa.int64()), pa.array(found, pa.int64())],
                                               names=["block", "class"])
 
         for batch in batches:
-            for row in zip(*(batch.column(k).to_pylist() for k in range(4))):
-                if row[0] != key:
+            for row in zip(*(batch.column(k).to_pylist() for k in range(5))):
+                if row[:2] != key:
                     yield kept()
-                    key, rows = row[0], []
-                rows.append(row[1:])
+                    key, rows = row[:2], []
+                rows.append(row[2:])
         yield kept()
 
-    return (members.select("block", "class", "size", "bits").repartition("block").sortWithinPartitions("block", "class")
-                   .mapInArrow(run, "block bigint, class bigint"))
+    return (members.select("block", "part", "class", "size", "bits").repartition("block", "part")
+                   .sortWithinPartitions("block", "part", "class").mapInArrow(run, "block bigint, class bigint"))
 
 
 def _connect_blocks(members: DataFrame, words: int, percent: int) -> DataFrame:
@@ -238,11 +251,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
 
     Documents are linked if the Jaccard index of their sets of ``words``-word shingles is ``percent`` % or more;
     ``component_id`` is the smallest id that links lead to. Texts without words, and null ones, have an empty
-    set and stay alone. Rows with equal ids are kept and belong together like any equal texts.
+    set and stay alone. Rows with equal ids are kept and belong together like any equal texts. A text that only
+    rows with a null id have is compared with no other. Ids can be of any type that has an order.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -270,7 +284,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
                                                      names=["key", "class"])
 
     path = job_dir(spark, "document-classes")
-    columns = "doc_id bigint, n_shingles bigint, class bigint, bits binary"
+    columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, class bigint, bits binary"
     docs.mapInArrow(sizes, columns).write.parquet(path)
     signed = spark.read.schema(columns).parquet(path)
     ids = signed.drop("bits")
@@ -286,14 +300,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     blocks = (blocks.withColumns({"less": F.lag("size").over(by_size), "more": F.lead("size").over(by_size)})
                     .where((100 * F.col("less") >= percent * F.col("size")) | (percent * F.col("more") <= 100 * F.col("size")))
                     .select("block", "class", "size", F.col("first_id").alias("doc_id")).checkpoint())
-    total = F.sum("size").over(Window.partitionBy("block"))
-    blocks = blocks.withColumn("large", total > PART_SHINGLES)  # large blocks are compared in parts, without this filter
     bits = signed.select("doc_id", "class", "bits").dropDuplicates(["doc_id", "class"])
-    possible = _with_partners(blocks.where(~F.col("large")).join(bits, ["doc_id", "class"]), percent)
-    blocks = (blocks.where("large").unionByName(blocks.where(~F.col("large")).join(possible, ["block", "class"], "left_semi"))
-                    .drop("large").checkpoint())
-    parts = blocks.groupBy("block").agg(F.ceil(F.sum("size") / PART_SHINGLES).cast("int").alias("parts"))
-    dealt = blocks.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("class"), F.col("parts")).cast("int"))
+    pairs = in_parts(blocks, FILTER_SHINGLES).withColumn("part", every_two_parts())
+    possible = _with_partners(pairs.join(bits, ["doc_id", "class"]), percent).distinct().checkpoint()
+
+    # blocks that share a class become one, so that each text is sent once
+    heads = possible.groupBy("block").agg(F.min("class").alias("b"))
+    merged = components(possible.join(heads, "block").select(F.col("class").alias("a"), "b"))
+    groups = (classes.join(possible.select("class").distinct(), "class", "left_semi")
+                     .join(merged.withColumnRenamed("node", "class"), "class", "left")
+                     .select(F.coalesce("root", "class").alias("block"), "class", "size", F.col("first_id").alias("doc_id")))
+    dealt = in_parts(groups, PART_SHINGLES).checkpoint()
 
     # the block's first class goes to every part
     everywhere = F.when(F.col("class") == F.col("block"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
@@ -305,9 +322,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     split = dealt.where("parts > 1").join(roots.withColumnRenamed("node", "class"), "class", "left").select(
         "block", "class", "doc_id", "part", "parts", label).checkpoint()
     open_blocks = split.groupBy("block").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b").select("block")
-    others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
-                         lambda p: F.least(p, "part") * F.col("parts") + F.greatest(p, "part"))
-    pairs = split.join(open_blocks, "block").select("block", "class", "doc_id", "label", F.explode(F.array_distinct(others)).alias("part"))
+    pairs = split.join(open_blocks, "block").select("block", "class", "doc_id", "label", every_two_parts().alias("part"))
     more = _connect_blocks(pairs.join(docs, "doc_id"), words, percent).checkpoint()
     if not more.isEmpty():
         roots = components(links.unionByName(more))
