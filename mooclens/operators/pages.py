@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mooclens.functions import text as tx
+from mooclens.functions.dates import ntz_literal, to_date
 from mooclens.operators.longest_match import Entries, map_with_entries
+from mooclens.sources.keyed_tables import KeyedTable
 
 
 def scrub_update(pages: DataFrame, columns=("title", "html"), flag: str = "hasChange") -> DataFrame:
@@ -18,6 +22,19 @@ def scrub_update(pages: DataFrame, columns=("title", "html"), flag: str = "hasCh
     return out.withColumn(flag, F.lit(True))
 
 
+def clean_stored_pages(table: KeyedTable, run_date: dt.date | str | None = None) -> None:
+    """Scrub title and text of stored pages and flag them, in place; all other columns keep their values.
+
+    With a ``run_date`` only pages that are not flagged yet and were fetched on that date or earlier are cleaned, so
+    running a date again, or dates in another order, changes nothing more.
+    """
+    where = F.lit(True)
+    if run_date is not None:
+        end = dt.datetime.combine(to_date(run_date) + dt.timedelta(days=1), dt.time())
+        where = ~F.coalesce("hasChange", F.lit(False)) & (F.col("fetched_at") < ntz_literal(end))
+    table.update({"title": tx.scrub(F.col("title")), "html": tx.scrub(F.col("html")), "hasChange": F.lit(True)}, where)
+
+
 def scrub_diff(pages: DataFrame, id_col: str = "_id") -> DataFrame:
     """``_id, title_changed, html_changed``: whether the scrub alters each value (null counts as unchanged)."""
     def changed(c: str):

@@ -12,8 +12,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mooclens.sources.keyed_tables import KeyedTable
 from mooclens.sources.tables import table_path
 from mooclens.storage import job_dir
+from mooclens.streaming import current_tables as ct
 from mooclens.streaming import snapshots as st
 
 
@@ -62,7 +64,21 @@ def streaming_snapshot_dedup_query(spark: SparkSession, base: str) -> DataFrame:
 def streaming_page_scrub_upsert_query(spark: SparkSession, base: str) -> DataFrame:
     """Pages scrubbed as they arrive and upserted by document id."""
     target, checkpoint = _paths(spark, "streaming_page_scrub_upsert", base)
-    pages = st.scrubbed_pages(_source(spark, base, "course_pages"))
-    st.upsert_by_batch(pages, target, checkpoint, output_mode="append").awaitTermination()
-    return st.read_latest(spark, target, ["_id"]).select(
-        "_id", "url", "title", "html", "course_id", "fetched_at", "hasChange")
+    ct.scrub_pages(_source(spark, base, "course_pages"), target, checkpoint).awaitTermination()
+    return KeyedTable(spark, target).rows().select("_id", "url", "title", "html", "course_id", "fetched_at", "hasChange")
+
+
+STREAMING_NEW_COURSE_GROWTH_SQL = """
+WITH s AS (SELECT id, name, CAST(recordDate + INTERVAL 16 HOUR AS DATE) AS dt, CAST(publishTime AS DATE) + 60 AS new_until,
+                  learnNum AS v FROM course_snapshots),
+c AS (SELECT id, name, new_until, dt + 1 AS run, v FROM s UNION ALL SELECT id, name, new_until, dt + 2, -v FROM s)
+SELECT id AS courseId, name AS courseName, strftime(run, '%Y-%m-%d') AS recordDate, CAST(abs(sum(v)) AS BIGINT) AS number
+FROM c WHERE new_until >= run AND run <= (SELECT max(dt) + 1 FROM s) GROUP BY id, name, run
+"""
+
+
+def streaming_new_course_growth_query(spark: SparkSession, base: str) -> DataFrame:
+    """One-day growth of new courses for every run date, kept current over the snapshot stream."""
+    target, checkpoint = _paths(spark, "streaming_new_course_growth", base)
+    ct.keep_new_course_growth(_source(spark, base, "course_snapshots"), target, checkpoint).awaitTermination()
+    return ct.new_course_growth(spark, target)

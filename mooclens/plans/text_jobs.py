@@ -7,15 +7,18 @@ dialect over the tables registered under their names.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mooclens.functions import text as tx
 from mooclens.operators import tokens as tk
-from mooclens.operators.pages import replace_with_rules, scrub_diff, scrub_update
+from mooclens.operators.pages import clean_stored_pages, replace_with_rules, scrub_diff
 from mooclens.operators.probable_words import most_probable_words
 from mooclens.operators.related import related_items
 from mooclens.sources import wordlists
+from mooclens.sources.keyed_tables import KeyedTable
 from mooclens.sources.tables import read_table
 from mooclens.storage import job_dir
 
@@ -232,11 +235,34 @@ FROM course_pages
 """
 
 
+def stored_pages(spark: SparkSession, base: str) -> KeyedTable:
+    """A page collection of its own, which starts as the crawled pages."""
+    return KeyedTable.create(read_table(spark, base, "course_pages"), job_dir(spark, "page-collection"), ["_id"])
+
+
 def page_text_scrub_update_query(spark: SparkSession, base: str) -> DataFrame:
-    """The page collection scrubbed and stored anew, as its next readers find it."""
-    path = job_dir(spark, "scrubbed_pages")
-    scrub_update(read_table(spark, base, "course_pages")).write.parquet(path)
-    return spark.read.parquet(path)
+    """The stored page collection after all its pages were scrubbed in place."""
+    pages = stored_pages(spark, base)
+    clean_stored_pages(pages)
+    return pages.rows()
+
+
+# The date of the nightly cleaning: pages fetched later wait for the next runs.
+CLEANING_DATE = dt.date(2017, 6, 1)
+
+INCREMENTAL_PAGE_CLEANING_SQL = f"""
+WITH p AS (SELECT *, NOT coalesce(hasChange, false) AND CAST(fetched_at AS DATE) <= DATE '{CLEANING_DATE}' AS due FROM course_pages)
+SELECT _id, url, CASE WHEN due THEN {_scrub_sql('title')} ELSE title END AS title,
+       CASE WHEN due THEN {_scrub_sql('html')} ELSE html END AS html, course_id, fetched_at, due OR hasChange AS hasChange
+FROM p
+"""
+
+
+def incremental_page_cleaning_query(spark: SparkSession, base: str) -> DataFrame:
+    """The stored page collection after a nightly run cleaned the pages that were due."""
+    pages = stored_pages(spark, base)
+    clean_stored_pages(pages, CLEANING_DATE)
+    return pages.rows()
 
 
 PAGE_SCRUB_DIFF_SQL = f"""

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over course snapshots and crawled pages.
+"""Structured Streaming jobs over course snapshots.
 
 Snapshots arrive in crawl order, but some rows arrive days after later
 ones.  Aggregations keep their state by business-day window over the
@@ -24,7 +24,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from mooclens.functions.dates import BUSINESS_DAY_SHIFT_HOURS, utc_day, utc_instant
-from mooclens.operators.pages import scrub_update
 
 # How late a row may arrive (after newer rows) and still be counted.
 LATE_DELAY = "6 days"
@@ -70,11 +69,6 @@ def course_day_totals(stream: DataFrame, delay: str = LATE_DELAY, ts_col: str =
               .select("id", utc_day(F.col("w.start")).alias("day"), "n_snapshots", "max_learnNum"))
 
 
-def scrubbed_pages(stream: DataFrame) -> DataFrame:
-    """Arriving pages scrubbed and flagged as in :func:`mooclens.operators.pages.scrub_update`."""
-    return scrub_update(stream)
-
-
 # -- sinks ---------------------------------------------------------------------
 
 def upsert_by_batch(updates: DataFrame, target: str, checkpoint: str, output_mode: str = "update",

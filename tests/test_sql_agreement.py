@@ -52,12 +52,14 @@ CASES = {
     "prepared_tokens_en": (tj.prepared_tokens_en_query, tj.PREPARED_TOKENS_EN_SQL),
     "scrub_text": (tj.scrub_text_query, tj.SCRUB_TEXT_SQL),
     "page_text_scrub_update": (tj.page_text_scrub_update_query, tj.PAGE_TEXT_SCRUB_UPDATE_SQL),
+    "incremental_page_cleaning": (tj.incremental_page_cleaning_query, tj.INCREMENTAL_PAGE_CLEANING_SQL),
     "page_scrub_diff": (tj.page_scrub_diff_query, tj.PAGE_SCRUB_DIFF_SQL),
     "tfidf_weights": (fj.tfidf_weights_query, fj.TFIDF_WEIGHTS_SQL),
     "top_tfidf_terms_per_page": (fj.top_tfidf_terms_per_page_query, fj.TOP_TFIDF_TERMS_PER_PAGE_SQL),
     "term_dictionary": (fj.term_dictionary_query, fj.TERM_DICTIONARY_SQL),
     "declared_schema_page_scan": (cj.declared_schema_page_scan_query, cj.DECLARED_SCHEMA_PAGE_SCAN_SQL),
     "snapshot_collection_load": (cj.snapshot_collection_load_query, cj.SNAPSHOT_COLLECTION_LOAD_SQL),
+    "streaming_new_course_growth": (sj.streaming_new_course_growth_query, sj.STREAMING_NEW_COURSE_GROWTH_SQL),
     "streaming_course_day_totals": (sj.streaming_course_day_totals_query, sj.STREAMING_COURSE_DAY_TOTALS_SQL),
 }
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mooclens.operators import growth, pages, snapshots
+from mooclens.sources.keyed_tables import KeyedTable
+from mooclens.streaming import current_tables as ct
 from mooclens.streaming import snapshots as st
 
 
@@ -100,7 +104,7 @@ def test_stream_dedup_equals_batch_dedup(spark, snapshot_feed):
 
 def run_scrub(spark, incoming, schema, target, checkpoint):
     stream = st.read_stream(spark, incoming, schema, max_files_per_trigger=1)
-    st.upsert_by_batch(st.scrubbed_pages(stream), target, checkpoint, output_mode="append").awaitTermination()
+    ct.scrub_pages(stream, target, checkpoint).awaitTermination()
 
 
 def test_page_scrub_upsert_replaces_by_id(spark, odd_dir, scratch_dir):
@@ -115,6 +119,42 @@ def test_page_scrub_upsert_replaces_by_id(spark, odd_dir, scratch_dir):
     os.link(os.path.join(paths[0] + ".tmp", next(f for f in os.listdir(paths[0] + ".tmp")
                                                   if f.endswith(".parquet"))), again)
     run_scrub(spark, incoming, schema, target, checkpoint)
-    got = st.read_latest(spark, target, ["_id"]).select(*pages.scrub_update(source).columns)
+    got = KeyedTable(spark, target).rows().select(*pages.scrub_update(source).columns)
     assert got.count() == source.count()
     assert _sorted(got) == _sorted(pages.scrub_update(source))
+
+
+def test_the_version_fetched_last_stays(spark, scratch_dir):
+    rows = [("a", f"text number {day}", f"2017-05-0{day}") for day in (3, 9, 1)] + [("b", None, "2017-05-01")]
+    pages_in = spark.createDataFrame(rows, "_id string, html string, fetched string").selectExpr(
+        "_id", "html", "'a title' AS title", "CAST(fetched AS timestamp_ntz) AS fetched_at", "CAST(null AS boolean) AS hasChange")
+    pages_in.coalesce(1).write.parquet(f"{scratch_dir}/in")
+    ct.scrub_pages(st.read_stream(spark, f"{scratch_dir}/in", pages_in.schema), f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
+    got = {r["_id"]: (r.html, str(r.fetched_at)[:10], r.hasChange) for r in KeyedTable(spark, f"{scratch_dir}/out").rows().collect()}
+    assert got == {"a": ("text number", "2017-05-09", True), "b": (None, "2017-05-01", True)}
+
+
+def test_new_course_growth_equals_every_nightly_report(spark, snapshot_feed, monkeypatch):
+    source, paths, schema, incoming, scratch = snapshot_feed
+    target, checkpoint = os.path.join(scratch, "growth"), os.path.join(scratch, "ck")
+
+    def run():
+        stream = st.read_stream(spark, incoming, schema, max_files_per_trigger=20)
+        ct.keep_new_course_growth(stream, target, checkpoint).awaitTermination()
+
+    # the second half arrives first, the oldest rows last, and a job stops in the middle of an update
+    feed(incoming, paths[20:], 20)
+    run()
+    feed(incoming, paths, 20)
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "_apply", lambda table: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    got = ct.new_course_growth(spark, target)
+    day = F.to_date(F.col("recordDate") + F.expr("INTERVAL 16 HOURS"))
+    days = sorted(r[0] for r in source.select(day).distinct().collect())
+    runs = [days[0] + timedelta(n) for n in range(1, (days[-1] - days[0]).days + 2)]
+    assert {r[0] for r in got.select("recordDate").distinct().collect()} <= {str(r) for r in runs}
+    for run_date in [*runs[1::29], runs[0], runs[-1]]:
+        assert _sorted(got.where(F.col("recordDate") == str(run_date))) == _sorted(growth.new_course_growth_on_day(source, run_date=run_date))
