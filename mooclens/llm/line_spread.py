@@ -84,10 +84,11 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str
                  .groupBy("_key", "_run")
                  .agg(F.bool_or("_cut").alias("_cut"), F.collect_list(F.when(F.col("_cut") | ~F.col("_long"), F.col("_at"))).alias("_places"))
                  .where("_cut").groupBy("_key").agg(F.flatten(F.collect_list("_places")).alias("_places")))
-    lines = F.split(text_col, "\n")
+    # the row travels as one column, so that no name in it can clash
+    text = F.col(f"_row.`{text_col}`")
+    joined = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), key.alias("_key")).join(cuts, "_key", "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_places")
-    joined = docs.withColumn("_key", key).join(cuts, "_key", "left")
     rest = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
-    return (joined.withColumn("_lines", F.when(F.col("_places").isNotNull(), lines)).withColumn("_rest", rest)
-                  .withColumn(text_col, F.when(F.btrim("_rest", F.lit(SPACE_CHARS)) != "", F.col("_rest")).otherwise(F.col(text_col)))
-                  .select(*(F.col(f"`{c}`") for c in docs.columns)))
+    cleaned = F.when(F.btrim("_rest", F.lit(SPACE_CHARS)) != "", F.col("_rest")).otherwise(text)
+    return (joined.withColumn("_lines", F.when(F.col("_places").isNotNull(), F.split(text, "\n"))).withColumn("_rest", rest)
+                  .select(*((cleaned if c == text_col else F.col(f"_row.`{c}`")).alias(c) for c in docs.columns)))

@@ -124,6 +124,7 @@ def test_similar_documents_equal_brute_force(spark, odd_texts):
 
 
 def test_large_blocks_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(signature_trees, "FILTER_SHINGLES", 3000)
     monkeypatch.setattr(signature_trees, "PART_SHINGLES", 300)
     words = [f"w{k}" for k in range(100)]
     # a chain: each text is linked to its neighbours only
@@ -171,6 +172,28 @@ def test_quotes_lead_to_reply_order(spark):
     assert quoted_replies.reply_threads(messages.limit(0)).count() == 0
 
 
+def test_only_quotes_that_are_found_or_announced_go(spark):
+    # chat turns made up for the test
+    rows = [(1, 0, "First thought. Second thought! A third\nline of it."), (1, 1, "> Second thought!\nWhy?"),
+            (1, 2, "> line of it.\n>\n> First thought. A third line of it.\nBoth."), (1, 3, ">>> print(1)\n1\n> from some article\nSee?"),
+            (1, 4, "Bob wrote:\n> from some article\n>> Why?\nYes."), (1, 5, "> Why?\n> nobody said this\nHm."), (1, 1, "> Second thought!\nWhy?"),
+            (1, 6, "x " * 300_000 + "\n> Hm."), (2, 0, "> First thought.")]
+    messages = spark.createDataFrame([(*r, "user", 1) for r in rows], "conv_id long, turn long, text string, role string, thread int")
+    got = sorted((r.conv_id, r.turn, r.text, r.reply_to, r.thread) for r in quoted_replies.reply_threads(messages).collect())
+    assert got == [
+        (1, 0, rows[0][2], None, 0), (1, 1, "Why?", 0, 0), (1, 1, "Why?", 0, 0), (1, 2, "Both.", 0, 0), (1, 3, rows[3][2], None, 3),
+        (1, 4, "Yes.", 1, 0), (1, 5, rows[5][2], None, 5), (1, 6, "x " * 300_000, 5, 5), (2, 0, "> First thought.", None, 0)]
+
+
+def test_columns_with_any_name_stay_in_line_removal(spark):
+    lines = [f"the same banner on every site\nown text number {i} which is much longer than the banner above it" for i in range(12)]
+    names = ["_places", "_lines", "_rest", "_key", "_row", "line", "a.b"]
+    docs = spark.createDataFrame([(i, t, f"site{i}", *names) for i, t in enumerate(lines)], ["doc_id", "text", "source", *names])
+    cleaned = line_spread.remove_spread_lines(docs)
+    assert cleaned.columns == docs.columns
+    assert sorted(map(tuple, cleaned.collect())) == sorted((i, t.split("\n")[1], f"site{i}", *names) for i, t in enumerate(lines))
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, small_dir):
     import corpus_pipeline
 
