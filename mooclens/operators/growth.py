@@ -348,3 +348,37 @@ def category_change_between(df: DataFrame, earlier_day, later_day, field: str =
 def period_table(entity: str, days: int, field: str) -> str:
     """Report table name: ``course_analysis.{entity}_per_{period}_{field}``."""
     return f"course_analysis.{entity}_per_{period_name(days)}_{field}"
+
+
+def growth_subtotals(df: DataFrame, field: str = DEFAULT_FIELD, run_date=None, T: int = 1, ts_col: str = TS) -> DataFrame:
+    """``level, school, mainTag, number, n_courses``: yesterday's signed growth by school and category, by category, in total.
+
+    All levels come from one pass. ``level`` tells a subtotal from a row whose school or category is null; each
+    level's numbers add up to the total. ``n_courses`` counts ids other than 0.
+    """
+    later, earlier = _pair_days(run_date if run_date is not None else dt.date.today(), _periods(T))
+    rows = df.where(on_business_days(df, [later, *earlier.values()], ts_col)).select(
+        "school", CATEGORY, "id", (_counter(field) * F.when(business_day(df, ts_col) == F.lit(later), 1).otherwise(-1)).alias("change"))
+    level = F.when(F.grouping("school") == 0, "school").when(F.grouping(CATEGORY) == 0, "category").otherwise("total")
+    school, category = F.col("school"), F.col(CATEGORY)
+    return rows.groupingSets([[school, category], [category], []], school, category).agg(
+        level.alias("level"), F.sum("change").alias("number"),
+        F.count_distinct(F.when(F.col("id") != 0, F.col("id"))).alias("n_courses")).select("level", "school", CATEGORY, "number", "n_courses")
+
+
+def as_of_course_growth(df: DataFrame, field: str = DEFAULT_FIELD, T: int = 1, tolerance: int = 3, ts_col: str = TS) -> DataFrame:
+    """``id, day, value, base_day, base_value, number``: growth over ``T`` days although crawls are missing.
+
+    The base is the course's latest value ``T`` days before or up to ``tolerance`` days earlier; without one the last
+    three columns are null. A day's value is that of its latest row, the largest if several share the time.
+    """
+    if tolerance < 0:
+        raise ValueError(f"tolerance must be 0 or more, got {tolerance}")
+    T = check_period(T)
+    rows = df.where((F.col("id") != 0) & _counter(field).isNotNull())
+    values = (rows.groupBy("id", business_day(rows, ts_col).alias("day"))
+                  .agg(F.max(F.struct(F.col(ts_col).alias("at"), _counter(field).alias("value")))["value"].alias("value")))
+    before = Window.partitionBy("id").orderBy(F.unix_date("day")).rangeBetween(-(T + tolerance), -T)
+    return values.withColumn("base", F.last(F.struct("day", "value")).over(before)).select(
+        "id", "day", "value", F.col("base.day").alias("base_day"), F.col("base.value").alias("base_value"),
+        F.abs(F.col("value") - F.col("base.value")).alias("number"))

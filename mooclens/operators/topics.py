@@ -16,14 +16,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA, DistributedLDAModel, LDAModel, LocalLDAModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mooclens.operators import features as ft
-from mooclens.storage import ensure_checkpoint_dir
+from mooclens.storage import ensure_checkpoint_dir, stored
 
 ID = "_id"
 
@@ -72,7 +72,7 @@ def tfidf_vectors(vectors: DataFrame, id_col: str = ID) -> DataFrame:
 def fit_lda(spark: SparkSession, vectors: DataFrame, k: int = 3, max_iter: int = 20, optimizer: str = "em",
             seed: int | None = 0, checkpoint_interval: int = 10, doc_concentration=None,
             topic_concentration=None, subsampling_rate: float = 0.05) -> LDAModel:
-    """Fit Spark ML's LDA; vectors are cached for the iterations."""
+    """Fit Spark ML's LDA on stored vectors."""
     ensure_checkpoint_dir(spark)
     lda = LDA(k=k, maxIter=max_iter, optimizer=optimizer, featuresCol="features",
               checkpointInterval=checkpoint_interval, subsamplingRate=subsampling_rate)
@@ -140,7 +140,41 @@ def fit_topics(spark: SparkSession, tokens: DataFrame, k: int = 3, max_iter: int
         vectors = tfidf_vectors(vectors, id_col)
     elif weighting != "tf":
         raise ValueError(f"unknown weighting {weighting!r}")
-    vectors = vectors.cache()
+    vectors = stored(vectors, "topic-vectors")
     with_terms = vectors.where(F.size(F.unwrap_udt("features")["indices"]) > 0)
     model = fit_lda(spark, with_terms, k, max_iter, optimizer, seed, **lda_options)
     return TopicFit(model, vectors, labels)
+
+
+def save_topics(fit: TopicFit, path: str) -> None:
+    """Keep a fitted model and the names of its features for other jobs."""
+    fit.model.write().save(f"{path}/model")
+    fit.labels.write.parquet(f"{path}/labels")
+
+
+def load_topics(spark: SparkSession, path: str, tokens: DataFrame, id_col: str = ID) -> TopicFit:
+    """A model that :func:`save_topics` kept, with the hashed vectors of ``tokens`` to apply it to."""
+    kind = spark.read.text(f"{path}/model/metadata").first()[0]
+    model = (DistributedLDAModel if "DistributedLDAModel" in kind else LocalLDAModel).load(f"{path}/model")
+    vectors, _ = hashed_vectors(tokens, model.vocabSize(), id_col)
+    return TopicFit(model, vectors, spark.read.parquet(f"{path}/labels"))
+
+
+def topic_growth(fit: TopicFit, pages: DataFrame, growth: DataFrame, n: int = 10, id_col: str = ID) -> DataFrame:
+    """``topic, terms, n_courses, number``: the growth of all courses summed by the topic of their pages.
+
+    ``pages(id_col, course_id)`` says which course a page describes, and ``growth(courseId, number)`` has a course's
+    rows. A course has the topic with the largest total share over its pages with terms; the null topic holds the
+    growth of courses without one.
+    """
+    with_terms = TopicFit(fit.model, fit.vectors.where(F.size(F.unwrap_udt("features")["indices"]) > 0), fit.labels)
+    shares = topic_mixture(with_terms, id_col).join(pages.where("course_id != 0").select(id_col, "course_id"), id_col)
+    totals = shares.groupBy("course_id", "topic").agg(F.sum("weight").alias("share"))
+    courses = totals.groupBy(F.col("course_id").alias("courseId")).agg(
+        F.max_by("topic", F.struct("share", -F.col("topic"))).alias("topic"))
+    sums = growth.join(courses, "courseId", "left").groupBy("topic").agg(
+        F.count_distinct("courseId").alias("n_courses"), F.coalesce(F.sum("number"), F.lit(0)).alias("number"))
+    named = describe_topics(fit, n).groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "term")))["term"].alias("terms"))
+    both = named.join(sums, named["topic"].eqNullSafe(sums["topic"]), "full")
+    return both.select(F.coalesce(named["topic"], sums["topic"]).alias("topic"), "terms",
+                       F.coalesce("n_courses", F.lit(0)).alias("n_courses"), F.coalesce("number", F.lit(0)).alias("number"))

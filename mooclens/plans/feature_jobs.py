@@ -14,14 +14,17 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mooclens.functions.dates import format_day
 from mooclens.operators import features as ft
+from mooclens.operators import growth
 from mooclens.operators import sketches
 from mooclens.operators import tokens as tk
 from mooclens.operators import topics as tp
+from mooclens.plans.growth_reports import FIELD, RUN_DATE, snapshots_table
 from mooclens.plans.text_jobs import PREPARED_TOKENS_EN_SQL, dictionary, zh_stop_words
 from mooclens.sources import collections as coll
-from mooclens.sources.tables import table_path
-from mooclens.storage import job_dir
+from mooclens.sources.tables import read_table, table_path
+from mooclens.storage import job_dir, stored
 
 # Topic job settings: the configurable job and the default (preset) job.
 TOPIC_JOB_DEFAULTS = {"k": 3, "maxIter": 20, "n": 10, "optimizer": "em", "enableZH": False,
@@ -129,10 +132,10 @@ def run_topic_job(spark: SparkSession, base: str, config: dict | None = None, we
     conf = {**TOPIC_JOB_DEFAULTS, **(config or {})}
     pages = coll.load_collection(spark, table_path(base, "course_pages"), "parquet", PAGE_DECLARATION)
     pages = pages.withColumn("_id", F.monotonically_increasing_id().cast("string"))
-    tokens = prepare_pages(spark, pages, base, conf).cache()
+    tokens = stored(prepare_pages(spark, pages, base, conf), "topic-tokens")
     fit = tp.fit_topics(spark, tokens, k=conf["k"], max_iter=conf["maxIter"], optimizer=conf["optimizer"],
                         vectorizer=conf["vectorizer"], weighting=weighting, seed=conf["seed"])
-    topics = tp.describe_topics(fit, conf["n"]).cache()
+    topics = stored(tp.describe_topics(fit, conf["n"]), "topics")
     return topics, write_topics(topics, conf, job_name)
 
 
@@ -180,7 +183,7 @@ def default_topic_report_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, base: str, optimizer: str = "em", max_iter: int = 20) -> tp.TopicFit:
-    return tp.fit_topics(spark, _prepared_en(spark, base).cache(), k=3, max_iter=max_iter, optimizer=optimizer)
+    return tp.fit_topics(spark, stored(_prepared_en(spark, base), "topic-tokens"), k=3, max_iter=max_iter, optimizer=optimizer)
 
 
 def lda_fit_query(spark: SparkSession, base: str) -> DataFrame:
@@ -195,7 +198,7 @@ def lda_online_fit_query(spark: SparkSession, base: str) -> DataFrame:
 
 def top_terms_per_topic_query(spark: SparkSession, base: str) -> DataFrame:
     """Top 10 words of each fitted topic, hashed features named through the bucket labels."""
-    tokens = _prepared_en(spark, base).cache()
+    tokens = stored(_prepared_en(spark, base), "topic-tokens")
     fit = tp.fit_topics(spark, tokens, k=3, max_iter=20, vectorizer="hash")
     return tp.describe_topics(fit, 10)
 
@@ -216,3 +219,13 @@ def topic_table_export_query(spark: SparkSession, base: str) -> DataFrame:
     _, path = run_topic_job(spark, base, conf)
     terms = "array<struct<rank:int,term:string,weight:double>>"
     return spark.read.schema(f"topic int, terms {terms}").json(path).select("topic", F.inline("terms"))
+
+
+def topic_growth_report_query(spark: SparkSession, base: str) -> DataFrame:
+    """Yesterday's course growth by the topic of each course's pages, with a model that one job saves and this one loads."""
+    tokens, path = stored(_prepared_en(spark, base), "topic-tokens"), job_dir(spark, "topic-model")
+    tp.save_topics(tp.fit_topics(spark, tokens, k=3, max_iter=20), path)
+    rows = growth.course_growth_on_day(snapshots_table(spark, base), FIELD, RUN_DATE, 1)
+    pages = read_table(spark, base, "course_pages", ["_id", "course_id"])
+    report = tp.topic_growth(tp.load_topics(spark, path, tokens), pages, rows)
+    return report.withColumn("recordDate", format_day(F.lit(RUN_DATE)))

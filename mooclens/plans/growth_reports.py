@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mooclens.operators import growth, sketches, snapshots
 from mooclens.sources.sinks import TableFolderSink, append_if_rows
 from mooclens.sources.tables import read_table
-from mooclens.storage import job_dir
+from mooclens.storage import job_dir, source_dir
 
 # Parameters of the report runs: the counter analysed, the comparison
 # distance in days, the run date of the one-day reports (yesterday is the
@@ -38,10 +38,15 @@ def snapshots_table(spark: SparkSession, base: str) -> DataFrame:
 
 # -- history reports ---------------------------------------------------------
 
-def appended(spark: SparkSession, rows: DataFrame, entity: str) -> DataFrame:
+def report_tables(spark: SparkSession, base: str) -> TableFolderSink:
+    """The report tables of a folder of snapshots, which all its report runs append to."""
+    return TableFolderSink(source_dir(spark, "reports", base))
+
+
+def appended(spark: SparkSession, base: str, rows: DataFrame, entity: str) -> DataFrame:
     """Append a report to its table and return the appended rows; an empty report writes nothing."""
-    sink, table = TableFolderSink(job_dir(spark, "reports")), growth.period_table(entity, PERIOD_DAYS, FIELD)
-    return sink.read(spark, table) if append_if_rows(rows, sink, table) else rows
+    sink, table = report_tables(spark, base), growth.period_table(entity, PERIOD_DAYS, FIELD)
+    return sink.read_run(spark, table) if append_if_rows(rows, sink, table) else rows
 
 
 CATEGORY_GROWTH_HISTORY_SQL = """
@@ -57,7 +62,7 @@ FROM d c JOIN d p ON c.name IS NOT DISTINCT FROM p.name AND c.dt = p.dt + 1
 
 def category_growth_history_query(spark: SparkSession, base: str) -> DataFrame:
     """Signed day-over-day change of every category's daily learner total."""
-    return appended(spark, growth.category_growth_history(snapshots_table(spark, base), FIELD, PERIOD_DAYS), "category")
+    return appended(spark, base, growth.category_growth_history(snapshots_table(spark, base), FIELD, PERIOD_DAYS), "category")
 
 
 COURSE_GROWTH_HISTORY_SQL = """
@@ -73,7 +78,7 @@ FROM s c JOIN s p ON c.id IS NOT DISTINCT FROM p.id AND c.name IS NOT DISTINCT F
 
 def course_growth_history_query(spark: SparkSession, base: str) -> DataFrame:
     """Absolute change of every snapshot against its course's snapshots one day earlier."""
-    return appended(spark, growth.course_growth_history(snapshots_table(spark, base), FIELD, PERIOD_DAYS), "course")
+    return appended(spark, base, growth.course_growth_history(snapshots_table(spark, base), FIELD, PERIOD_DAYS), "course")
 
 
 NEW_COURSE_GROWTH_HISTORY_SQL = """
@@ -90,7 +95,7 @@ FROM s c JOIN s p ON c.id IS NOT DISTINCT FROM p.id AND c.name IS NOT DISTINCT F
 
 def new_course_growth_history_query(spark: SparkSession, base: str) -> DataFrame:
     """The course history for courses published at most 60 days before the run date."""
-    return appended(spark, growth.new_course_growth_history(snapshots_table(spark, base), FIELD, PERIOD_DAYS, AS_OF), "course_new")
+    return appended(spark, base, growth.new_course_growth_history(snapshots_table(spark, base), FIELD, PERIOD_DAYS, AS_OF), "course_new")
 
 
 # -- one-day reports ---------------------------------------------------------
@@ -107,7 +112,7 @@ FROM s WHERE dt IN (DATE '2017-05-31', DATE '2017-05-30') GROUP BY mainTag
 
 def category_growth_on_day_query(spark: SparkSession, base: str) -> DataFrame:
     """Yesterday's absolute growth of each category's summed learner count."""
-    return appended(spark, growth.category_growth_on_day(snapshots_table(spark, base), FIELD, RUN_DATE, PERIOD_DAYS), "category")
+    return appended(spark, base, growth.category_growth_on_day(snapshots_table(spark, base), FIELD, RUN_DATE, PERIOD_DAYS), "category")
 
 
 COURSE_GROWTH_ON_DAY_SQL = """
@@ -122,7 +127,7 @@ FROM s WHERE dt IN (DATE '2017-05-31', DATE '2017-05-30') GROUP BY id, name
 
 def course_growth_on_day_query(spark: SparkSession, base: str) -> DataFrame:
     """Yesterday's absolute growth per course and name."""
-    return appended(spark, growth.course_growth_on_day(snapshots_table(spark, base), FIELD, RUN_DATE, PERIOD_DAYS), "course")
+    return appended(spark, base, growth.course_growth_on_day(snapshots_table(spark, base), FIELD, RUN_DATE, PERIOD_DAYS), "course")
 
 
 NEW_COURSE_GROWTH_ON_DAY_SQL = """
@@ -137,7 +142,7 @@ FROM s WHERE dt IN (DATE '2017-05-31', DATE '2017-05-30') GROUP BY id, name
 
 def new_course_growth_on_day_query(spark: SparkSession, base: str) -> DataFrame:
     """Yesterday's growth per new course, counting only rows of new courses."""
-    return appended(spark, growth.new_course_growth_on_day(snapshots_table(spark, base), FIELD, RUN_DATE, PERIOD_DAYS, AS_OF), "course_new")
+    return appended(spark, base, growth.new_course_growth_on_day(snapshots_table(spark, base), FIELD, RUN_DATE, PERIOD_DAYS, AS_OF), "course_new")
 
 
 CATEGORY_CHANGE_BETWEEN_DATES_SQL = """
@@ -342,3 +347,36 @@ def course_id_recovery_query(spark: SparkSession, base: str) -> DataFrame:
     repaired = job_dir(spark, "course-id-recovery")
     snapshots.recover_course_ids(snapshots_table(spark, base)).write.parquet(f"{repaired}/course_snapshots.parquet")
     return snapshots_table(spark, repaired)
+
+
+# -- subtotals and missing crawls --------------------------------------------------
+
+GROWTH_SUBTOTALS_BY_SCHOOL_SQL = """
+WITH s AS (SELECT id, school, mainTag, CAST(recordDate + INTERVAL 16 HOUR AS DATE) AS dt, learnNum AS v FROM course_snapshots),
+d AS (SELECT id, school, mainTag, CASE WHEN dt = DATE '2017-05-31' THEN v ELSE -v END AS c FROM s
+      WHERE dt IN (DATE '2017-05-31', DATE '2017-05-30'))
+SELECT 'school' AS level, school, mainTag, CAST(sum(c) AS BIGINT) AS number, count(DISTINCT nullif(id, 0)) AS n_courses
+FROM d GROUP BY school, mainTag
+UNION ALL SELECT 'category', NULL, mainTag, CAST(sum(c) AS BIGINT), count(DISTINCT nullif(id, 0)) FROM d GROUP BY mainTag
+UNION ALL SELECT 'total', NULL, NULL, CAST(sum(c) AS BIGINT), count(DISTINCT nullif(id, 0)) FROM d HAVING count(*) > 0
+"""
+
+
+def growth_subtotals_by_school_query(spark: SparkSession, base: str) -> DataFrame:
+    """Yesterday's growth by school and category, by category and in total."""
+    return growth.growth_subtotals(snapshots_table(spark, base), FIELD, RUN_DATE, PERIOD_DAYS)
+
+
+AS_OF_COURSE_GROWTH_SQL = """
+WITH v AS (SELECT id, CAST(recordDate + INTERVAL 16 HOUR AS DATE) AS day,
+                  first(learnNum ORDER BY recordDate DESC, learnNum DESC) AS value
+           FROM course_snapshots WHERE id <> 0 AND learnNum IS NOT NULL GROUP BY 1, 2)
+SELECT v.id, v.day, v.value, max(b.day) AS base_day, arg_max(b.value, b.day) AS base_value, abs(v.value - arg_max(b.value, b.day)) AS number
+FROM v LEFT JOIN v b ON b.id = v.id AND b.day BETWEEN v.day - 4 AND v.day - 1
+GROUP BY v.id, v.day, v.value
+"""
+
+
+def as_of_course_growth_query(spark: SparkSession, base: str) -> DataFrame:
+    """Growth of every course and day over a day, or over up to three more where crawls are missing."""
+    return growth.as_of_course_growth(snapshots_table(spark, base), FIELD, PERIOD_DAYS, tolerance=3)

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from mooclens.functions.dates import business_day, check_period, format_day, to_date
 from mooclens.operators import growth
-from mooclens.plans.growth_reports import FIELD, RUN_DATE, snapshots_table
+from mooclens.plans.growth_reports import FIELD, RUN_DATE, report_tables, snapshots_table
 from mooclens.sources.sinks import ReportSink, TableFolderSink, append_if_rows
-from mooclens.storage import job_dir
+from mooclens.storage import source_dir
 
 REPORT_PERIODS = (1, 7, 31)
 ENTITIES = ("category", "course", "course_new")
@@ -114,15 +114,15 @@ FROM x WHERE is_new GROUP BY period, id, name
 """
 
 
-def written_slices(spark: SparkSession, sink: ReportSink, tables: Iterable[str], field: str = FIELD,
+def written_slices(spark: SparkSession, sink: TableFolderSink, tables: Iterable[str], field: str = FIELD,
                    history: bool = False) -> DataFrame:
-    """The rows of report tables as ``entity, period, courseId, name, recordDate, number`` (and the history columns)."""
+    """The rows that a run appended to report tables as ``entity, period, courseId, name, recordDate, number`` (and the history columns)."""
     labels = {growth.period_table(e, _period_days(p), field): (e, p) for e in ENTITIES for p in ("day", "week", "month")}
     columns = ["recordDate", "number", *(("record_datetime", "total_num") if history else ())]
     slices = []
     for table in tables:
         entity, period = labels[table]
-        rows = sink.read(spark, table)
+        rows = sink.read_run(spark, table)
         who = ([F.lit(None).cast("long").alias("courseId"), F.col("name")] if entity == "category"
                else [F.col("courseId"), F.col("courseName").alias("name")])
         slices.append(rows.select(F.lit(entity).alias("entity"), F.lit(period).alias("period"), *who, *columns))
@@ -131,7 +131,7 @@ def written_slices(spark: SparkSession, sink: ReportSink, tables: Iterable[str],
 
 def daily_growth_report_run_query(spark: SparkSession, base: str) -> DataFrame:
     """The nightly run for the run date: append its slices to their report tables and return the appended rows."""
-    sink, snaps = TableFolderSink(job_dir(spark, "nightly-report")), snapshots_table(spark, base)
+    sink, snaps = report_tables(spark, base), snapshots_table(spark, base)
     written = run_daily_report(spark, snaps, sink, RUN_DATE, FIELD)
     tables = [table for table, n in written.items() if n]
     return written_slices(spark, sink, tables) if tables else daily_report_rows(snaps, RUN_DATE, FIELD)
@@ -143,28 +143,39 @@ def replace_daily_report(spark: SparkSession, snapshots: DataFrame, folder: str,
 
     Tables are folders ``{folder}/{table}`` with one part ``recordDate=...`` for each run date, which is written
     whole, also when it is empty.  Running a date again, or after a stop, leaves its rows once and other dates
-    as they are.  Returns the rows then stored for the run date.
+    as they are.  Nothing is written if the stored rows are right already, so results read earlier stay readable.
+    Returns the rows then stored for the run date.
     """
     day = format_day_str(to_date(run_date))
+    slices = [(e, p, os.path.join(folder, growth.period_table(e, _period_days(p), field), f"recordDate={day}"))
+              for e in ENTITIES for p in ("day", "week", "month")]
+
+    def stored() -> DataFrame:
+        return reduce(DataFrame.unionByName, (
+            spark.read.schema("courseId long, name string, number long").parquet(path).select(
+                F.lit(entity).alias("entity"), F.lit(period).alias("period"), "courseId", "name", F.lit(day).alias("recordDate"), "number")
+            for entity, period, path in slices))
+
     rows = daily_report_rows(snapshots, run_date, field).persist(StorageLevel.MEMORY_AND_DISK)
-    stored = []
     try:
-        for entity in ENTITIES:
-            for period in ("day", "week", "month"):
-                path = os.path.join(folder, growth.period_table(entity, _period_days(period), field), f"recordDate={day}")
-                part = rows.where((F.col("entity") == entity) & (F.col("period") == period)).select("courseId", "name", "number")
-                part.write.mode("overwrite").parquet(path)
-                stored.append(spark.read.schema(part.schema).parquet(path).select(
-                    F.lit(entity).alias("entity"), F.lit(period).alias("period"), "courseId", "name",
-                    F.lit(day).alias("recordDate"), "number"))
+        try:
+            before = stored()
+            same = rows.exceptAll(before).isEmpty() and before.exceptAll(rows).isEmpty()
+        except AnalysisException as error:  # not every slice has been written
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            same = False
+        for entity, period, path in [] if same else slices:
+            part = rows.where((F.col("entity") == entity) & (F.col("period") == period)).select("courseId", "name", "number")
+            part.write.mode("overwrite").parquet(path)
     finally:
         rows.unpersist()
-    return reduce(DataFrame.unionByName, stored)
+    return stored()
 
 
 def growth_report_idempotent_rerun_query(spark: SparkSession, base: str) -> DataFrame:
     """The nightly run for the run date, which replaces what an earlier run of that date stored."""
-    folder = job_dir(spark, "replaced-nightly-report", "tables")
+    folder = source_dir(spark, "replaced-nightly-report", base)
     return replace_daily_report(spark, snapshots_table(spark, base), folder, RUN_DATE, FIELD)
 
 
@@ -221,7 +232,7 @@ WHERE c.is_new AND q.is_new
 
 def growth_history_all_periods_query(spark: SparkSession, base: str) -> DataFrame:
     """The full-history run: append every slice to its report table and return the appended rows."""
-    sink, snaps = TableFolderSink(job_dir(spark, "history-report")), snapshots_table(spark, base)
+    sink, snaps = report_tables(spark, base), snapshots_table(spark, base)
     written = run_history_backfill(spark, snaps, sink, FIELD, as_of=RUN_DATE)
     tables = [table for table, n in written.items() if n]
     return (written_slices(spark, sink, tables, history=True) if tables
@@ -326,8 +337,30 @@ GROUP BY s.mainTag, r.run
 """
 
 
+def backfill_open_dates(spark: SparkSession, snapshots: DataFrame, folder: str, first, last, field: str = FIELD, T: int = 1) -> DataFrame:
+    """Category one-day growth for each run date in ``[first, last]``, kept in one table and written in one job.
+
+    The table has a part for each run date and a record of complete ones.  Only dates without a record are computed;
+    a date whose part was left by a stopped run is written anew, so every date has its rows once.  Returns the
+    stored rows of all these dates.
+    """
+    table = os.path.join(folder, growth.period_table("category", check_period(T), field))
+    first, last = to_date(first), to_date(last)
+    dates = [format_day_str(first + dt.timedelta(days=i)) for i in range((last - first).days + 1)]
+    finished = read_written(spark, os.path.join(table, "complete"))
+    done = {r[0] for r in finished.collect()} if finished else set()
+    if missing := [d for d in dates if d not in done]:
+        rows = category_growth_on_days(snapshots, missing[0], missing[-1], field, T).where(F.col("recordDate").isin(missing))
+        (rows.repartition("recordDate").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("recordDate").parquet(os.path.join(table, "rows")))
+        spark.createDataFrame([(d,) for d in missing], "recordDate string").coalesce(1).write.mode("append").parquet(
+            os.path.join(table, "complete"))
+    return (spark.read.schema("name string, recordDate string, number long").parquet(os.path.join(table, "rows"))
+                 .where(F.col("recordDate").isin(dates)).select("name", "recordDate", "number"))
+
+
 def growth_backfill_restartable_query(spark: SparkSession, base: str) -> DataFrame:
-    """Category one-day growth for every run date the table covers."""
+    """Category one-day growth for every run date the table covers, continued where an earlier run stopped."""
     snaps = snapshots_table(spark, base)
     first, last = history_run_dates(snaps)
-    return category_growth_on_days(snaps, first, last, FIELD, 1)
+    return backfill_open_dates(spark, snaps, source_dir(spark, "growth-backfill", base), first, last)

@@ -7,21 +7,20 @@ job folder in the session's checkpoint root, and returns the final table
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mooclens.sources.keyed_tables import KeyedTable
 from mooclens.sources.tables import table_path
-from mooclens.storage import job_dir
+from mooclens.storage import source_dir
 from mooclens.streaming import current_tables as ct
 from mooclens.streaming import snapshots as st
 
 
 def _paths(spark: SparkSession, job: str, base: str) -> tuple[str, str]:
     """Table and checkpoint of a job over a folder: the same on each run, so that a later one resumes."""
-    root = job_dir(spark, job, hashlib.sha256(base.encode()).hexdigest()[:16])
+    root = source_dir(spark, job, base)
     return os.path.join(root, "table"), os.path.join(root, "checkpoint")
 
 

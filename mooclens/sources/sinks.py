@@ -11,6 +11,7 @@ not repeat a day keep their own progress records.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
@@ -64,20 +65,24 @@ class JdbcSink(ReportSink):
 
 
 class TableFolderSink(ReportSink):
-    """Each table is a Parquet folder ``{base}/{table}``."""
+    """Each table is a Parquet folder ``{base}/{table}`` with a part for each run that appended to it."""
 
-    def __init__(self, base: str):
-        self.base = base
+    def __init__(self, base: str, run: str | None = None):
+        self.base, self.run = base, run or f"r{uuid.uuid4().hex}"
 
     def path(self, table: str) -> str:
         return os.path.join(self.base, table)
 
     def append(self, df: DataFrame, table: str) -> None:
-        df.write.mode("append").parquet(self.path(table))
+        df.write.mode("append").parquet(os.path.join(self.path(table), f"run={self.run}"))
+
+    def read_run(self, spark: SparkSession, table: str) -> DataFrame:
+        """Only the rows that this run appended."""
+        return spark.read.parquet(os.path.join(self.path(table), f"run={self.run}"))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame | None:
         try:
-            return spark.read.parquet(self.path(table))
+            return spark.read.option("mergeSchema", True).parquet(self.path(table)).drop("run")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None

@@ -8,11 +8,12 @@ because a machine-local folder is not visible to the other executors.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,3 +42,15 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     without it every call gets a fresh folder.
     """
     return os.path.join(checkpoint_root(spark), "mooclens", job, run_id or uuid.uuid4().hex)
+
+
+def source_dir(spark: SparkSession, job: str, base: str) -> str:
+    """A job's folder for one folder of tables: the same on each run, so that later runs find what earlier ones kept."""
+    return job_dir(spark, job, hashlib.sha256(base.encode()).hexdigest()[:16])
+
+
+def stored(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` written to a fresh folder and read back: computed once, and nothing stays in the executors' memory."""
+    path = job_dir(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -172,3 +172,37 @@ def test_jdbc_read_split_on_time_keeps_every_row(spark, odd_dir, n):
                                  options={"preferTimestampNTZ": "true"})
     assert split.rdd.getNumPartitions() == n
     assert split.exceptAll(rows).isEmpty() and rows.exceptAll(split).isEmpty()
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_report_runs_append_to_the_same_table(spark, odd_dir):
+    first, second = gr.category_growth_on_day_query(spark, odd_dir), gr.category_growth_on_day_query(spark, odd_dir)
+    history = gr.category_growth_history_query(spark, odd_dir)
+    table = gr.report_tables(spark, odd_dir).read(spark, "course_analysis.category_per_day_learnNum")
+    assert rows_of(first) == rows_of(second)
+    stored = rows_of(table.select("name", "recordDate", "number"))
+    for report in (first, second, history):
+        for row in rows_of(report.select("name", "recordDate", "number")):
+            stored.remove(row)
+
+
+def test_backfill_keeps_each_date_once_and_continues(spark, small_dir, scratch_dir, monkeypatch):
+    snaps = spark.read.parquet(f"{small_dir}/course_snapshots.parquet")
+    first, last = dt.date(2017, 5, 1), dt.date(2017, 5, 12)
+    rj.backfill_open_dates(spark, snaps, scratch_dir, first, dt.date(2017, 5, 4))
+    computed = []
+    monkeypatch.setattr(rj, "category_growth_on_days", lambda df, a, b, *rest, own=rj.category_growth_on_days: computed.append((a, b)) or own(df, a, b, *rest))
+    for _ in range(2):
+        rows = rj.backfill_open_dates(spark, snaps, scratch_dir, first, last)
+        assert rows_of(rows) == rows_of(growth_rows := rj.category_growth_on_days(snaps, first, last))
+        assert growth_rows.count()
+    assert [c for c in computed if isinstance(c[0], str)] == [("2017-05-05", "2017-05-12")]
+
+
+def test_a_rerun_leaves_earlier_results_readable(spark, odd_dir, small_dir):
+    first = rj.growth_report_idempotent_rerun_query(spark, odd_dir)
+    other, again = rj.growth_report_idempotent_rerun_query(spark, small_dir), rj.growth_report_idempotent_rerun_query(spark, odd_dir)
+    assert rows_of(first) == rows_of(again) != rows_of(other)

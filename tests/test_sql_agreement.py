@@ -9,6 +9,7 @@ from mooclens.plans import feature_jobs as fj
 from mooclens.plans import growth_reports as gr
 from mooclens.plans import report_jobs as rj
 from mooclens.plans import score_jobs as sc
+from mooclens.plans import sql_reports as sr
 from mooclens.plans import stream_jobs as sj
 from mooclens.plans import text_jobs as tj
 
@@ -39,6 +40,9 @@ CASES = {
     "growth_backfill_restartable": (rj.growth_backfill_restartable_query, rj.GROWTH_BACKFILL_RESTARTABLE_SQL),
     "growth_report_idempotent_rerun": (rj.growth_report_idempotent_rerun_query, rj.DAILY_GROWTH_REPORT_RUN_SQL),
     "course_daily_counter_series": (gr.course_daily_counter_series_query, gr.COURSE_DAILY_COUNTER_SERIES_SQL),
+    "growth_subtotals_by_school": (gr.growth_subtotals_by_school_query, gr.GROWTH_SUBTOTALS_BY_SCHOOL_SQL),
+    "as_of_course_growth": (gr.as_of_course_growth_query, gr.AS_OF_COURSE_GROWTH_SQL),
+    "growth_reports_in_sql": (sr.growth_reports_in_sql_query, sr.GROWTH_REPORTS_IN_SQL_SQL),
     "course_id_recovery": (gr.course_id_recovery_query, gr.COURSE_ID_RECOVERY_SQL),
     "student_score_report": (sc.student_score_report_query, sc.STUDENT_SCORE_REPORT_SQL),
     "zh_char_filter": (tj.zh_char_filter_query, tj.ZH_CHAR_FILTER_SQL),

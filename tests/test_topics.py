@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mooclens.operators import topics as tp
 from mooclens.plans import feature_jobs as fj
+from mooclens.plans import growth_reports as gr
 
 VOCABS = [[f"{p}{i}" for i in range(10)] for p in ("alpha", "beta", "gamma")]
 
@@ -93,3 +94,13 @@ def test_idf_counts_pages_without_terms(spark):
     vectors, _ = tp.hashed_vectors(tokens, 16)
     weights = [v for r in tp.tfidf_vectors(vectors).collect() for v in r["features"].values]
     assert weights == [pytest.approx(np.log(4 / 2))]
+
+
+def test_topic_growth_adds_up_to_course_growth(spark, odd_dir):
+    report = fj.topic_growth_report_query(spark, odd_dir).collect()
+    rows = gr.course_growth_on_day_query(spark, odd_dir).collect()
+    assert {0, 1, 2} <= {r.topic for r in report} <= {0, 1, 2, None}
+    assert sum(r.number for r in report) == sum(r.number or 0 for r in rows)
+    assert sum(r.n_courses for r in report) == len({r.courseId for r in rows})
+    assert all(r.terms is None if r.topic is None else len(set(r.terms)) == 10 for r in report)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
