@@ -113,6 +113,7 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length", key_col:
 
     Rows are dealt by ``key_col`` to tasks that each pack their own; a task leaves at most one sequence mostly
     empty for every million rows.  Lengths must lie between 1 and ``capacity``.  An empty table gives none.
+    Columns of ``pieces`` with the names of the two new ones are replaced.
     """
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         next_id, held, rows = TaskContext.get().partitionId() << 36, [], 0

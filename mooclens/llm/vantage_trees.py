@@ -150,7 +150,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, relax: f
     """``query_id, rank, vec_id, score``: the ``k`` rows of ``vectors`` with the largest cosine to each query.
 
     A query's own id is no neighbour; equal scores go by the smaller id. Vectors without a direction (null,
-    zero, or with null or non-finite components) take no part, and vectors meet only those of equal width.
+    zero, or with null or non-finite components) and rows with a null id take no part, and vectors meet only those of
+    equal width.
     Every shard's tree meets every block of queries, and a shard returns ``k`` rows for each query.
     """
     def rows(df: DataFrame) -> DataFrame:
