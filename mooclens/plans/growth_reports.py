@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mooclens.operators import growth, sketches, snapshots
+from mooclens.operators import course_history, growth, sketches, snapshots
 from mooclens.sources.sinks import TableFolderSink, append_if_rows
 from mooclens.sources.tables import read_table
 from mooclens.storage import job_dir, source_dir
@@ -380,3 +380,40 @@ GROUP BY v.id, v.day, v.value
 def as_of_course_growth_query(spark: SparkSession, base: str) -> DataFrame:
     """Growth of every course and day over a day, or over up to three more where crawls are missing."""
     return growth.as_of_course_growth(snapshots_table(spark, base), FIELD, PERIOD_DAYS, tolerance=3)
+
+
+# -- names and cohorts ---------------------------------------------------------------
+
+COURSE_NAME_PERIODS_SQL = f"""
+WITH g AS ({COURSE_DAILY_COUNTER_SERIES_SQL}),
+n AS (SELECT id, CAST(recordDate + INTERVAL 16 HOUR AS DATE) AS day, recordDate AS t, trim(name) AS name
+      FROM course_snapshots WHERE id <> 0 AND name IS NOT NULL),
+e AS (SELECT id, first(name ORDER BY t, name) AS name FROM n GROUP BY id),
+d AS (SELECT g.id, g.day, g.growth, coalesce(first(n.name ORDER BY t DESC, n.name), any_value(e.name)) AS name
+      FROM g LEFT JOIN n ON n.id = g.id AND n.day <= g.day LEFT JOIN e ON e.id = g.id GROUP BY g.id, g.day, g.growth),
+c AS (SELECT *, lag(name) OVER w IS DISTINCT FROM name AS renamed FROM d WINDOW w AS (PARTITION BY id ORDER BY day)),
+p AS (SELECT *, sum(renamed::INT) OVER (PARTITION BY id ORDER BY day) AS period FROM c)
+SELECT id, any_value(name) AS name, min(day) AS first_day, max(day) AS last_day, CAST(coalesce(sum(growth), 0) AS BIGINT) AS growth
+FROM p GROUP BY id, period
+"""
+
+
+def course_name_periods_query(spark: SparkSession, base: str) -> DataFrame:
+    """What each name brought a course: one series, split where the course was renamed."""
+    return course_history.name_periods(snapshots_table(spark, base), FIELD)
+
+
+COURSE_COHORT_GROWTH_SQL = f"""
+WITH g AS ({COURSE_DAILY_COUNTER_SERIES_SQL}),
+p AS (SELECT id, CAST(min(publishTime) AS DATE) AS published FROM course_snapshots WHERE id <> 0 GROUP BY id),
+w AS (SELECT id, date_trunc('month', published) AS cohort, (day - published) // 7 AS week, growth
+      FROM g JOIN p USING (id) WHERE growth IS NOT NULL AND day >= published)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(week AS INTEGER) AS week, count(DISTINCT id) AS n_courses,
+       CAST(sum(growth) AS BIGINT) AS growth, sum(growth) / count(DISTINCT id) AS mean_growth
+FROM w GROUP BY ALL
+"""
+
+
+def course_cohort_growth_query(spark: SparkSession, base: str) -> DataFrame:
+    """How new courses take off: growth by week since publication, for each month of publication."""
+    return course_history.cohort_growth(snapshots_table(spark, base), FIELD)

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mooclens.operators import sketches
 from mooclens.sources.keyed_tables import KeyedTable
 from mooclens.sources.tables import table_path
 from mooclens.storage import source_dir
@@ -81,3 +82,13 @@ def streaming_new_course_growth_query(spark: SparkSession, base: str) -> DataFra
     target, checkpoint = _paths(spark, "streaming_new_course_growth", base)
     ct.keep_new_course_growth(_source(spark, base, "course_snapshots"), target, checkpoint).awaitTermination()
     return ct.new_course_growth(spark, target)
+
+
+def active_courses_in_day_ranges_query(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct courses per category in the 7 and 31 days up to each day, from stored daily sketches.
+
+    New snapshots are added to the sketches first; those counted in an earlier run are not read again.
+    """
+    target, checkpoint = _paths(spark, "active_courses_in_day_ranges", base)
+    ct.keep_course_sketches(_source(spark, base, "course_snapshots"), target, checkpoint).awaitTermination()
+    return sketches.active_courses_in_ranges(KeyedTable(spark, target).rows())

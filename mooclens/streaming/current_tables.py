@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mooclens.functions.dates import NEW_COURSE_DAYS, business_day, format_day
 from mooclens.operators.pages import scrub_update
+from mooclens.operators.sketches import course_sketches
 from mooclens.sources.keyed_tables import KeyedTable
 
 
@@ -89,3 +90,16 @@ def new_course_growth(spark: SparkSession, path: str) -> DataFrame:
     return rows.where(F.col("run") <= F.date_add(F.lit(latest), 1)).select(
         F.col("id").alias("courseId"), F.col("name").alias("courseName"), format_day(F.col("run")).alias("recordDate"),
         F.abs("total").alias("number"))
+
+
+# -- courses seen per day ----------------------------------------------------------
+
+def keep_course_sketches(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep one sketch of the courses seen for each category and business day; a late snapshot joins that of its own day.
+
+    Snapshots are read once, as they arrive. The table at ``path`` answers any range of days through
+    :func:`~mooclens.operators.sketches.active_courses_in_ranges`.
+    """
+    both = F.coalesce(F.hll_union("stored.courses", "patch.courses"), "patch.courses")  # a new day has no stored sketch
+    return merge_batches(stream, course_sketches, path, checkpoint, ["mainTag", "day"], part_by=["day"],
+                         values={"courses": both}, available_now=available_now)
