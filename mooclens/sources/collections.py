@@ -69,6 +69,38 @@ def load_collection(spark: SparkSession, path: str | None, fmt: str = "json", de
     return df.cache() if cache else df
 
 
+def load_documents(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """``doc``: each JSON document of a collection as a variant, so every value keeps the type it has in its document.
+
+    An inferred schema gives a field one type and turns or drops values of others. Read a field with
+    ``try_variant_get(doc, '$.field', 'bigint')``. Lines that are no JSON have a null ``doc``.
+    """
+    return spark.read.options(**(options or {})).option("singleVariantColumn", "doc").json(path)
+
+
+# Kinds of values in documents, by the beginning of the type that Spark reports for them.
+VALUE_KINDS = {"BIGINT": "number", "DECIMAL": "number", "DOUBLE": "number", "STRING": "text", "ARRAY": "list",
+               "OBJECT": "object", "BOOLEAN": "boolean"}
+
+
+def field_types(docs: DataFrame, time_field: str) -> DataFrame:
+    """``field, type, n_documents, n_values, first_day, last_day``: the types each field of ``docs`` had, and when.
+
+    Missing and null fields count nowhere. Values compare exactly, within their type. The days are those of
+    ``time_field``, a time written as text; documents without a readable one count, but set no day. Equal values are
+    combined before they move, so a value that most documents share is no burden.
+    """
+    day = F.try_variant_get("doc", f"$.{time_field}", "string").try_cast("date").alias("day")
+    fields = docs.select("doc", day).lateralJoin(docs.sparkSession.tvf.variant_explode(F.col("doc").outer()))
+    found = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    kinds = F.create_map(*[F.lit(x) for pair in VALUE_KINDS.items() for x in pair])
+    values = (fields.select(F.col("key").alias("field"), kinds[found].alias("type"), F.to_json("value").alias("value"), "day")
+                    .where(F.col("type").isNotNull()).groupBy("field", "type", "value")
+                    .agg(F.count("*").alias("n"), F.min("day").alias("first_day"), F.max("day").alias("last_day")))
+    return values.groupBy("field", "type").agg(F.sum("n").alias("n_documents"), F.count("*").alias("n_values"),
+                                               F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+
+
 def overwrite_collection(df: DataFrame, path: str | None, fmt: str = "json",
                          options: Mapping[str, str] | None = None) -> None:
     """Replace a collection's contents with ``df``."""
