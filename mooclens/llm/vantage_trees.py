@@ -123,26 +123,46 @@ class VantageTree:
                 yield int(query_ids[a]), i, s
 
 
-def _packed(rows: DataFrame, size: int, pack) -> DataFrame:
-    """Rows ``id, vector`` as one row ``width, data`` for up to ``size`` vectors of equal width."""
+def _query_blocks(rows: DataFrame) -> DataFrame:
+    """Rows ``id, vector`` as rows ``block`` of up to ``BLOCK_QUERIES`` vectors of equal width."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
 
         def out(width: int) -> pa.RecordBatch:
             ids, vectors = zip(*held.pop(width))
-            data = pickle.dumps(pack(np.array(ids, np.int64), np.array(vectors)), protocol=5)
-            return pa.RecordBatch.from_arrays([pa.array([width], pa.int32()), pa.array([data], pa.binary())], names=["width", "data"])
+            data = pickle.dumps((np.array(ids, np.int64), np.array(vectors)), protocol=5)
+            return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], names=["block"])
 
         for batch in batches:
             for i, v in zip(batch.column(0).to_pylist(), batch.column(1).to_numpy(zero_copy_only=False)):
                 own = held.setdefault(len(v), [])
                 own.append((i, v))
-                if len(own) == size:
+                if len(own) == BLOCK_QUERIES:
                     yield out(len(v))
         for width in list(held):
             yield out(width)
 
-    return rows.mapInArrow(run, "width int, data binary")
+    return rows.mapInArrow(run, "block binary")
+
+
+def _search_shards(rows: Iterator[tuple], k: int, relax: float) -> Iterator[list[tuple[int, int, float]]]:
+    """What each query block finds in its shard; rows ``shard, block, id, vector`` hold a shard's vectors before its blocks."""
+    held: dict[int, list] = {}
+    trees: dict[int, VantageTree] = {}
+    current = None
+    for shard, block, i, vector in rows:
+        if shard != current:
+            current, held, trees = shard, {}, {}
+        if block is None:
+            held.setdefault(len(vector), []).append((i, vector))
+            continue
+        ids, queries = pickle.loads(block)
+        width = queries.shape[1]
+        if width in held:
+            own, vectors = zip(*held.pop(width))
+            trees[width] = VantageTree(np.array(own, np.int64), np.array(vectors))
+        if width in trees:
+            yield list(trees[width].search(queries.astype(np.float64), ids, k, relax))
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, relax: float = 1.0, id_col: str = "vec_id",
@@ -152,26 +172,28 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, relax: f
     A query's own id is no neighbour; equal scores go by the smaller id. Vectors without a direction (null,
     zero, or with null or non-finite components) and rows with a null id take no part, and vectors meet only those of
     equal width.
-    Every shard's tree meets every block of queries, and a shard returns ``k`` rows for each query.
+    Every vector moves once, to its shard, whose tree then reads the blocks of queries one by one; a shard returns
+    ``k`` rows for each query. ``vectors`` are counted first, which sets the number of shards.
     """
     def rows(df: DataFrame) -> DataFrame:
         return df.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector")).where(
             F.col("id").isNotNull() & usable("vector"))
 
-    trees = _packed(rows(vectors), SHARD_VECTORS, VantageTree).withColumnRenamed("data", "tree")
-    blocks = _packed(rows(queries), BLOCK_QUERIES, lambda ids, own: (ids, own)).withColumnRenamed("data", "queries")
+    shards = vectors.count() // SHARD_VECTORS + 1
+    own = rows(vectors).select(F.pmod(F.xxhash64("id", "vector"), F.lit(shards)).alias("shard"), F.lit(None).cast("binary").alias("block"),
+                               "id", "vector")
+    blocks = _query_blocks(rows(queries)).select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1).cast("bigint"))).alias("shard"), "block")
+    dealt = own.unionByName(blocks, allowMissingColumns=True).repartition("shard").sortWithinPartitions("shard", F.col("block").isNotNull())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tree, block in zip(batch.column(0), batch.column(1)):
-                ids, own = pickle.loads(block.as_py())
-                found = list(pickle.loads(tree.as_py()).search(own.astype(np.float64), ids, k, relax))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[c] for r in found], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
-                    names=["query_id", "vec_id", "score"])
-
-    pairs = trees.join(blocks, "width").select("tree", "queries").repartition(F.xxhash64("tree", "queries"))
-    found = pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+        each = (row for batch in batches for row in zip(batch.column(0).to_pylist(), (b.as_py() for b in batch.column(1)),
+                                                        batch.column(2).to_pylist(), batch.column(3).to_numpy(zero_copy_only=False)))
+        for found in _search_shards(each, k, relax):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[c] for r in found], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
+                names=["query_id", "vec_id", "score"])
+
+    found = dealt.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
                  .select("query_id", "rank", "vec_id", "score"))

@@ -138,6 +138,7 @@ def test_large_blocks_are_compared_in_parts(spark, monkeypatch):
 @pytest.mark.parametrize("relax, least", [(1.0, 1.0), (1.5, 0.5)])
 def test_nearest_vectors(spark, relax, least, monkeypatch):
     monkeypatch.setattr(vantage_trees, "LEAF", 16)
+    monkeypatch.setattr(vantage_trees, "SHARD_VECTORS", 200)
     rng = np.random.default_rng(2)
     vectors = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(600, 8)).astype(np.float32))]
     vectors += [(1000 + i, vectors[0][1]) for i in range(9)]
