@@ -4,16 +4,19 @@ The encoder reads the merge list of a ``tokenizers`` JSON file.  Replacing what
 change earlier tokens only through a chain of merges of rising rank; the longest such chain is the merge
 list's *sufficient lookahead*.  A token that ends at least that far before the end of the bytes read so far
 is stable and is emitted, so a unit of any length is encoded in windows of constant size.  Many short units
-are merged together as arrays, one merge round at a time, and the ids of frequent words are remembered.
+are merged together as arrays, one merge round at a time; a long one keeps its neighbouring pairs in a heap.
+The ids of frequent words are remembered.
 
-Ids equal those of ``Tokenizer.encode(text, add_special_tokens=False)``.  Text that the two supported file
-layouts do not define plainly (contractions, unusual scripts, control characters, special tokens) is handed
-to the ``tokenizers`` library itself, word by word where possible.
+Ids equal those of ``Tokenizer.encode(text, add_special_tokens=False)``.  Where the supported file layouts don't
+cut a word plainly (contractions, scripts beyond Latin, control characters), the ``tokenizers`` library's normalizer
+and pre-tokenizer cut it into units, which are merged here like all others.  Only texts that hold the string of a
+special token, or separators that Python and the files treat differently, are encoded by the library as a whole.
 """
 
 from __future__ import annotations
 
 import codecs
+import heapq
 import json
 import re
 import unicodedata
@@ -37,6 +40,8 @@ SPACED_WORD = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 UNUSUAL_SPACES = [c for c in SPACES if c not in " \n"]
 SEPARATORS = ["\x1c", "\x1d", "\x1e", "\x1f"]  # str.split() splits here, the tokenizer files do not
 BATCH_CHARS = 1 << 20
+# Units of more bytes are merged one by one: merging in rounds takes as many rounds as the longest unit has merges.
+LONG_UNIT = 48
 
 
 def byte_characters() -> list[str]:
@@ -67,6 +72,7 @@ class MergeList:
                 slot = (slot + 1) & ((1 << self.bits) - 1)
             if self.keys[slot] == -1:
                 self.keys[slot], self.ranks[slot] = key, rank
+        self.rank_of = dict(zip(reversed(keys.tolist()), range(len(pairs) - 1, -1, -1)))
         self.n_bytes = {i: len(t.removesuffix(suffix)) for t, i in vocab.items()}
         self.lookahead = self._sufficient_lookahead(left.tolist(), right.tolist())
 
@@ -127,6 +133,33 @@ class MergeList:
         return ids[order], unit[order]
 
 
+    def merge_long(self, ids: np.ndarray) -> np.ndarray:
+        """Apply all merges to one unit, in time that grows with its length: lowest rank first, then from the left."""
+        token, n = ids.tolist(), len(ids)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        ranks = self.rank(ids[:-1], ids[1:])
+        found = np.flatnonzero(ranks != NO_MERGE)
+        heap = (ranks[found].astype(np.int64) << 32 | found).tolist()
+        heapq.heapify(heap)
+        rank_of, merged = self.rank_of.get, self.merged
+        while heap:
+            entry = heapq.heappop(heap)
+            rank, at = entry >> 32, entry & 0xFFFFFFFF
+            right = after[at]
+            if token[at] < 0 or right >= n or rank_of(token[at] << 32 | token[right]) != rank:
+                continue  # one of the pair has been merged since
+            token[at], token[right] = int(merged[rank]), -1
+            after[at] = right = after[right]
+            if right < n:
+                before[right] = at
+                if (new := rank_of(token[at] << 32 | token[right])) is not None:
+                    heapq.heappush(heap, new << 32 | at)
+            left = before[at]
+            if left >= 0 and (new := rank_of(token[left] << 32 | token[at])) is not None:
+                heapq.heappush(heap, new << 32 | left)
+        return np.array([t for t in token if t >= 0], np.int32)
+
+
 class Transducer:
     """Encodes texts to ids by the merge list of a tokenizer file."""
 
@@ -142,6 +175,8 @@ class Transducer:
         self.window = 4 * self.merges.lookahead
         lengths = self.merges.n_bytes | {t["id"]: len(t["content"].encode()) for t in spec["added_tokens"]}
         self.token_bytes = np.array([lengths.get(i, 0) for i in range(max(lengths) + 1)], np.int64)
+        self.byte_of = np.zeros(512, np.int64)
+        self.byte_of[[ord(c) for c in byte_characters()]] = np.arange(256)
         self.remembered_words = remembered_words
         self.known: dict[str, bytes] = {}
         kind = [unicodedata.category(chr(c))[0] for c in range(PLAIN_LIMIT)]
@@ -198,16 +233,24 @@ class Transducer:
         fine = self.plain[np.minimum(code, PLAIN_LIMIT)]
         fine[start[np.array(lead) == 1]] = True
         plain = np.logical_and.reduceat(fine, start)
-        for i in np.flatnonzero(~plain):
-            out[i] = self._by_library(words[i])
-        at = np.flatnonzero(plain)
-        if len(at):
-            for i, ids in zip(at.tolist(), self._encode_plain([words[i] for i in at])):
-                out[i] = ids
+        for chosen, cut in ((plain, self._plain_units), (~plain, self._library_units)):
+            at = np.flatnonzero(chosen).tolist()
+            if at:
+                for i, ids in zip(at, self._merge_units(len(at), *cut([words[i] for i in at]))):
+                    out[i] = ids
         return out
 
-    def _encode_plain(self, words: list[str]) -> list[bytes]:
-        """Words of plain characters, after at most one space or line feed: cut into units and merge them together."""
+    def _library_units(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of any words, the unit of each byte and the word of each unit, as the library cuts them."""
+        normal, cutter = self.library.normalizer, self.library.pre_tokenizer
+        pieces = [(n, piece) for n, word in enumerate(words)
+                  for piece, _ in cutter.pre_tokenize_str(normal.normalize_str(word) if normal else word) if piece]
+        code = np.frombuffer("".join(piece for _, piece in pieces).encode("utf-32-le"), np.uint32)
+        unit = np.repeat(np.arange(len(pieces)), [len(piece) for _, piece in pieces])
+        return self.byte_of[code], unit, np.array([n for n, _ in pieces], np.int64)
+
+    def _plain_units(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for words of plain characters, after at most one space or line feed, cut all at once."""
         text = "".join(words)
         if self.by_word:
             text = text.lower()
@@ -225,22 +268,29 @@ class Transducer:
         n_bytes = np.where(code < 0x80, 1, 2)
         unit = np.repeat(np.cumsum(new_unit) - 1, n_bytes)
         raw = np.frombuffer(text.encode(), np.uint8)
+        return raw, unit, (np.cumsum(first) - 1)[new_unit]
+
+    def _merge_units(self, n_words: int, raw: np.ndarray, unit: np.ndarray, word_of_unit: np.ndarray) -> list[bytes]:
+        """The ids of each word, from its bytes and units."""
+        if not len(raw):
+            return [b""] * n_words
         last = np.append(unit[1:] != unit[:-1], True)
         ids = np.where(last, self.merges.final[raw], self.merges.inner[raw])
-        word_of_unit = (np.cumsum(first) - 1)[new_unit]
         size = np.bincount(unit)
-        if size.max() <= self.window:
-            ids, unit = self.merges.merge(ids, unit)
-        else:
-            short = (size <= self.window)[unit]
+        long = np.flatnonzero(size > LONG_UNIT)
+        if len(long):
+            short = (size <= LONG_UNIT)[unit]
             parts = [self.merges.merge(ids[short], unit[short])]
-            for u in np.flatnonzero(size > self.window):
-                tokens = np.concatenate(list(self.stream(ids[unit == u])))
+            begin = np.cumsum(size) - size
+            for u in long.tolist():
+                tokens = np.concatenate(list(self.stream(ids[begin[u]:begin[u] + size[u]])))
                 parts.append((tokens, np.full(len(tokens), u)))
             ids, unit = (np.concatenate(x) for x in zip(*parts))
             order = np.argsort(unit, kind="stable")
             ids, unit = ids[order], unit[order]
-        ends = np.cumsum(np.bincount(word_of_unit[unit], minlength=len(words))) * 4
+        else:
+            ids, unit = self.merges.merge(ids, unit)
+        ends = np.cumsum(np.bincount(word_of_unit[unit], minlength=n_words)) * 4
         packed = ids.astype("<u4").tobytes()
         return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
@@ -249,7 +299,7 @@ class Transducer:
         at = 0
         while at < len(symbols):
             window = symbols[at:at + self.window]
-            tokens, _ = self.merges.merge(window, np.zeros(len(window), np.int64))
+            tokens = self.merges.merge_long(window)
             if at + len(window) < len(symbols):
                 tokens = tokens[np.cumsum(self.token_bytes[tokens]) <= len(window) - self.merges.lookahead]
             yield tokens

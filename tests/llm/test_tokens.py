@@ -39,6 +39,20 @@ def test_windows_give_the_same_tokens_as_one_reading(tokenizers_dir, file):
     assert next(encoder.encode([text])) == encoder._by_library(text)
 
 
+@pytest.mark.parametrize("file", FILES)
+def test_all_scripts_and_long_words_go_through_the_merge_list(tokenizers_dir, file, monkeypatch):
+    path = os.path.join(tokenizers_dir, file)
+    encoder, library = bpe.Transducer(path), Tokenizer.from_file(path)
+    monkeypatch.setattr(encoder, "_by_library", None)  # a text handed to the library would fail
+    rng = np.random.default_rng(5)
+    letters = list("etaoinshrdlu")
+    texts = ["don't WE'LL they've 'tis rock'n'roll ''", "Το πλάτος της θάλασσας", "我们在这里学习，不是吗？" * 200, "Съешь ещё этих\u00a0булок", "e\u0301 ﬁ İ \u200b 👩‍🚀 x\u0300",
+             "".join(rng.choice(letters, 20_000)), " ".join("".join(rng.choice(letters, n)) for n in range(1, 700, 9)), "a" * 5000, "العربية" * 90]
+    texts += ["".join(rng.choice(list("ab'’ \nßжλ中7²-_é"), 60)) for _ in range(300)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text[:80]
+
+
 def test_token_files_round_trip(spark, odd_texts, tokenizers_dir, scratch_dir):
     path = os.path.join(tokenizers_dir, FILES[0])
     token_files.write_token_files(odd_texts, f"{scratch_dir}/tokens", path, end_id=1)
