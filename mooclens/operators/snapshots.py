@@ -120,3 +120,34 @@ def recover_course_ids(df: DataFrame) -> DataFrame:
     columns = [c for c in df.columns if c != "id"]
     found = lost.select(F.coalesce("known", "id").alias("id"), *columns, F.col("known").isNotNull().alias("recovered"))
     return df.where("id != 0 OR id IS NULL").select("id", *columns, F.lit(False).alias("recovered")).unionByName(found)
+
+
+def repair_counter_falls(df: DataFrame, field: str = "learnNum", days: int = 7, ts_col: str = "recordDate") -> DataFrame:
+    """Every row plus ``repaired``; a counter read too low for a short time gets the value it had before it fell.
+
+    Of the course's other rows at most ``days`` x 24 hours away, take the largest later value, and the largest earlier
+    one not above it.  That earlier value replaces a smaller one.  So a lasting fall stays, and so does a single value
+    too high.  All comparisons use the values as stored.  Rows without a course id (0, null), time or counter stay as they are.
+
+    Only a fall needs the earlier values themselves, and falls are rare, so the window keeps two numbers for each row.  Rows
+    without an id, which may be very many, don't take part in it.
+    """
+    known = F.coalesce((F.col("id") != 0) & F.col(ts_col).isNotNull() & F.col(field).isNotNull(), F.lit(False))
+    seen = df.where(known).select("id", F.col(ts_col).alias("at"), F.col(field).alias("value")).distinct()
+    frame = "OVER (PARTITION BY id ORDER BY at RANGE BETWEEN {} AND {})"
+    step, span = "INTERVAL '0 00:00:00.000001' DAY TO SECOND", f"INTERVAL '{int(days)} 00:00:00' DAY TO SECOND"
+    falls = seen.select(
+        "*", F.expr("max(value) " + frame.format(f"{span} PRECEDING", f"{step} PRECEDING")).alias("before"),
+        F.expr("max(value) " + frame.format(f"{step} FOLLOWING", f"{span} FOLLOWING")).alias("after"),
+    ).where("before > value AND after > value")
+    earlier = seen.select(F.col("id").alias("course"), F.col("at").alias("then"), F.col("value").alias("was"))
+    near = ((F.col("id") == F.col("course")) & (F.col("then") < F.col("at")) & (F.col("then") >= F.col("at") - F.expr(span))
+            & F.col("was").between(F.col("value"), F.col("after")))
+    repairs = (falls.join(earlier, near).groupBy("id", "at", "value").agg(F.max("was").alias("was")).where("was > value")
+                    .select(F.struct("id", "at", "value").alias("fall"), "was"))
+    row, was = {c: F.col(f"row.`{c}`") for c in df.columns}, F.col("repair.was")
+    own = F.struct(row["id"], row[ts_col].alias("at"), row[field].alias("value"))
+    joined = df.where(known).alias("row").join(repairs.alias("repair"), own == F.col("repair.fall"), "left")
+    values = [F.coalesce(was, column).alias(c) if c == field else column for c, column in row.items()]
+    return (joined.select(*values, was.isNotNull().alias("repaired"))
+                  .unionByName(df.where(~known).withColumn("repaired", F.lit(False))))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mooclens.operators import course_history, growth, sketches, snapshots
 from mooclens.sources.sinks import TableFolderSink, append_if_rows
-from mooclens.sources.tables import read_table
+from mooclens.sources.tables import read_table, table_path
 from mooclens.storage import job_dir, source_dir
 
 # Parameters of the report runs: the counter analysed, the comparison
@@ -417,3 +417,24 @@ FROM w GROUP BY ALL
 def course_cohort_growth_query(spark: SparkSession, base: str) -> DataFrame:
     """How new courses take off: growth by week since publication, for each month of publication."""
     return course_history.cohort_growth(snapshots_table(spark, base), FIELD)
+
+
+REPAIR_DAYS = 7
+
+COUNTER_FALL_REPAIR_SQL = f"""
+WITH k AS (SELECT DISTINCT id, recordDate AS t, learnNum AS v FROM course_snapshots WHERE id <> 0 AND learnNum IS NOT NULL),
+l AS (SELECT k.id, k.t, k.v, max(o.v) AS after
+      FROM k JOIN k o ON o.id = k.id AND o.t > k.t AND o.t <= k.t + INTERVAL {REPAIR_DAYS} DAY GROUP BY ALL),
+r AS (SELECT l.id, l.t, l.v, max(o.v) AS was
+      FROM l JOIN k o ON o.id = l.id AND o.t < l.t AND o.t >= l.t - INTERVAL {REPAIR_DAYS} DAY AND o.v <= l.after GROUP BY ALL)
+SELECT s.id, name, mainTag, school, recordDate, publishTime, coalesce(was, learnNum) AS learnNum, likes, was IS NOT NULL AS repaired
+FROM course_snapshots s LEFT JOIN r ON r.id = s.id AND r.t = s.recordDate AND r.v = s.learnNum AND r.was > r.v
+"""
+
+
+def counter_fall_repair_query(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshots without short falls of the counter, stored as a table of their own that every growth report can read."""
+    folder = job_dir(spark, "repaired-snapshots")
+    repaired = snapshots.repair_counter_falls(snapshots_table(spark, base), FIELD, REPAIR_DAYS)
+    repaired.select(*snapshots.SNAPSHOT_COLUMNS, "repaired").write.parquet(table_path(folder, "course_snapshots"))
+    return snapshots_table(spark, folder)

@@ -22,3 +22,8 @@ def student_score_report_query(spark: SparkSession, base: str) -> DataFrame:
     students, scores = read_table(spark, base, "students"), read_table(spark, base, "scores")
     sc.scores_of_unknown_students(students, scores).write.parquet(job_dir(spark, "unknown-student-scores"))
     return sc.student_report(students, scores)
+
+
+def courses_taken_together_query(spark: SparkSession, base: str) -> DataFrame:
+    """Rules for suggesting a next course: what at least 30 % of the students who took the same courses take as well."""
+    return sc.taken_together(read_table(spark, base, "scores"), min_support=0.01, min_confidence=0.3)

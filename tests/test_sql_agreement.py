@@ -44,6 +44,7 @@ CASES = {
     "as_of_course_growth": (gr.as_of_course_growth_query, gr.AS_OF_COURSE_GROWTH_SQL),
     "course_name_periods": (gr.course_name_periods_query, gr.COURSE_NAME_PERIODS_SQL),
     "course_cohort_growth": (gr.course_cohort_growth_query, gr.COURSE_COHORT_GROWTH_SQL),
+    "counter_fall_repair": (gr.counter_fall_repair_query, gr.COUNTER_FALL_REPAIR_SQL),
     "growth_reports_in_sql": (sr.growth_reports_in_sql_query, sr.GROWTH_REPORTS_IN_SQL_SQL),
     "course_id_recovery": (gr.course_id_recovery_query, gr.COURSE_ID_RECOVERY_SQL),
     "student_score_report": (sc.student_score_report_query, sc.STUDENT_SCORE_REPORT_SQL),
