@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mooclens.functions import text as tx
 from mooclens.operators import tokens as tk
+from mooclens.operators.page_categories import course_categories, predict_categories
 from mooclens.operators.pages import clean_stored_pages, replace_with_rules, scrub_diff
 from mooclens.operators.probable_words import most_probable_words
 from mooclens.operators.related import related_items
@@ -122,6 +123,13 @@ def related_courses_query(spark: SparkSession, base: str) -> DataFrame:
         F.col("item").alias("course_id"), "rank", F.col("related").alias("related_id"), "similarity")
 
 
+def page_category_from_text_query(spark: SparkSession, base: str) -> DataFrame:
+    """The category that each page's text speaks for, learned from the pages of other courses."""
+    pages = pages_table(spark, base, ("_id", "course_id", "title", "html"))
+    categories = course_categories(read_table(spark, base, "course_snapshots", ["id", "mainTag"]))
+    return predict_categories(pages, categories)
+
+
 # -- token filters -----------------------------------------------------------
 
 DEFAULT_STOP_WORD_REMOVAL_SQL = f"""
