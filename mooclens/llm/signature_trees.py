@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,7 +42,7 @@ def size_bands(percent: int, largest: int = 1 << 40) -> np.ndarray:
     """Lower edges of bands of set sizes; sizes that can be similar lie in one band or in neighbouring ones."""
     edges = [1]
     while edges[-1] <= largest:
-        edges.append(edges[-1] * 100 // percent * 100 // percent + 1)
+        edges.append(edges[-1] * 100 // percent + 1)
     return np.array(edges)
 
 
@@ -60,7 +61,8 @@ def segment_keys(shingles: np.ndarray, percent: int, edges: np.ndarray) -> np.nd
         differing = (100 - percent) * (small + large) // (100 + percent)
         if not differing:
             continue
-        segments = differing + 5 + differing // 20
+        # more than are empty in nearly all sets, since unrelated sets meet by an empty segment
+        segments = differing + 5 + differing // 20 + math.isqrt(differing)
         own = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
         content, place = np.add.reduceat(mix(shingles), first), own[first]
@@ -110,8 +112,11 @@ def may_be_similar(one: tuple, other: tuple, percent: int) -> np.ndarray:
     return similar(np.minimum(most, np.minimum(one[2], other[2])), one[1], other[1], percent)
 
 
-def close_pairs(bits: np.ndarray, sizes: np.ndarray, root: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows that may be similar and have different ``root``, by a dual traversal of their signature tree."""
+def close_pairs(bits: np.ndarray, sizes: np.ndarray, root: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows that may be similar and have different ``root``, by a dual traversal of their signature tree.
+
+    Few pairs are held at a time, however many there are, and go down to the leaves before the next ones.
+    """
     hidden = sizes - np.bitwise_count(bits).sum(1, dtype=np.int64)  # shingles that share a bit with another
     levels = [(bits, sizes, sizes, hidden, root)]
     while len(levels[-1][0]) > 1:
@@ -121,23 +126,23 @@ def close_pairs(bits: np.ndarray, sizes: np.ndarray, root: np.ndarray, percent:
         levels.append((np.bitwise_or.reduceat(bits, pair), np.minimum.reduceat(low, pair), np.maximum.reduceat(high, pair),
                        np.maximum.reduceat(hidden, pair), np.where(same & (root[pair] >= 0), root[pair], -1)))
 
-    left, right = np.zeros(1, np.int64), np.zeros(1, np.int64)
-    for depth in range(len(levels) - 1, -1, -1):
-        if depth < len(levels) - 1:
-            left, right = (np.concatenate(x) for x in zip(*((2 * left + a, 2 * right + b) for a in (0, 1) for b in (0, 1))))
-            inside = (left <= right) & (right < len(levels[depth][0]))
-            left, right = left[inside], right[inside]
-        bits, low, high, _, root = levels[depth]
+    step = max(1, BITMAP_BYTES // (8 * (16 + bits.shape[1])))  # a pair's places and sizes take memory too
+    waiting = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+    while waiting:
+        depth, left, right = waiting.pop()
+        _, low, high, _, root = levels[depth]
         apart = (root[left] != root[right]) | (root[left] < 0)
         close = (100 * high[left] >= percent * low[right]) & (100 * high[right] >= percent * low[left])
         left, right = left[apart & close], right[apart & close]
-        keep, step = [np.zeros(0, bool)], max(1, BITMAP_BYTES // (8 * bits.shape[1]))
-        for at in range(0, len(left), step):
-            a, b = (tuple(x[own[at:at + step]] for x in levels[depth]) for own in (left, right))
-            keep.append(may_be_similar(a, b, percent))
-        keep = np.concatenate(keep)
+        keep = may_be_similar(*(tuple(x[own] for x in levels[depth]) for own in (left, right)), percent)
         left, right = left[keep], right[keep]
-    return left, right
+        if not depth:
+            yield left, right
+        elif len(left):
+            left, right = (np.concatenate(x) for x in zip(*((2 * left + a, 2 * right + b) for a in (0, 1) for b in (0, 1))))
+            inside = (left <= right) & (right < len(levels[depth - 1][0]))
+            left, right = left[inside], right[inside]
+            waiting += [(depth - 1, left[at:at + step], right[at:at + step]) for at in range(0, len(left), step)]
 
 
 def have_partners(bitmaps: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -149,8 +154,8 @@ def have_partners(bitmaps: list[np.ndarray], sizes: np.ndarray, percent: int) ->
     nodes = (bits, own, own, own - np.bitwise_count(bits).sum(1, dtype=np.int64))
     next_to = may_be_similar(tuple(x[:-1] for x in nodes), tuple(x[1:] for x in nodes), percent)
     found = np.append(next_to, False) | np.append(False, next_to)
-    left, right = close_pairs(bits, own, np.where(found, 0, np.arange(1, len(own) + 1)), percent)
-    found[left] = found[right] = True
+    for left, right in close_pairs(bits, own, np.where(found, 0, np.arange(1, len(own) + 1)), percent):
+        found[left] = found[right] = True
     out = np.empty(len(own), bool)
     out[order] = found
     return out
@@ -166,17 +171,18 @@ def connect_block(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> n
 
     order = np.lexsort((sizes, [s[0] for s in sets]))  # near copies mostly share their smallest hash
     n_bits = max(64, 1 << int(2 * sizes.max() - 1).bit_length())
-    left, right = close_pairs(np.stack([bitmap(sets[i], n_bits) for i in order]), sizes[order], roots.root[order], percent)
-    by_left = np.argsort(left, kind="stable")
-    left, right = order[left[by_left]], order[right[by_left]]
-    edges = np.flatnonzero(np.append(True, left[1:] != left[:-1])).tolist() if len(left) else []
-    for a, b in zip(edges, [*edges[1:], len(left)]):
-        i = int(left[a])
-        others = right[a:b][roots.root[right[a:b]] != roots.root[i]]
-        if len(others):
-            shared = overlaps(sets[i], [sets[j] for j in others])
-            for j in others[similar(shared, sizes[i], sizes[others], percent)]:
-                roots.connect(i, int(j))
+    bits = np.stack([bitmap(sets[i], n_bits) for i in order])
+    for left, right in close_pairs(bits, sizes[order], roots.root[order], percent):
+        by_left = np.argsort(left, kind="stable")
+        left, right = order[left[by_left]], order[right[by_left]]
+        edges = np.flatnonzero(np.append(True, left[1:] != left[:-1])).tolist() if len(left) else []
+        for a, b in zip(edges, [*edges[1:], len(left)]):
+            i = int(left[a])
+            others = right[a:b][roots.root[right[a:b]] != roots.root[i]]
+            if len(others):
+                shared = overlaps(sets[i], [sets[j] for j in others])
+                for j in others[similar(shared, sizes[i], sizes[others], percent)]:
+                    roots.connect(i, int(j))
     return roots.root
 
 

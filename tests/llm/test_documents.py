@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -218,3 +219,21 @@ def test_pipeline_decides_by_row_whatever_the_ids(spark, small_dir):
     assert Counter(map(tuple, good.collect())) == Counter(r for r in rows if r[1] != "too short")
     left = corpus_pipeline.drop_near_duplicates(spark, good, small_dir)
     assert Counter(map(tuple, left.collect())) == Counter({r for r in rows if r[1] != "too short"} - {(None, prose("four"))})
+
+
+def test_unrelated_texts_hardly_meet():
+    rng, edges = np.random.default_rng(3), signature_trees.size_bands(80)
+    sets = [np.unique(rng.integers(0, 1 << 64, n, dtype=np.uint64)) for n in range(250, 750) for _ in range(4)]
+    keys = np.concatenate([np.unique(signature_trees.segment_keys(s, 80, edges)) for s in sets])
+    assert np.unique(keys, return_counts=True)[1].max() < 10  # of 2,000 texts
+
+
+def test_memory_of_a_block_does_not_grow_with_its_pairs():
+    rng = np.random.default_rng(4)
+    bits = np.full((4000, 4), (1 << 64) - 1, np.uint64)  # so full that they tell no two sets apart
+    tracemalloc.start()
+    pairs = sum(len(left) for left, _ in signature_trees.close_pairs(bits, rng.integers(290, 300, 4000), np.arange(4000), 80))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs == 4000 * 3999 // 2
+    assert most < 150e6  # all pairs at once take over 500 MB
