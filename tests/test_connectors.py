@@ -49,6 +49,7 @@ def test_declared_scan_of_json_collection(spark, scratch_dir):
     df = coll.load_collection(spark, path, "json", "html title", cache=True)
     assert df.columns == ["html", "title"]
     assert sorted(df.collect(), key=lambda r: r.html) == sorted([("<p>a</p>", "t"), ("b", None)])
+    df.unpersist()
     inferred = coll.load_collection(spark, path, "json")
     assert set(inferred.columns) == {"_id", "html", "title", "extra"}
 

@@ -21,7 +21,7 @@ def planted(spark):
     for t, vocab in enumerate(VOCABS):
         for d in range(30):
             rows.append((f"d{t}_{d}", [vocab[i] for i in rng.randint(0, 10, size=60)]))
-    return spark.createDataFrame(rows, "_id string, tokens array<string>").repartition(1).cache()
+    return spark.createDataFrame(rows, "_id string, tokens array<string>").repartition(1)
 
 
 def _check_topics(topics, k, n):
@@ -52,7 +52,6 @@ def test_em_recovers_planted_topics(spark, planted):
 
 
 def test_em_fit_keeps_nothing_in_memory_and_can_be_stored(spark, planted, scratch_dir):
-    planted.count()
     before = set(spark.sparkContext._jsc.getPersistentRDDs())
     fit = tp.fit_topics(spark, planted, k=3, max_iter=3, num_features=1 << 10)
     shares = {(r["_id"], r["topic"]): r["weight"] for r in tp.topic_mixture(fit).collect()}
