@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+from pathlib import Path
 from collections import Counter, defaultdict
 
 import pytest
 
 from mooclens.operators import related
 from mooclens.plans import text_jobs
+from mooclens.storage import checkpoint_root
 
 
 def every_similarity(rows: list[tuple]) -> dict[object, dict[object, float]]:
@@ -44,6 +46,15 @@ def test_related_items_equal_all_pairs(spark, monkeypatch, k, list_items):
     check(related.related_items(table, k).collect(), every_similarity(rows), k)
 
 
+def test_items_that_all_share_words_make_no_table_of_pairs(spark):
+    own = random.Random(3)
+    rows = [(i, f"t{own.randrange(60)}") for i in range(300) for _ in range(40)]
+    before = set(Path(checkpoint_root(spark)).rglob("_SUCCESS"))
+    found = related.related_items(spark.createDataFrame(rows, "item long, term string"), 5).collect()
+    check(found, every_similarity(rows), 5)
+    assert all(spark.read.parquet(str(t.parent)).count() <= len(rows) for t in set(Path(checkpoint_root(spark)).rglob("_SUCCESS")) - before)
+
+
 def test_no_terms(spark):
     assert related.related_items(spark.createDataFrame([], "item long, term string")).count() == 0
 
