@@ -207,3 +207,17 @@ def test_large_lists_and_repeated_ids(spark):
     rules = pairs.select(F.monotonically_increasing_id().alias("rule_id"), F.col("word").alias("pattern"), F.lit("-").alias("replacement"))
     texts = Counter(map(tuple, pg.replace_with_rules(pages, rules).collect()))
     assert texts == Counter([("p", "-" + signs[2]), ("p", "x"), ("q", None)])
+
+
+def test_filters_look_characters_up_and_treat_each_as_its_class_says(spark):
+    chars = [chr(c) for c in range(1, 0x10000) if not 0xD800 <= c < 0xE000]
+    rows = spark.createDataFrame([(chars, "a".join(chars))], "tokens array<string>, text string")
+    found = rows.select(tx.drop_numeric(F.col("tokens")).alias("words"), tx.en_char_filter("text").alias("en"),
+                        tx.zh_char_filter("text").alias("zh"), tx.strip_trailing_whitespace(F.lit("A \t b　 \n\x0b\x0c\r")).alias("end"),
+                        F.regexp_replace("text", f"[0-9{tx.PUNCT_CLASS}]+", " ").alias("en_class"),
+                        F.regexp_replace("text", f"[A-Za-z0-9{tx.PUNCT_CLASS}]+", "").alias("zh_class"))
+    row = found.first()
+    assert row["words"] == [c for c in chars if not c.isdigit()]
+    assert (row["en"], row["zh"], row["end"]) == (row["en_class"], row["zh_class"], "a \t b　")
+    plan = rows.select(tx.en_char_filter("text"), tx.zh_char_filter("text"))._jdf.queryExecution().toString()
+    assert "0-9" not in plan and "A-Za-z" not in plan  # a class takes many times longer for Chinese text
