@@ -10,13 +10,18 @@ stop words, the Chinese stop list (exact match), user stop words, all-digit
 tokens and minimum length are applied.
 
 Every page keeps its row (pages left with no token get an empty array),
-token order and repeats are kept, and no step shuffles: each is an array
-expression over the page's own row.  Word lists that are too large to
-inline take a join instead.
+token order and repeats are kept, and no step shuffles: each works on the
+page's own row.  Whole pages are cut into words in Python workers, in Arrow
+batches, which takes a fraction of the time of Spark's character and array functions.
 """
 
 from __future__ import annotations
 
+import re
+import string
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +47,30 @@ def _filters(stop_words: str, allow_number: bool, limit_count: int, exact=()) ->
 
 def prepare_en(pages: DataFrame, stop_words: str = "", allow_number: bool = False, limit_count: int = 2,
                id_col: str = ID, text_col: str = HTML) -> DataFrame:
-    """``_id, tokens`` in English mode, one row per page.
+    """``_id, tokens`` in English mode, one row per page: :func:`english_tokens` for large texts.
 
-    Stages are separate projections so each text expression runs once, and
-    all token filters run in a single pass over the array.
+    Lower case is Spark's own, so both give the same words in every script.
     """
-    words = tx.with_whitespace_tokens(pages, tx.en_char_filter(F.col(text_col), allow_number), [id_col], "_w")
-    return words.select(id_col, tx.filter_tokens(F.col("_w"), **_filters(stop_words, allow_number, limit_count))
-                        .alias("tokens"))
+    marks = f"[{re.escape(tx.PUNCT + ('' if allow_number else string.digits))}]+"
+    left_out = {w.lower() for w in _filters(stop_words, allow_number, limit_count)["ignore_case_words"]}
+
+    @F.arrow_udf("string")
+    def spaced(texts: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.replace_substring_regex(texts, marks, " "), r"[\t\n\x0b\x0c\r]", " ")
+
+    def words(text: str | None) -> list[str]:
+        stripped = (text or "").rstrip(" ")
+        if text is None or text and not stripped:
+            return []
+        return [w for w in stripped.split(" ")
+                if len(w) >= limit_count and w not in left_out and (allow_number or not w.isdigit())]
+
+    @F.arrow_udf("array<string>")
+    def kept_words(texts: pa.Array) -> pa.Array:
+        return pa.array([words(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+
+    text = F.lower(spaced(F.make_valid_utf8(F.col(text_col).cast("string"))))
+    return pages.select(id_col, kept_words(text).alias("tokens"))
 
 
 def listed_words(words: DataFrame, word_col: str = "word") -> list[str]:

@@ -221,3 +221,11 @@ def test_filters_look_characters_up_and_treat_each_as_its_class_says(spark):
     assert (row["en"], row["zh"], row["end"]) == (row["en_class"], row["zh_class"], "a \t b　")
     plan = rows.select(tx.en_char_filter("text"), tx.zh_char_filter("text"))._jdf.queryExecution().toString()
     assert "0-9" not in plan and "A-Za-z" not in plan  # a class takes many times longer for Chinese text
+
+
+@pytest.mark.parametrize("settings", [{}, {"allow_number": True, "limit_count": 0, "stop_words": "Course"}])
+def test_whole_pages_give_the_same_words_as_the_expression(spark, settings):
+    texts = [None, "", " \t", "..", "The Σ.Α ΑΣ.Α ΟΔΟΣ", "a.\tb\x0bcd，“课程”：12 ４２ x1", "İstanbul\u3000course\x85x", " lead  trail \n"]
+    pages = spark.createDataFrame(list(enumerate(texts)), "_id int, html string")
+    wanted = pages.select("_id", tk.english_tokens(F.col("html"), **settings).alias("tokens")).collect()
+    assert sorted(tk.prepare_en(pages, **settings).collect()) == sorted(wanted)
