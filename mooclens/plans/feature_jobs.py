@@ -41,6 +41,11 @@ def _prepared_en(spark: SparkSession, base: str) -> DataFrame:
     return tk.prepare_en(pages)
 
 
+def _stored_tokens(tokens: DataFrame) -> DataFrame:
+    """Prepared pages, stored in equal parts, so that every core has as much to do in each pass over them."""
+    return stored(tokens.repartition(4 * tokens.sparkSession.sparkContext.defaultParallelism, "_id"), "topic-tokens")
+
+
 # -- term features -----------------------------------------------------------
 
 def hashed_term_frequency_query(spark: SparkSession, base: str) -> DataFrame:
@@ -132,7 +137,7 @@ def run_topic_job(spark: SparkSession, base: str, config: dict | None = None, we
     conf = {**TOPIC_JOB_DEFAULTS, **(config or {})}
     pages = coll.load_collection(spark, table_path(base, "course_pages"), "parquet", PAGE_DECLARATION)
     pages = pages.withColumn("_id", F.monotonically_increasing_id().cast("string"))
-    tokens = stored(prepare_pages(spark, pages, base, conf), "topic-tokens")
+    tokens = _stored_tokens(prepare_pages(spark, pages, base, conf))
     fit = tp.fit_topics(spark, tokens, k=conf["k"], max_iter=conf["maxIter"], optimizer=conf["optimizer"],
                         vectorizer=conf["vectorizer"], weighting=weighting, seed=conf["seed"])
     topics = stored(tp.describe_topics(fit, conf["n"]), "topics")
@@ -183,7 +188,7 @@ def default_topic_report_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, base: str, optimizer: str = "em", max_iter: int = 20) -> tp.TopicFit:
-    return tp.fit_topics(spark, stored(_prepared_en(spark, base), "topic-tokens"), k=3, max_iter=max_iter, optimizer=optimizer)
+    return tp.fit_topics(spark, _stored_tokens(_prepared_en(spark, base)), k=3, max_iter=max_iter, optimizer=optimizer)
 
 
 def lda_fit_query(spark: SparkSession, base: str) -> DataFrame:
@@ -198,7 +203,7 @@ def lda_online_fit_query(spark: SparkSession, base: str) -> DataFrame:
 
 def top_terms_per_topic_query(spark: SparkSession, base: str) -> DataFrame:
     """Top 10 words of each fitted topic, hashed features named through the bucket labels."""
-    tokens = stored(_prepared_en(spark, base), "topic-tokens")
+    tokens = _stored_tokens(_prepared_en(spark, base))
     fit = tp.fit_topics(spark, tokens, k=3, max_iter=20, vectorizer="hash")
     return tp.describe_topics(fit, 10)
 
@@ -223,7 +228,7 @@ def topic_table_export_query(spark: SparkSession, base: str) -> DataFrame:
 
 def topic_growth_report_query(spark: SparkSession, base: str) -> DataFrame:
     """Yesterday's course growth by the topic of each course's pages, with a model that one job saves and this one loads."""
-    tokens, path = stored(_prepared_en(spark, base), "topic-tokens"), job_dir(spark, "topic-model")
+    tokens, path = _stored_tokens(_prepared_en(spark, base)), job_dir(spark, "topic-model")
     tp.save_topics(tp.fit_topics(spark, tokens, k=3, max_iter=20), path)
     rows = growth.course_growth_on_day(snapshots_table(spark, base), FIELD, RUN_DATE, 1)
     pages = read_table(spark, base, "course_pages", ["_id", "course_id"])

@@ -78,6 +78,12 @@ def test_online_fit_and_page_mixtures(spark, planted):
     assert len(dom) == 90 and all(0 <= r["topic"] < 3 for r in dom)
 
 
+def test_prepared_pages_are_stored_in_even_parts(spark, planted):
+    kept = fj._stored_tokens(planted)
+    assert planted.rdd.getNumPartitions() == 1 and kept.count() == 90
+    assert len(kept.inputFiles()) > spark.sparkContext.defaultParallelism
+
+
 def test_report_lines(spark, planted):
     fit = tp.fit_topics(spark, planted, k=3, max_iter=5)
     lines = tp.report_lines(tp.describe_topics(fit, 4)).orderBy("topic", "rank").collect()
