Look up long words by their first three characters

Symptom: most_probable_segmentation spends nearly all of its time in Python, 1085 CPU seconds per input GB of 1123 in tasks.
Evidence: A profile shows the word search taking over 80 % of it. Every character tried each word length known for it, about eleven, and most tries found nothing.
Fix: Find words of three or more characters by their first three, and build the word graph once instead of in every task.
Effect: at 1 GB of input CPU 1437 -> 933 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 128 -> 76 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7343 -> 4461 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.46 GB, longest task 208 -> 139 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1090 -> 954 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 91 -> 80 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -18,35 +18,41 @@ from mooclens.operators.longest_match import RUNS
 
 MAX_WORDS = 5_000_000  # every worker holds the dictionary, some 200 bytes a word
 KNOWN_RUNS = 100_000
+PAIR = (2,)  # two characters are looked up at every place
 
 
 class WordGraph:
-    """Words with the logarithm of their share of all frequencies, found by their first character and length."""
+    """Words with their frequencies, and the logarithm of each frequency's share of all.
+
+    Longer words are found by their first three characters: a general dictionary has words of nearly every length for
+    a single character, but few for three.
+    """
 
     def __init__(self, frequencies: Mapping[str, int]):
         total = math.log(max(1, sum(frequencies.values())))
-        self.unknown = -total  # a character that is no word counts as seen once
-        self.weight = {word: math.log(n) - total for word, n in frequencies.items()}
-        lengths: dict[str, set[int]] = {}
-        for word in self.weight:
-            if len(word) > 1:
-                lengths.setdefault(word[0], set()).add(len(word))
-        self.lengths = {c: sorted(own) for c, own in lengths.items()}
+        self.frequencies = frequencies
+        self.weight = {n: math.log(n) - total for n in {1, *frequencies.values()}}  # a character that is no word counts as seen once
+        self.lengths: dict[str, tuple[int, ...]] = {}
+        same: dict[tuple[int, ...], tuple[int, ...]] = {}  # most beginnings share their lengths with others
+        for word in frequencies:
+            own = self.lengths.get(word[:3], PAIR)
+            if len(word) > 2 and len(word) not in own:
+                own = tuple(sorted((*own, len(word))))
+                self.lengths[word[:3]] = same.setdefault(own, own)
         self.known: dict[str, list[str]] = {}
 
     def cut(self, run: str) -> list[str]:
         """The most probable words and single characters of a text without white space."""
-        weight, end = self.weight, len(run)
+        frequencies, weight, lengths, end = self.frequencies, self.weight, self.lengths, len(run)
         best, step = [0.0] * (end + 1), [1] * end
         for at in range(end - 1, -1, -1):
-            first = run[at]
-            value = best[at + 1] + weight.get(first, self.unknown)
-            for n in self.lengths.get(first, ()):
+            value = best[at + 1] + weight[frequencies.get(run[at], 1)]
+            for n in lengths.get(run[at:at + 3], PAIR):
                 if at + n > end:
                     break
-                own = weight.get(run[at:at + n])
-                if own is not None and own + best[at + n] > value:
-                    value, step[at] = own + best[at + n], n
+                seen = frequencies.get(run[at:at + n])
+                if seen is not None and weight[seen] + best[at + n] > value:
+                    value, step[at] = weight[seen] + best[at + n], n
             best[at] = value
         words, at = [], 0
         while at < end:
@@ -70,7 +76,7 @@ class WordGraph:
                         self.known.clear()
                     self.known[run] = words
             tokens += words
-            values += [self.weight.get(w, self.unknown) for w in words]
+            values += [self.weight[self.frequencies.get(w, 1)] for w in words]
         return tokens, math.fsum(values)
 
 
@@ -89,10 +95,12 @@ def most_probable_words(pages: DataFrame, dictionary: DataFrame, id_col: str = "
     words = usable_words(dictionary).limit(MAX_WORDS + 1).collect()
     if len(words) > MAX_WORDS:
         raise ValueError(f"the dictionary has more than {MAX_WORDS} words")
-    shared = pages.sparkSession.sparkContext.broadcast({r["word"]: r["freq"] for r in words})
+    frequencies = {r["word"]: r["freq"] for r in words}
+    del words  # the rows take more memory than the graph
+    shared = pages.sparkSession.sparkContext.broadcast(WordGraph(frequencies))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        graph = WordGraph(shared.value)
+        graph = shared.value  # a worker loads it once for all of its tasks
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -100,6 +108,7 @@ def most_probable_words(pages: DataFrame, dictionary: DataFrame, id_col: str = "
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(tokens, pa.list_(pa.string())), pa.array(values, pa.float64())],
                     names=[id_col, "tokens", "log_probability"])
+        graph.known.clear()  # the worker keeps only the words for its next tasks
 
     id_type = pages.schema[id_col].dataType.simpleString()
     text = F.col(text) if isinstance(text, str) else text

@@ -35,6 +35,29 @@ def test_the_most_probable_cut_of_all_wins():
         assert value == pytest.approx(best)
 
 
+class CountedWords(dict):
+    """Frequencies that count how often a word is looked up."""
+
+    lookups = 0
+
+    def get(self, *args):
+        self.lookups += 1
+        return super().get(*args)
+
+
+def test_long_words_are_looked_up_only_where_their_first_three_characters_stand():
+    words = CountedWords({"数据" + "分" * n: 5 for n in range(1, 12)})
+    text = "数据析" * 10
+    assert WordGraph(words).cut(text) == list(text)
+    assert words.lookups == 2 * len(text) - 1  # each character, and each with the next one
+
+
+def test_repeated_and_null_ids_keep_their_rows(spark):
+    pages = spark.createDataFrame([(1, "数据"), (1, "数据"), (1, None), (None, "分析")], "_id int, html string")
+    rows = most_probable_words(pages, spark.createDataFrame([*WORDS.items()], "word string, freq long")).collect()
+    assert sorted((str(r["_id"]), r.tokens) for r in rows) == [("1", []), ("1", ["数据"]), ("1", ["数据"]), ("None", ["分析"])]
+
+
 def test_odd_texts_and_words(spark):
     rows = [*WORDS.items(), ("", 5), ("数 据", 900), ("a数", 900), ("分析\n", 900), ("据分", 0), (None, 3), ("据", None)]
     dictionary = spark.createDataFrame(rows, "word string, freq long")
