@@ -65,10 +65,14 @@ def _period_days(period: str) -> int:
 
 
 def write_slices(rows: DataFrame, sink: ReportSink, field: str, history: bool = False) -> dict[str, int]:
-    """Append each (entity, period) slice of ``rows`` to its table; empty slices write nothing."""
+    """Append each (entity, period) slice of ``rows`` to its table; empty slices write nothing.
+
+    The rows are computed once and kept for all slices, whose sizes come from one count.
+    """
     kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
     written = {}
     try:
+        sizes = {(r["entity"], r["period"]): r["n"] for r in kept.groupBy("entity", "period").agg(F.count("*").alias("n")).collect()}
         for entity in ENTITIES:
             for period in ("day", "week", "month"):
                 cols = _slice_columns(entity)
@@ -76,7 +80,7 @@ def write_slices(rows: DataFrame, sink: ReportSink, field: str, history: bool =
                     cols += [F.col("record_datetime"), F.col("total_num")]
                 part = kept.where((F.col("entity") == entity) & (F.col("period") == period)).select(*cols)
                 table = growth.period_table(entity, _period_days(period), field)
-                written[table] = append_if_rows(part, sink, table)
+                written[table] = append_if_rows(part, sink, table, sizes.get((entity, period), 0))
     finally:
         kept.unpersist()
     return written

@@ -89,12 +89,17 @@ class TableFolderSink(ReportSink):
             raise
 
 
-def append_if_rows(df: DataFrame, sink: ReportSink, table: str) -> int:
+def append_if_rows(df: DataFrame, sink: ReportSink, table: str, rows: int | None = None) -> int:
     """Append ``df`` to ``table`` unless it is empty; returns the number of rows written.
 
-    The result is persisted (memory, then disk) so the emptiness check and
-    the write share one computation; lost blocks are recomputed.
+    A caller that has counted the rows already gives their number as ``rows``.
+    Otherwise the result is persisted (memory, then disk) so the emptiness check
+    and the write share one computation; lost blocks are recomputed.
     """
+    if rows is not None:
+        if rows:
+            sink.append(df, table)
+        return rows
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = kept.count()

@@ -17,7 +17,7 @@ from mooclens.plans import growth_reports as gr
 from mooclens.plans import report_jobs as rj
 from mooclens.sources import collections as coll
 from mooclens.sources import jdbc
-from mooclens.sources.sinks import JdbcSink, TableFolderSink, append_if_rows
+from mooclens.sources.sinks import JdbcSink, ReportSink, TableFolderSink, append_if_rows
 from mooclens.storage import checkpoint_root, job_dir
 
 DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
@@ -207,3 +207,31 @@ def test_a_rerun_leaves_earlier_results_readable(spark, odd_dir, small_dir):
     first = rj.growth_report_idempotent_rerun_query(spark, odd_dir)
     other, again = rj.growth_report_idempotent_rerun_query(spark, small_dir), rj.growth_report_idempotent_rerun_query(spark, odd_dir)
     assert rows_of(first) == rows_of(again) != rows_of(other)
+
+
+class RememberingSink(ReportSink):
+    """Keeps the appended rows, and whether they were cached just for that."""
+
+    def __init__(self):
+        self.rows, self.cached = {}, {}
+
+    def append(self, df, table):
+        self.rows[table], self.cached[table] = df.collect(), df.storageLevel.useMemory or df.storageLevel.useDisk
+
+
+def test_history_slices_are_written_without_caching_each_again(spark):
+    day = "timestamp_ntz '2017-05-{} 09:00:00'"
+    snapshots = spark.sql(" UNION ALL ".join(
+        f"SELECT {who}, {tag} AS mainTag, {day.format(d)} AS recordDate, {day.format('01')} AS publishTime, {n} AS learnNum"
+        for who, tag, d, n in [
+            ("1L AS id, 'a' AS name", "'x'", "02", "10L"), ("1L AS id, 'a' AS name", "'x'", "03", "15L"),
+            ("1L AS id, 'a' AS name", "'x'", "03", "15L"),  # a row that comes twice pairs twice
+            ("2L AS id, CAST(NULL AS STRING) AS name", "CAST(NULL AS STRING)", "02", "CAST(NULL AS BIGINT)"),
+            ("2L AS id, CAST(NULL AS STRING) AS name", "CAST(NULL AS STRING)", "03", "4L")]))
+    sink = RememberingSink()
+    written = rj.run_history_backfill(spark, snapshots, sink, as_of="2017-06-01")
+    sizes = {f"course_analysis.{who}_per_day_learnNum": n for who, n in (("category", 1), ("course", 3), ("course_new", 3))}
+    assert len(written) == 9 and {table: n for table, n in written.items() if n} == sizes
+    assert {table: len(rows) for table, rows in sink.rows.items()} == sizes  # empty slices are not appended
+    assert not any(sink.cached.values())
+    assert sorted(str(r.number) for r in sink.rows["course_analysis.course_per_day_learnNum"]) == ["5", "5", "None"]
