@@ -48,7 +48,15 @@ def taken_together(scores: DataFrame, min_support: float = 0.01, min_confidence:
     if least > 1 and (least - 1) / total >= min_support:  # the product may be rounded up
         least -= 1
     # half a student below the least number, so that no rounding decides about it
-    model = FPGrowth(itemsCol="courses", minSupport=(least - 0.5) / max(total, 1), minConfidence=min_confidence).fit(students)
-    return model.associationRules.select(
-        F.array_sort("antecedent").alias("taken"), F.col("consequent")[0].alias("suggested"),
-        F.round(F.col("support") * total).cast("long").alias("n_students"), "confidence", "lift")
+    model = FPGrowth(itemsCol="courses", minSupport=(least - 0.5) / max(total, 1)).fit(students)
+    # the model searches for its sets anew each time they are read, and its own rules read them twice
+    sets = stored(model.freqItemsets.select(F.array_sort("items").alias("courses"), "freq"), "course-sets")
+    rules = (sets.where(F.size("courses") > 1)
+                 .select(F.explode("courses").alias("suggested"), "courses", F.col("freq").alias("n_students"))
+                 .select(F.array_remove("courses", F.col("suggested")).alias("taken"), "suggested", "n_students"))
+    shares = sets.where(F.size("courses") == 1).select(F.col("courses")[0].alias("suggested"), (F.col("freq") / total).alias("share"))
+    return (rules.join(sets.select(F.col("courses").alias("taken"), "freq"), "taken")
+                 .withColumn("confidence", F.col("n_students") / F.col("freq"))
+                 .where(F.col("confidence") >= min_confidence)
+                 .join(shares, "suggested")
+                 .select("taken", "suggested", "n_students", "confidence", (F.col("confidence") / F.col("share")).alias("lift")))

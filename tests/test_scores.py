@@ -45,3 +45,10 @@ def test_rules_equal_a_count_of_all_sets(spark, support, confidence):
 
 def test_no_scores_no_rules(spark):
     assert taken_together(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_rules_read_stored_sets_instead_of_searching_again(spark):
+    rules = taken_together(spark.createDataFrame([("1", "CS1", None), ("1", "CS2", None), ("2", "CS1", None)], SCHEMA), 0.01, 0.0)
+    assert rules.inputFiles() and all("/course-sets/" in path for path in rules.inputFiles())
+    assert sorted((r.taken, r.suggested, r.n_students, r.confidence, r.lift) for r in rules.collect()) == [
+        (["CS1"], "CS2", 1, 0.5, 1.0), (["CS2"], "CS1", 1, 1.0, 1.0)]
